@@ -5,7 +5,6 @@ there are, and a value it has never seen simply adds nothing.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,11 +17,11 @@ from jobledger.functions.times import real_date
 from jobledger.operators.columns import derive
 from jobledger.operators.dedup import first_per_key
 from jobledger.operators.joins import keep_matching, mark_matching
-from jobledger.session import in_parallel
 from jobledger.sources.scratch import Scratch
 
 HELD_OUT = "row_id % 5 = 0"
 
+_LABEL = "double(vanished)"
 _HASHED_FEATURES = 2**18
 # The L2 penalty, as the precision of a normal prior on each weight.
 _PRIOR_PRECISION = 2.0
@@ -62,11 +61,6 @@ def _with_features(adverts: DataFrame) -> DataFrame:
     return hasher.transform(described)
 
 
-def _predict(model: LogisticRegressionModel, adverts: DataFrame) -> DataFrame:
-    scored = model.transform(_with_features(adverts))
-    return scored.select(*adverts.columns, vector_to_array("probability")[1].alias("risk"))
-
-
 def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
     """Fit the model on all examples that are not held out, and save it to a new `model_path`."""
     examples = scratch.write(
@@ -83,19 +77,16 @@ def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
         standardization=False,
         tol=1e-4,
     )
-    training = derive(examples.rows.where(f"NOT {HELD_OUT}"), label="double(vanished)")
-    model = regression.fit(_with_features(training))
+    training = derive(examples.rows.where(f"NOT {HELD_OUT}"), label=_LABEL)
+    regression.fit(_with_features(training)).save(model_path)
 
-    predictions = _predict(model, examples.rows.where(HELD_OUT))
+    # Scored from the saved copy: a freshly fitted model drags its session into every task.
+    predictions = score(examples.rows.where(HELD_OUT), model_path)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    area, _ = in_parallel(
-        scratch.spark,
-        partial(evaluator.evaluate, derive(predictions, label="double(vanished)")),
-        partial(model.save, model_path),
-    )
-    return Evaluation(predictions, area)
+    return Evaluation(predictions, evaluator.evaluate(derive(predictions, label=_LABEL)))
 
 
 def score(crawl: DataFrame, model_path: str) -> DataFrame:
     """Add `risk`, the probability of vanishing, to the rows of any crawl."""
-    return _predict(LogisticRegressionModel.load(model_path), crawl)
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(crawl))
+    return scored.select(*crawl.columns, vector_to_array("probability")[1].alias("risk"))

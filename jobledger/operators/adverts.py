@@ -17,7 +17,7 @@ from jobledger.schemas import (
     VERSION_KEY,
 )
 
-FINGERPRINTS = {"versionKey": VERSION_KEY, "publishKey": PUBLISH_KEY}
+FINGERPRINTS = {"versionKey": VERSION_KEY, "publishKey": PUBLISH_KEY, "postingKey": POSTING_KEY}
 
 # Order of arrival, which settles every tie: inherited rows by id, then rows by place in a feed.
 ARRIVAL_ORDER = ("originSeq", "originLabel", "_id")
@@ -29,8 +29,8 @@ def tracked(rows: DataFrame) -> DataFrame:
     A ledger stores these columns, so that its runs never read an advert's text to compare it.
     """
     absent = missing_columns(rows, FINGERPRINTS)
-    keyed = derive(rows, **{name: fingerprint(*FINGERPRINTS[name]) for name in absent})
-    return conform(keyed, LINEAGE)
+    keys = {name: fingerprint(*FINGERPRINTS[name]) for name in absent}
+    return derive(conform(rows, LINEAGE), **keys)
 
 
 def stamp_new_rows(adverts: DataFrame, scrape_date: Column, **lineage: Column | str) -> DataFrame:
@@ -38,9 +38,8 @@ def stamp_new_rows(adverts: DataFrame, scrape_date: Column, **lineage: Column |
 
     The id derives from the lineage, so it is unique and a retry of the run repeats it.
     """
-    placed = tracked(derive(adverts.drop(*FINGERPRINTS, *LINEAGE.names), **lineage))
     return derive(
-        placed,
+        tracked(derive(adverts, **lineage)),
         _id=stable_id(f"'{JOBS}'", *LINEAGE.names),
         scrapeDate=scrape_date.cast("string"),
         isExpired=F.lit(ACTIVE),
@@ -65,10 +64,10 @@ def latest_per_posting(jobs: DataFrame) -> DataFrame:
     """The winner of every posting: its most recently posted active row."""
     active = tracked(jobs).where(IS_ACTIVE)
     order = F.desc_nulls_last("postedDate"), F.asc_nulls_last("url"), *ARRIVAL_ORDER
-    return first_per_key(active, POSTING_KEY, *order)
+    return first_per_key(active, ["postingKey"], *order)
 
 
 def first_url_per_posting(jobs: DataFrame) -> DataFrame:
     """For every posting with a title, employer and location, the active row with the first URL."""
     active = tracked(jobs).where(IS_ACTIVE).dropna(subset=POSTING_KEY)
-    return first_per_key(active, POSTING_KEY, F.asc_nulls_last("url"), *ARRIVAL_ORDER)
+    return first_per_key(active, ["postingKey"], F.asc_nulls_last("url"), *ARRIVAL_ORDER)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobledger.functions.keys import quoted
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or has one of the wrong type."""
@@ -36,22 +38,23 @@ def conform(rows: DataFrame, schema: StructType, what: str = "input") -> DataFra
     """`rows` with every column of `schema`: absent ones are null, and further ones are kept."""
     require_types(rows.schema, schema, what)
     absent = missing_columns(rows, schema.names)
-    nulls = {
-        name: F.expr(f"CAST(NULL AS {schema[name].dataType.simpleString()})") for name in absent
-    }
-    return rows.withColumns(nulls) if nulls else rows
-
-
-def _as_column(expression: Column | str) -> Column:
-    return F.expr(expression) if isinstance(expression, str) else expression
+    nulls = {name: f"CAST(NULL AS {schema[name].dataType.simpleString()})" for name in absent}
+    return derive(rows, **nulls)
 
 
 def derive(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
     """`rows` with columns added or replaced, each given as a Column or as SQL."""
-    return rows.withColumns({name: _as_column(value) for name, value in columns.items()})
+    if not columns:
+        return rows
+    return rows.withColumns(
+        {name: F.expr(item) if isinstance(item, str) else item for name, item in columns.items()}
+    )
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column | str) -> DataFrame:
     """One row per value of `keys`, with the named aggregates, each given as a Column or as SQL."""
-    named = [_as_column(value).alias(name) for name, value in aggregates.items()]
+    named = [
+        F.expr(f"{item} AS {quoted(name)}") if isinstance(item, str) else item.alias(name)
+        for name, item in aggregates.items()
+    ]
     return rows.groupBy(*keys).agg(*named)

@@ -13,7 +13,7 @@ from jobledger.matching.enrich import Answers
 from jobledger.operators.adverts import FINGERPRINTS, tracked
 from jobledger.operators.joins import drop_matching
 from jobledger.plans.ingest import plan_ingest
-from jobledger.plans.publish import plan_publish, published_rows
+from jobledger.plans.publish import compare, plan_publish, published_rows, unless_idle
 from jobledger.plans.runs import Run
 from jobledger.schemas import ACTIVE, JOB, LINEAGE, POSTED_JOB, struct_of
 from jobledger.session import in_parallel
@@ -68,7 +68,8 @@ def _decide(
         )
         known = raw.unionByName(added.rows, allowMissingColumns=True)
         current = drop_matching(known, gone.rows, ["_id"])
-        publish = plan_publish(current, published, answers, run.id, scratch)
+        differences = unless_idle(compare(current, published), current)
+        publish = plan_publish(published, differences, answers, run.id, scratch)
         posted, taken_down = in_parallel(
             spark,
             partial(journal.replace, "posted_inserts", published_rows(known, publish.publications)),

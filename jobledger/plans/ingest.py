@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobledger.operators.adverts import stamp_new_rows, tracked
+from jobledger.operators.adverts import FINGERPRINTS, stamp_new_rows, tracked
 from jobledger.operators.columns import derive
 from jobledger.operators.diff import rows_in_scope
 from jobledger.operators.joins import drop_matching
@@ -31,19 +31,21 @@ def plan_ingest(
     The website is not part of the comparison, so a version may match across covered sites.
     Repeated new rows are all inserted, while one stored match suppresses every copy.
     """
-    scraped = stamp_new_rows(
-        validate_snapshot(snapshot),
+    scraped = tracked(validate_snapshot(snapshot))
+    scope = rows_in_scope(tracked(jobs), snapshot)
+    key = ["url" if rules.by_url else "versionKey"]
+    # The other fingerprints are left to the stamping, which sees only the new rows.
+    new = drop_matching(scraped, scope, key).drop(*(FINGERPRINTS.keys() - key))
+    inserts = stamp_new_rows(
+        new,
         F.lit(run.date),
         addedBy=F.lit(run.id),
         origin=F.lit(run.origin),
         originSeq="row_id",
-    ).drop("row_id")
-    scope = rows_in_scope(tracked(jobs), snapshot)
-    key = ["url" if rules.by_url else "versionKey"]
+    )
     vanished = drop_matching(scope, scraped, key)
     return IngestChanges(
-        inserts=drop_matching(scraped, scope, key),
-        expiries=derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'"),
+        inserts.drop("row_id"), derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'")
     )
 
 

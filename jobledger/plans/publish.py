@@ -9,11 +9,12 @@ All of this is decided on keys and fingerprints. Whole rows are fetched last, by
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.functions.keys import stable_id
+from jobledger.functions.keys import fingerprint, stable_id
 from jobledger.functions.listing_ids import respelt_listing_id
 from jobledger.matching.enrich import MATCH_COLUMNS, Answers, attach_listings
 from jobledger.operators.adverts import first_url_per_posting, latest_per_posting, tracked
@@ -23,59 +24,85 @@ from jobledger.operators.joins import drop_matching, keep_matching, mark_matchin
 from jobledger.operators.ordering import with_dense_rank
 from jobledger.plans.runs import STANDARD, Rules, Run, describe_run, record_run
 from jobledger.schemas import ACTIVE, IS_ACTIVE, JOBS, LISTING_KEY, POSTEDJOBS
-from jobledger.sources.ledger import Applied, Ledger
+from jobledger.session import in_parallel
+from jobledger.sources.ledger import UNSETTLED, Applied, Ledger
 from jobledger.sources.scratch import Scratch
 
 PUBLISHABLE = "jobTitle IS NOT NULL AND issuer IS NOT NULL"
+EFFECT = f"if({IS_ACTIVE}, if(vanished, 'vanished', 'collateral'), 'inactive')"
 
 
 @dataclass(frozen=True)
 class PublishChanges:
-    """`publications` as made by `as_publications`, and rows to expire as `Ledger.apply` wants."""
+    """What a publish has decided.
+
+    `publications` is as made by `as_publications`, and `expiries` as `Ledger.apply` wants it.
+    `unsettled` has the `postingKey` of at least every winner that was held back, or is None if the
+    next publish must look at all postings.
+    """
 
     publications: DataFrame
     expiries: DataFrame
+    unsettled: DataFrame | None
+
+
+def _comparable(rows: DataFrame, rules: Rules) -> DataFrame:
+    return derive(tracked(rows), matchKey=fingerprint("url") if rules.by_url else "publishKey")
 
 
-def _winners_and_key(jobs: DataFrame, rules: Rules) -> tuple[DataFrame, list[str]]:
-    if rules.by_url:
-        return first_url_per_posting(jobs), ["url"]
-    return latest_per_posting(jobs), ["publishKey"]
+def compare(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The differences between the winners and the active published rows, one row per `matchKey`.
+
+    A key that has `vanished` comes with its `url`. Any other row is a publishable winner, with the
+    columns that decide its fate. Each side is made unique first, so the join has no hot key.
+    """
+    winners = first_url_per_posting(jobs) if rules.by_url else latest_per_posting(jobs)
+    offered = _comparable(winners, rules).select(
+        "matchKey", "postingKey", "jobTitle", "timestamp", *MATCH_COLUMNS
+    )
+    shown = summarise(
+        _comparable(postedjobs.where(IS_ACTIVE), rules), ["matchKey"], url="first(url)", shown="true"
+    )
+    both = derive(offered.join(shown, "matchKey", "full"), vanished="_id IS NULL")
+    return both.where(f"vanished OR (shown IS NULL AND {PUBLISHABLE})").drop("shown")
 
 
-def rows_to_expire(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def unless_idle(differences: DataFrame, jobs: DataFrame) -> DataFrame:
+    """No differences if no raw row is active: that is likelier a fault than the end of all jobs."""
+    return differences.where(jobs.where(IS_ACTIVE).exists())
+
+
+def rows_to_expire(
+    postedjobs: DataFrame, differences: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
     """The published rows that a publish flags, with the `effect` on each.
 
     That is 'vanished' for an active row that matches no winner. A row that only shares its URL
-    with such a row is 'collateral', or 'inactive' if it was not active. If no raw row is active,
-    nothing is flagged: an empty history is more likely a fault than the end of every vacancy.
+    with such a row is 'collateral', or 'inactive' if it was not active.
     """
-    winners, key = _winners_and_key(jobs, rules)
-    published = tracked(postedjobs).where(jobs.where(IS_ACTIVE).exists())
-    judged = derive(
-        mark_matching(published, winners, key, "wins"),
-        effect=f"""CASE WHEN NOT {IS_ACTIVE} THEN 'inactive'
-                        WHEN wins THEN 'collateral' ELSE 'vanished' END""",
-    )
-    vanished = judged.where(f"{IS_ACTIVE} AND NOT wins")
-    flagged = keep_matching(judged, vanished, ["url"]) if rules.expire_shared_urls else vanished
-    return flagged.drop("wins")
+    published, vanished = _comparable(postedjobs, rules), differences.where("vanished")
+    if not rules.expire_shared_urls:
+        gone = keep_matching(published.where(IS_ACTIVE), vanished, ["matchKey"])
+        return derive(gone, effect="'vanished'")
+    hit = keep_matching(published, vanished, ["url"])
+    return derive(mark_matching(hit, vanished, ["matchKey"], "vanished"), effect=EFFECT)
 
 
 def find_candidates(
-    jobs: DataFrame, postedjobs: DataFrame, answers: Answers, rules: Rules = STANDARD
+    postedjobs: DataFrame, differences: DataFrame, answers: Answers, rules: Rules = STANDARD
 ) -> DataFrame:
-    """The publishable winners without an active published row: id, timestamp and listing."""
-    winners, key = _winners_and_key(jobs, rules)
-    published = tracked(postedjobs).where(IS_ACTIVE)
-    candidates = _as_candidates(drop_matching(winners, published, key), answers)
-    if rules.skip_listed_copies:
-        listing = respelt_listing_id("listingId")
-        staying = derive(keep_matching(published, winners, key), listing=listing)
-        candidates = drop_matching(
-            derive(candidates, listing=listing), staying, ["jobTitle", "listing", "issuer"]
-        ).drop("listing")
-    return candidates
+    """The winners that compete for publication, each with its `jobId`, timestamp and listing."""
+    candidates = _as_candidates(differences.where("NOT vanished"), answers)
+    if not rules.skip_listed_copies:
+        return candidates
+    published = _comparable(postedjobs.where(IS_ACTIVE), rules)
+    staying = drop_matching(published, differences.where("vanished"), ["matchKey"])
+    listing = respelt_listing_id("listingId")
+    return drop_matching(
+        derive(candidates, listing=listing),
+        derive(staying, listing=listing),
+        ["jobTitle", "listing", "issuer"],
+    ).drop("listing")
 
 
 def _as_candidates(rows: DataFrame, answers: Answers) -> DataFrame:
@@ -105,34 +132,50 @@ def published_rows(raw_rows: DataFrame, publications: DataFrame) -> DataFrame:
 
 
 def plan_publish(
-    jobs: DataFrame,
     postedjobs: DataFrame,
+    differences: DataFrame,
     answers: Answers,
     run_id: str,
     scratch: Scratch,
     rules: Rules = STANDARD,
 ) -> PublishChanges:
-    """Decide one publish. Both tables are compared once, before any change."""
-    candidates = scratch.keep(find_candidates(jobs, postedjobs, answers, rules))
+    """Decide one publish from the result of `compare`, which is computed only once."""
+    differences = scratch.keep(differences)
+    candidates = scratch.keep(find_candidates(postedjobs, differences, answers, rules))
     return PublishChanges(
         publications=as_publications(earliest_copies(candidates), F.lit(run_id), rules),
-        expiries=derive(rows_to_expire(jobs, postedjobs, rules), expiredBy=F.lit(run_id)),
+        expiries=derive(rows_to_expire(postedjobs, differences, rules), expiredBy=F.lit(run_id)),
+        unsettled=None if rules.by_url else differences.where("NOT vanished"),
     )
 
 
 def write_publish(ledger: Ledger, changes: PublishChanges) -> Applied:
     """Write decided changes to `postedjobs`, leaving the commit to the caller."""
-    rows = published_rows(ledger.read(JOBS), changes.publications)
-    return ledger.apply(POSTEDJOBS, rows, changes.expiries)
+    rows = published_rows(ledger.read(JOBS).where(IS_ACTIVE), changes.publications)
+    writes = [partial(ledger.apply, POSTEDJOBS, rows, changes.expiries)]
+    if changes.unsettled is None or not ledger.active_count(JOBS):
+        ledger.forget(UNSETTLED)
+    else:
+        ledger.mark_settled()
+        writes.append(partial(ledger.append, UNSETTLED, changes.unsettled.select("postingKey")))
+    return in_parallel(ledger.spark, *writes)[0]
+
+
+def _differences(ledger: Ledger, rules: Rules = STANDARD) -> DataFrame:
+    """`compare` and `unless_idle` on a ledger, which knows enough to skip most of their work."""
+    # A URL can match across postings, so URL-keyed rules always look at everything.
+    postings = None if rules.by_url else ledger.unsettled_postings()
+    jobs, postedjobs = ledger.unexpired(JOBS, postings), ledger.unexpired(POSTEDJOBS, postings)
+    return compare(jobs, postedjobs, rules).where(F.lit(ledger.active_count(JOBS) > 0))
 
 
 def apply_publish(
     ledger: Ledger, answers: Answers, run_id: str, rules: Rules = STANDARD
 ) -> Applied:
     """Decide and write one publish, leaving the commit to the caller."""
-    jobs, postedjobs = ledger.unexpired(JOBS), ledger.unexpired(POSTEDJOBS)
+    postedjobs, differences = ledger.unexpired(POSTEDJOBS), _differences(ledger, rules)
     with Scratch(ledger.spark) as scratch:
-        changes = plan_publish(jobs, postedjobs, answers, run_id, scratch, rules)
+        changes = plan_publish(postedjobs, differences, answers, run_id, scratch, rules)
         return write_publish(ledger, changes)
 
 
@@ -164,13 +207,11 @@ def settle(spark: SparkSession, location: str, answers: Answers, run: Run) -> Le
         return ledger
     first = apply_publish(ledger, answers, run.id)
     with Scratch(spark) as scratch:
-        held_back = scratch.keep(
-            find_candidates(ledger.unexpired(JOBS), ledger.unexpired(POSTEDJOBS), answers)
-        )
+        held_back = scratch.keep(_as_candidates(_differences(ledger), answers))
         ranked = with_dense_rank(held_back, LISTING_KEY, "timestamp", scratch)
         run_id = F.concat_ws("/", F.lit(run.id), F.expr("string(seq)"))
         later = scratch.keep(as_publications(derive(ranked, seq="rank + 1"), run_id))
-        ledger.insert(POSTEDJOBS, published_rows(ledger.read(JOBS), later))
+        ledger.insert(POSTEDJOBS, published_rows(ledger.read(JOBS).where(IS_ACTIVE), later))
         counts = summarise(
             later.withColumnRenamed("addedBy", "run_id"),
             ["run_id", "seq"],
@@ -196,6 +237,7 @@ def load_published(rows: DataFrame, location: str, answers: Answers, run: Run) -
         accepted = earliest_copies(scratch.keep(_as_candidates(rows, answers)))
         publications = as_publications(accepted, F.lit(run.id))
         written = ledger.insert(POSTEDJOBS, published_rows(rows, publications))
+    ledger.forget(UNSETTLED)
     count = summarise(written.rows, [], run_id=F.lit(run.id), posted_inserted="count(1)")
     ledger.record(describe_run(count, run))
     ledger.commit()

@@ -19,6 +19,18 @@ class Run:
     origin: str = "snapshot"
 
 
+@dataclass(frozen=True)
+class Steps:
+    """The runs of one batch in order: `runs` gives the `run_id` of each `step`, 1 to `count`."""
+
+    runs: DataFrame
+    count: int
+
+
+# The step at which a row that outlasts its batch is said to expire.
+NEVER = 2**62
+
+
 @dataclass(frozen=True)
 class Rules:
     """Options of the two stages.

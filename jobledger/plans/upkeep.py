@@ -11,7 +11,7 @@ from jobledger.functions.times import real_date
 from jobledger.matching.enrich import Answers, attach_listings
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import lookup
-from jobledger.plans.publish import rows_to_expire
+from jobledger.plans.publish import compare, rows_to_expire, unless_idle
 from jobledger.schemas import (
     ACTIVE,
     ADDRESS_COLUMNS,
@@ -22,6 +22,7 @@ from jobledger.schemas import (
     POSTEDJOBS,
 )
 from jobledger.sources.documents import with_proper_types
+from jobledger.sources.scratch import Scratch
 from jobledger.sources.store import TableStore
 
 CHANGES = "changes"
@@ -43,10 +44,13 @@ def _correct(
 
 def expire_vanished_urls(jobs: DataFrame, postedjobs: DataFrame, location: str) -> TableStore:
     """The expiring half of a publish: flag every published row whose URL has a vanished row."""
-    flagged = rows_to_expire(jobs, postedjobs).selectExpr(
-        "_id", "url", "jobTitle", "location", "isExpired AS previous_flag", "effect"
-    )
-    return _correct(location, POSTEDJOBS, postedjobs, flagged, isExpired=f"'{EXPIRED}'")
+    with Scratch(jobs.sparkSession) as scratch:
+        differences = unless_idle(compare(jobs, postedjobs), jobs)
+        vanished = scratch.keep(differences.where("vanished").select("vanished", "matchKey", "url"))
+        flagged = rows_to_expire(postedjobs, vanished).selectExpr(
+            "_id", "url", "jobTitle", "location", "isExpired AS previous_flag", "effect"
+        )
+        return _correct(location, POSTEDJOBS, postedjobs, flagged, isExpired=f"'{EXPIRED}'")
 
 
 def stale_versions(jobs: DataFrame) -> DataFrame:

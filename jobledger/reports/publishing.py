@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from jobledger.matching.enrich import Answers
 from jobledger.operators.adverts import first_url_per_posting, latest_per_posting, tracked
-from jobledger.operators.columns import derive, summarise
+from jobledger.operators.columns import summarise
 from jobledger.operators.diff import diff_by_key
 from jobledger.operators.joins import lookup, mark_matching
-from jobledger.plans.publish import PUBLISHABLE, earliest_copies, find_candidates, rows_to_expire
-from jobledger.schemas import IS_ACTIVE, IS_EXPIRED, POSTING_KEY, PUBLISH_KEY
+from jobledger.plans.publish import PUBLISHABLE, compare, earliest_copies, find_candidates
+from jobledger.schemas import IS_ACTIVE, IS_EXPIRED, PUBLISH_KEY
 from jobledger.sources.scratch import Scratch
 
 
@@ -38,26 +38,25 @@ def url_diff(jobs: DataFrame, postedjobs: DataFrame) -> DataFrame:
 
 def funnel(jobs: DataFrame, postedjobs: DataFrame, answers: Answers, scratch: Scratch) -> DataFrame:
     """For every raw row, the `outcome` of the next publish and the `winner_id` of its posting."""
-    winners = scratch.keep(latest_per_posting(jobs).drop("description"))
-    published = tracked(postedjobs).where(IS_ACTIVE)
-    accepted = earliest_copies(scratch.keep(find_candidates(winners, published, answers)))
-    marked = mark_matching(winners, published, ["publishKey"], "shown")
-    marked = mark_matching(marked, rows_to_expire(winners, published), ["url"], "hit")
-    marked = mark_matching(marked, accepted.selectExpr("jobId AS _id"), ["_id"], "accepted")
-    fates = marked.selectExpr(
-        *POSTING_KEY,
+    differences = scratch.keep(compare(jobs, postedjobs))
+    candidates = scratch.keep(find_candidates(postedjobs, differences, answers))
+    contests = mark_matching(candidates, earliest_copies(candidates), ["jobId"], "accepted")
+    winners = mark_matching(latest_per_posting(jobs), differences.where("vanished"), ["url"], "hit")
+    # Winners that lack a title or employer are never candidates, but may have an older row.
+    incomplete = tracked(postedjobs).where(f"{IS_ACTIVE} AND NOT ({PUBLISHABLE})")
+    winners = mark_matching(winners, incomplete, ["publishKey"], "inherited")
+    fates = lookup(winners, contests.selectExpr("jobId AS _id", "accepted"), ["_id"]).selectExpr(
+        "postingKey",
         "_id AS winner_id",
-        f"""CASE WHEN shown THEN if(hit, 'taken_down', 'already_published')
-                 WHEN NOT ({PUBLISHABLE}) THEN 'missing_key'
-                 WHEN accepted THEN 'published' ELSE 'later_copy' END AS fate""",
+        f"""CASE WHEN accepted THEN 'published' WHEN NOT accepted THEN 'later_copy'
+                 WHEN inherited OR {PUBLISHABLE} THEN if(hit, 'taken_down', 'already_published')
+                 ELSE 'missing_key' END AS fate""",
     )
-    return lookup(jobs, fates, POSTING_KEY).selectExpr(
-        "_id",
-        "website",
-        f"""CASE WHEN NOT {IS_ACTIVE} THEN 'inactive'
-                 WHEN _id = winner_id THEN fate ELSE 'superseded' END AS outcome""",
-        f"if({IS_ACTIVE}, winner_id, NULL) AS winner_id",
+    active = lookup(tracked(jobs).where(IS_ACTIVE), fates, ["postingKey"]).selectExpr(
+        "_id", "website", "if(_id = winner_id, fate, 'superseded') AS outcome", "winner_id"
     )
+    inactive = jobs.where(f"NOT {IS_ACTIVE}").selectExpr("_id", "website", "'inactive'", "NULL")
+    return active.union(inactive)
 
 
 def audit(jobs: DataFrame, postedjobs: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ class Written:
     """Rows read back from where they were written, and what was measured on the way."""
 
     rows: DataFrame
+    path: str
     count: int
     metrics: dict[str, Any]
 
@@ -94,4 +95,5 @@ def write_parquet(
     )
     observed.write.parquet(path, partitionBy=list(partition_by) or None)
     measured = observation.get
-    return Written(spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return Written(stored, path, measured.pop("_count"), measured)

@@ -3,6 +3,9 @@
 Stored rows never change except for their flag, so a run writes only what it changes: new rows go
 to the table, and the ids of expired rows to `<table>_expiries`. Readers join the two. `compact`
 folds the expiries in and moves expired rows to `<table>_archive`, which runs never read.
+
+After its first publish, a ledger also tracks the postings that are `unsettled`: those with a row
+added or expired since, and those whose winner was held back. The next publish looks at no others.
 """
 
 from dataclasses import dataclass
@@ -35,7 +38,7 @@ from jobledger.session import in_parallel
 from jobledger.sources.files import Written
 from jobledger.sources.store import TableStore
 
-RUNS, REJECTS = "runs", "rejects"
+RUNS, REJECTS, UNSETTLED = "runs", "rejects", "unsettled"
 COUNTS = ("jobs_inserted", "jobs_modified", "posted_inserted", "posted_modified")
 
 _TRACKING = struct_of(LINEAGE, **dict.fromkeys(FINGERPRINTS, BinaryType()))
@@ -67,6 +70,9 @@ _SCHEMAS = {
 # What tells stored rows apart. URL-keyed publishing can store one `_id` again in a later run.
 ROW_KEY = ("_id", "addedBy")
 
+# So many fingerprints are 16 MB.
+_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Applied:
@@ -119,20 +125,37 @@ class Ledger(TableStore):
             rows = rows.unionByName(self.read(f"{name}_archive"), allowMissingColumns=True)
         return rows.drop(*FINGERPRINTS)
 
-    def unexpired(self, name: str) -> DataFrame:
-        """The rows that a run can still affect, with their stored fingerprints."""
-        return self._with_expiries(name).where(f"expiredBy IS NULL AND NOT {IS_EXPIRED}").drop(
-            "expiredBy"
-        )
+    def unexpired(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The rows that a run can still affect, with their stored fingerprints.
+
+        `matching` narrows them as in `read`, before the expiries are joined.
+        """
+        rows = self.with_expiries(name, matching)
+        return rows.where(f"expiredBy IS NULL AND NOT {IS_EXPIRED}").drop("expiredBy")
 
-    def _with_expiries(self, name: str) -> DataFrame:
+    def with_expiries(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The rows outside the archive, flags as first written, and the run they were `expiredBy`."""
+        rows = self.read(name, matching)
         if not self.stored_rows(f"{name}_expiries"):
-            return derive(self.read(name), expiredBy="string(NULL)")
-        return lookup(self.read(name), self.read(f"{name}_expiries").drop("effect"), ROW_KEY)
+            return derive(rows, expiredBy="string(NULL)")
+        return lookup(rows, self.read(f"{name}_expiries").select(*ROW_KEY, "expiredBy"), ROW_KEY)
 
     def _flagged(self, name: str) -> DataFrame:
         flag = f"if(expiredBy IS NULL, isExpired, '{EXPIRED}')"
-        return derive(self._with_expiries(name), isExpired=flag)
+        return derive(self.with_expiries(name), isExpired=flag)
+
+    def unsettled_postings(self) -> DataFrame | None:
+        """The `postingKey`s that a publish has to look at, or None if that could be any."""
+        if not self.has(UNSETTLED):
+            return None
+        keys = self.read(UNSETTLED)
+        # These keys share files with whole rows, so Spark would overestimate their size.
+        return F.broadcast(keys) if self.stored_rows(UNSETTLED) <= _BROADCAST_KEYS else keys
+
+    def mark_settled(self) -> None:
+        """Start `unsettled` afresh. Whoever calls this appends the postings that it holds back."""
+        self.forget(UNSETTLED)
+        self.declare(UNSETTLED, struct_of(postingKey=BinaryType()))
 
     def active_count(self, name: str) -> int:
         """How many rows of `jobs` or `postedjobs` are active. Reads no data."""
@@ -164,12 +187,15 @@ class Ledger(TableStore):
             partial(
                 self.append,
                 f"{name}_expiries",
-                expiries.select(*ROW_KEY, "expiredBy", "effect"),
+                expiries.select(*ROW_KEY, "expiredBy", "effect", "postingKey"),
                 vanished="count_if(effect = 'vanished')",
                 were_active="count_if(effect <> 'inactive')",
             ),
         )
         self.properties[f"{name}_active"] -= expired.metrics["were_active"]
+        if self.has(UNSETTLED):
+            for written in (inserted, expired) if name == JOBS else (expired,):
+                self.share(UNSETTLED, written)
         return Applied(inserted, expired)
 
     def record(self, runs: DataFrame) -> Written:

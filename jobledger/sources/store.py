@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from jobledger.operators.columns import derive, require_types
 from jobledger.operators.dedup import first_per_key
+from jobledger.operators.joins import keep_matching
 from jobledger.sources.files import Folder, Written, fresh_path, write_parquet
 
 # A table with more parts than this has its smaller half merged, so that reads list few folders.
@@ -69,7 +70,7 @@ class TableStore:
         table = self._tables[name]
         rows = self._scan(name, self.folders(name))
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = keep_matching(rows, matching, matching.columns)
         if table["keys"] and len(table["parts"]) > 1:
             rows = first_per_key(rows, table["keys"], F.desc("_version"))
         return rows.drop("_version") if table["keys"] else rows
@@ -107,6 +108,12 @@ class TableStore:
         self.declare(name, versioned.schema, keys)
         return self.append(name, versioned)
 
+    def share(self, name: str, written: Written) -> None:
+        """Let a declared table include rows written to another, without copying them."""
+        if written.count:
+            part = written.path.removeprefix(f"{self.location}/")
+            self._tables[name]["parts"][part] = written.count
+
     def forget(self, name: str) -> None:
         """Leave a table out of the next commit. Its files stay for readers of earlier ones."""
         self._tables.pop(name, None)
@@ -115,11 +122,9 @@ class TableStore:
         self, name: str, rows: DataFrame, partition_by: tuple[str, ...], metrics: dict[str, str]
     ) -> Written:
         self.declare(name, rows.schema)
-        part = fresh_path(name, "part")
-        path = f"{self.location}/{part}"
+        path = fresh_path(f"{self.location}/{name}", "part")
         written = write_parquet(self.spark, rows, path, partition_by, **metrics)
-        if written.count:
-            self._tables[name]["parts"][part] = written.count
+        self.share(name, written)
         return written
 
     def _merge_small_parts(self, name: str) -> None:

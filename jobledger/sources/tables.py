@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobledger.operators.adverts import FINGERPRINTS
 from jobledger.operators.columns import conform, require_columns
-from jobledger.schemas import ADVERT, LONG, TABLES, VERSION_KEY, struct_of
+from jobledger.schemas import ADVERT, LINEAGE, LONG, TABLES, VERSION_KEY, struct_of
 
 SNAPSHOT = struct_of(ADVERT, row_id=LONG)
 
@@ -42,7 +43,7 @@ def validate_snapshot(snapshot: DataFrame) -> DataFrame:
     would expire and re-insert every advert of the snapshot's sites.
     """
     require_columns(snapshot, ["row_id", "website", *VERSION_KEY], "the snapshot")
-    return conform(snapshot, SNAPSHOT, "the snapshot")
+    return conform(snapshot.drop(*FINGERPRINTS, *LINEAGE.names), SNAPSHOT, "the snapshot")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from jobledger.session import build_session
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -12,8 +13,10 @@ def spark():
         "jobledger-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from UTC, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -29,6 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root) -> str:
+    if request.param == "odd":
+        return request.getfixturevalue("odd_dir")
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "tables")

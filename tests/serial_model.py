@@ -19,10 +19,10 @@ from jobledger.schemas import (
     REQUEST_KEY,
     VERSION_KEY,
 )
+from jobledger.sources.ledger import COUNTS
 from jobledger.sources.messages import ENVELOPE_FIELDS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-COUNTS = ("jobs_inserted", "jobs_modified", "posted_inserted", "posted_modified")
 
 
 def pick(row, names):
