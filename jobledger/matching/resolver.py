@@ -81,6 +81,19 @@ def ask_matcher(requests: DataFrame, matcher: Matcher, tasks: int | None = None)
     return spread.mapInArrow(answer, MATCH_ANSWER)
 
 
+@dataclass(frozen=True)
+class StoredAnswers:
+    """A source of answers that reads the lookup table at `location` afresh for every run.
+
+    Use it where another job, such as `streaming.adverts.start_listing_lookup`, keeps that table.
+    """
+
+    location: str
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return TableStore(requests.sparkSession, self.location).read(LOOKUP, requests)
+
+
 @dataclass(frozen=True)
 class LiveMatcher:
     """A source of answers that asks `matcher` and keeps what it says in a table at `location`.

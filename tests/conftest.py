@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from jobledger.session import build_session
+from jobledger.sources.scratch import Scratch
 from tests.odd_tables import OddTables
 
 
@@ -47,3 +48,24 @@ def data_dir(request, data_root) -> str:
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "tables")
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
+@pytest.fixture
+def configured(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def configure(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in before.items():
+        spark.conf.set(key, value)
