@@ -3,6 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 from typing import Any
@@ -17,9 +18,11 @@ from jobledger.plans.ingest import ingest
 from jobledger.plans.messages import backfill, serve_request
 from jobledger.plans.publish import publish, settle
 from jobledger.plans.reconcile import reconcile, replay
-from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Run
+from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Rules, Run
+from jobledger.queries.catalogue import all_queries
 from jobledger.schemas import JOBS, POSTEDJOBS, TABLES
 from jobledger.session import build_session
+from jobledger.sources.files import write_parquet
 from jobledger.sources.ledger import Ledger
 from jobledger.sources.tables import read_snapshot, stream_files
 from jobledger.streaming.crawls import start_reconciling_crawls
@@ -50,6 +53,10 @@ def _run(args: Arguments) -> Run:
     return Run(args.run_id, args.run_date)
 
 
+def _rules(args: Arguments) -> Rules:
+    return replace(RULES[args.rules], min_site_share=args.min_site_share)
+
+
 def _run_report(ledger: Ledger, args: Arguments) -> Report:
     return ledger.recorded(args.run_id).asDict()
 
@@ -63,20 +70,19 @@ def _status(spark: SparkSession, args: Arguments) -> Report:
 def _create(spark: SparkSession, args: Arguments) -> Report:
     """Start a ledger from existing Parquet tables."""
     paths = {JOBS: args.jobs, POSTEDJOBS: args.postedjobs}
-    tables = {name: spark.read.parquet(path) for name, path in paths.items() if path}
-    Ledger.create(spark, args.ledger, **tables)
+    Ledger.create(spark, args.ledger, **{name: path for name, path in paths.items() if path})
     return _status(spark, args)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> Report:
     """Apply a snapshot to the raw history."""
     snapshot = read_snapshot(spark, args.input)
-    return _run_report(ingest(snapshot, args.ledger, _run(args), RULES[args.rules]), args)
+    return _run_report(ingest(snapshot, args.ledger, _run(args), _rules(args)), args)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> Report:
     """Bring the published table in line with the raw history."""
-    ledger = publish(spark, args.ledger, _answers(spark, args), _run(args), RULES[args.rules])
+    ledger = publish(spark, args.ledger, _answers(spark, args), _run(args), _rules(args))
     return _run_report(ledger, args)
 
 
@@ -89,13 +95,13 @@ def _settle(spark: SparkSession, args: Arguments) -> Report:
 def _reconcile(spark: SparkSession, args: Arguments) -> Report:
     """Ingest a snapshot and publish, in one commit."""
     snapshot, answers = read_snapshot(spark, args.input), _answers(spark, args)
-    ledger = reconcile(snapshot, args.ledger, answers, _run(args), RULES[args.rules])
+    ledger = reconcile(snapshot, args.ledger, answers, _run(args), _rules(args))
     return _run_report(ledger, args)
 
 
 def _replay(spark: SparkSession, args: Arguments) -> Report:
     """Reconcile a backlog of daily crawls in date order."""
-    replay(read_snapshot(spark, args.input), args.ledger, _answers(spark, args), RULES[args.rules])
+    replay(read_snapshot(spark, args.input), args.ledger, _answers(spark, args), _rules(args))
     return _status(spark, args)
 
 
@@ -144,10 +150,33 @@ def _stream_crawls(spark: SparkSession, args: Arguments) -> Report:
 def _compact(spark: SparkSession, args: Arguments) -> Report:
     """Move expired rows to the archive, and list the folders that are no longer in use."""
     ledger = Ledger(spark, args.ledger)
-    ledger.compact()
+    for name in (JOBS, POSTEDJOBS):
+        ledger.compact(name)
+    ledger.commit()
     return {**_status(spark, args), "unused_folders": ledger.unused_folders()}
 
 
+def _query(spark: SparkSession, args: Arguments) -> Report:
+    """Run a named report or job on a folder of tables, and write its result as Parquet."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    return {"rows": write_parquet(spark, result, args.output).count, "output": args.output}
+
+
+def _add_query_command(commands: Any) -> None:
+    queries = all_queries()
+    sub = commands.add_parser(
+        "query",
+        help=_query.__doc__,
+        description=_query.__doc__,
+        epilog="\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    sub.set_defaults(action=_query)
+    sub.add_argument("name", choices=queries, metavar="name", help="one of those listed below")
+    sub.add_argument("data_dir", help="the folder that holds the input tables")
+    sub.add_argument("output", help="a folder that does not exist yet")
+
+
 def _add_answer_options(parser: argparse.ArgumentParser, required: bool) -> None:
     source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--responses", help="take listings from this Parquet log of matcher calls")
@@ -173,6 +202,12 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--run-date", type=date.fromisoformat, default=today)
         if "rules" in options:
             sub.add_argument("--rules", choices=RULES, default="standard")
+            sub.add_argument(
+                "--min-site-share",
+                type=float,
+                default=0.0,
+                help="expire nothing on a site that shrinks below this share of its active rows",
+            )
         if "stream" in options:
             sub.add_argument("--checkpoint", required=True, help="where the stream keeps its place")
             sub.add_argument("--interval", help="such as '1 minute'; without it, drain and stop")
@@ -199,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     crawls.add_argument("--manifests", required=True, help="where whole crawls are announced")
     command("compact", _compact)
     command("status", _status)
+    _add_query_command(commands)
     return parser
 
 

@@ -36,6 +36,12 @@ def real_date(text: str) -> Column:
     return F.expr(f"CASE WHEN {_matches(text, _DAY)} THEN try_cast({text} AS DATE) END")
 
 
+def posted_day(text: str) -> Column:
+    """The day that a site shows, if `text` starts with YYYY-MM-DD or is DD/MM/YYYY."""
+    year_first = rf"regexp_replace({text}, r'^(\d\d)/(\d\d)/(\d{{4}})\z', '$3-$2-$1')"
+    return real_date(f"left({year_first}, 10)")
+
+
 def epoch_millis(text: str) -> Column:
     """Epoch milliseconds, rounded down, from an epoch number in any unit or from ISO 8601 text.
 

@@ -61,7 +61,7 @@ class DirectoryMatcher:
             match_by_name(requests, self.listings),
             listingId="coalesce(listing_id, '')",
             score="100 * similarity",
-            textMatch="CASE WHEN similarity = 1 THEN 'exact' WHEN similarity < 1 THEN 'similar' END",
+            textMatch="if(qualifying > 0, if(similarity = 1, 'exact', 'similar'), NULL)",
             near="if(qualifying > 0, 'same postcode', NULL)",
             notes="format_string('%d qualifying', qualifying)",
         )

@@ -69,15 +69,16 @@ def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
         ),
         training=f"count_if(NOT {HELD_OUT})",
     )
-    if not examples.metrics["training"]:
-        raise ValueError("the crawls hold no example to train on")
+    # One featureless example of each outcome keeps the fit defined, however few the real ones are.
+    training = derive(examples.rows.where(f"NOT {HELD_OUT}"), label=_LABEL).unionByName(
+        scratch.spark.range(2, numPartitions=1).selectExpr("double(id) AS label"),
+        allowMissingColumns=True,
+    )
     regression = LogisticRegression(
-        family="binomial",
-        regParam=_PRIOR_PRECISION / examples.metrics["training"],
+        regParam=_PRIOR_PRECISION / (examples.metrics["training"] + 2),
         standardization=False,
         tol=1e-4,
     )
-    training = derive(examples.rows.where(f"NOT {HELD_OUT}"), label=_LABEL)
     regression.fit(_with_features(training)).save(model_path)
 
     # Scored from the saved copy: a freshly fitted model drags its session into every task.

@@ -43,11 +43,10 @@ _FIELDS = {
 }
 _BITS = {field: 1 << index for index, field in enumerate(_FIELDS)}
 # At most one view of the name, with any part of the address.
+_NAME_VIEWS = ("whole_name", "name_start", "name_end", None)
 _COMBINATIONS = [
     [field for field in choice if field]
-    for choice in product(
-        ("whole_name", "name_start", "name_end", None), ("zone", None), ("road", None), ("town", None)
-    )
+    for choice in product(_NAME_VIEWS, ("zone", None), ("road", None), ("town", None))
     if any(choice)
 ]
 
@@ -63,7 +62,8 @@ class Evaluation:
 def labelled_requests(responses: DataFrame) -> DataFrame:
     """Each request with its newest answer as `label`, '' for no match. Lists are left out."""
     answers = latest_answers(responses).where("kind <> 'several'")
-    return answers.selectExpr("call_id", *REQUEST_KEY, "if(kind = 'single', listingId, '') AS label")
+    label = "if(kind = 'single', listingId, '') AS label"
+    return answers.selectExpr("call_id", *REQUEST_KEY, label)
 
 
 def _lookup_keys(rows: DataFrame, row_id: str) -> DataFrame:
@@ -81,9 +81,8 @@ def _lookup_keys(rows: DataFrame, row_id: str) -> DataFrame:
 
 def _candidates(requests: DataFrame, request_id: str, listings: DataFrame) -> DataFrame:
     """Per request and listing: their `agreement`, and whether that listing has it `alone`."""
-    directory = summarise(
-        _lookup_keys(listings, "listing_id"), ["key"], listing_id="min(listing_id)", peers="count(1)"
-    )
+    entries = _lookup_keys(listings, "listing_id")
+    directory = summarise(entries, ["key"], listing_id="min(listing_id)", peers="count(1)")
     return summarise(
         lookup(_lookup_keys(requests, request_id), directory, ["key"], "inner"),
         [request_id, "listing_id"],

@@ -97,6 +97,8 @@ def _finish(journal: TableStore, jobs: Collection, postedjobs: Collection) -> No
 
     if journal.properties.pop("unfinished", False):
         in_parallel(
-            journal.spark, partial(carry_out, "jobs", jobs), partial(carry_out, "posted", postedjobs)
+            journal.spark,
+            partial(carry_out, "jobs", jobs),
+            partial(carry_out, "posted", postedjobs),
         )
         journal.commit()

@@ -34,11 +34,12 @@ def import_dump(spark: SparkSession, dump: DataFrame | str, location: str) -> Ta
     with Scratch(spark) as scratch:
         parsed = _parsed(spark, dump, scratch)
         usable = with_proper_types(parsed.where("status = 'ok'")).drop("status", "doc")
+        blank = parsed.where("status = 'blank'").select("line_id")
         in_parallel(
             spark,
             partial(store.replace, "documents", usable),
             partial(store.replace, "quarantine", unusable_lines(parsed)),
-            partial(store.replace, "blank_lines", parsed.where("status = 'blank'").select("line_id")),
+            partial(store.replace, "blank_lines", blank),
         )
     store.commit()
     return store

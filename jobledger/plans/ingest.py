@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.adverts import FINGERPRINTS, stamp_new_rows, tracked
 from jobledger.operators.columns import derive
-from jobledger.operators.diff import rows_in_scope
+from jobledger.operators.diff import diff_by_key, rows_in_scope
 from jobledger.operators.joins import drop_matching
 from jobledger.plans.runs import STANDARD, Rules, Run, record_run
 from jobledger.schemas import JOBS
@@ -44,6 +44,10 @@ def plan_ingest(
         originSeq="row_id",
     )
     vanished = drop_matching(scope, scraped, key)
+    if rules.min_site_share:
+        sizes = diff_by_key(snapshot.select("website"), scope.select("website"), ["website"])
+        cut_short = sizes.where(f"source_rows < {rules.min_site_share} * target_rows")
+        vanished = drop_matching(vanished, cut_short, ["website"])
     return IngestChanges(
         inserts.drop("row_id"), derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'")
     )

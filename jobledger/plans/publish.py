@@ -60,9 +60,8 @@ def compare(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) ->
     offered = _comparable(winners, rules).select(
         "matchKey", "postingKey", "jobTitle", "timestamp", *MATCH_COLUMNS
     )
-    shown = summarise(
-        _comparable(postedjobs.where(IS_ACTIVE), rules), ["matchKey"], url="first(url)", shown="true"
-    )
+    published = _comparable(postedjobs.where(IS_ACTIVE), rules)
+    shown = summarise(published, ["matchKey"], url="first(url)", shown="true")
     both = derive(offered.join(shown, "matchKey", "full"), vanished="_id IS NULL")
     return both.where(f"vanished OR (shown IS NULL AND {PUBLISHABLE})").drop("shown")
 

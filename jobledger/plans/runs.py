@@ -1,5 +1,6 @@
 """What a run is called, and the rules it follows."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from jobledger.operators.columns import derive, summarise
 from jobledger.sources.ledger import Applied, Ledger
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -41,11 +44,14 @@ class Rules:
         posting taken down this way is published again by the next run.
     skip_listed_copies: never publish a candidate whose title, listing and employer already have
         an active published row. Without it, a copy that lost to an earlier one gets in next time.
+    min_site_share: expire nothing on a site whose snapshot has fewer rows than this share of its
+        active rows. Such a scrape was probably cut short. Its new rows are still appended.
     """
 
     by_url: bool = False
     expire_shared_urls: bool = True
     skip_listed_copies: bool = False
+    min_site_share: float = 0.0
 
 
 STANDARD = Rules()
@@ -69,9 +75,10 @@ def record_run(
     counts = {}
     for prefix, stage in (("jobs", ingested), ("posted", published)):
         if stage:
-            counts[f"{prefix}_inserted"] = f"{stage.inserted}L"
-            counts[f"{prefix}_modified"] = f"{stage.modified}L"
-    ledger.record(describe_run(derive(row, run_id=F.lit(run.id), **counts), run))
+            counts |= {f"{prefix}_inserted": stage.inserted, f"{prefix}_modified": stage.modified}
+    log.info("run %s: %s", run.id, counts)
+    literals = {name: f"{count}L" for name, count in counts.items()}
+    ledger.record(describe_run(derive(row, run_id=F.lit(run.id), **literals), run))
 
 
 def describe_run(rows: DataFrame, run: Run) -> DataFrame:

@@ -79,7 +79,7 @@ def export_published_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     export_documents(space.table(POSTEDJOBS), folder)
     members = "map_values(from_json(doc, 'MAP<STRING, STRING>'))"
     return read_documents(spark, folder, POSTED_JOB).selectExpr(
-        *("_id", "doc", "url", "description", "timestamp", "isExpired"),
+        "_id", "doc", "url", "description", "timestamp", "isExpired",
         "matchingResults.score AS score",
         f"size(filter({members}, member -> member IS NULL)) AS null_members",
     )
@@ -91,11 +91,11 @@ def sync_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     The store is a pair of JSON-lines collections that start as copies of the stored tables.
     """
     space = Workspace(spark, data_dir)
-    store = {name: JsonLinesCollection(spark, f"{space.folder}/{name}") for name in (JOBS, POSTEDJOBS)}
-    in_parallel(spark, *(partial(store[name].insert, space.table(name)) for name in store))
-    sync_collections(
-        space.snapshot(), store[JOBS], store[POSTEDJOBS], space.answers(), SNAPSHOT_RUN, space.location
-    )
+    names = (JOBS, POSTEDJOBS)
+    store = {name: JsonLinesCollection(spark, f"{space.folder}/{name}") for name in names}
+    in_parallel(spark, *(partial(store[name].insert, space.table(name)) for name in names))
+    snapshot, answers, journal = space.snapshot(), space.answers(), space.location
+    sync_collections(snapshot, store[JOBS], store[POSTEDJOBS], answers, SNAPSHOT_RUN, journal)
     fields = struct_of(_id=TEXT, website=TEXT, isExpired=TEXT, addedBy=TEXT)
     jobs, postedjobs = (derive(store[name].find(fields), collection=f"'{name}'") for name in store)
     return summarise(

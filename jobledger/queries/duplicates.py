@@ -21,10 +21,28 @@ sized AS (SELECT _id, count(*) OVER (PARTITION BY {sql.POSTING}) AS group_rows F
 SELECT _id, {sql.ADVERTS}, scrapeDate, group_rows FROM winners JOIN sized USING (_id)"""
 
 
+def misdated_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that an older or undated advert wins only because of how its date is written."""
+    return duplicates.misdated_winners(read_table(spark, data_dir, JOBS))
+
+
+MISDATED_WINNERS_SQL = rf"""
+WITH {sql.WINNERS},
+dated AS (
+    SELECT *, if(postedDate ~ '\d\d/\d\d/\d{{4}}', try_strptime(postedDate, '%d/%m/%Y')::DATE,
+            {sql.real_date("postedDate[:10]")}) AS day,
+        max(day) OVER (PARTITION BY {sql.POSTING}) AS newest_day
+    FROM active)
+SELECT {sql.POSTING}, _id AS winner_id, postedDate, newest_day
+FROM dated SEMI JOIN winners USING (_id) WHERE day IS DISTINCT FROM newest_day"""
+
+
 def dedup_earliest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest active published adverts per title, listing and employer, ties included."""
     kept = duplicates.earliest_published(read_table(spark, data_dir, POSTEDJOBS))
-    return kept.select("_id", *LISTING_KEY, "timestamp", "url", "location", "group_rows", "kept_rows")
+    return kept.select(
+        "_id", *LISTING_KEY, "timestamp", "url", "location", "group_rows", "kept_rows"
+    )
 
 
 DEDUP_EARLIEST_TIES_SQL = f"""
@@ -41,7 +59,13 @@ FROM ({sql.earliest("sized")})"""
 def collect_posting_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL under which a posting is advertised, next to one representative row."""
     return duplicates.url_lists(read_table(spark, data_dir, JOBS)).selectExpr(
-        *POSTING_KEY, "urls", "url_count", "url AS first_url", "_id", "website", "postedDate"
+        *POSTING_KEY,
+        "urls",
+        "url_count",
+        "first.url AS first_url",
+        "first._id",
+        "first.website",
+        "first.postedDate",
     )
 
 
@@ -63,7 +87,8 @@ def sort_by_posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SORT_BY_POSTED_DATE_SQL = f"""
 WITH {sql.ACTIVE}
-SELECT _id, row_number() OVER (ORDER BY postedDate DESC NULLS LAST, url NULLS LAST, _id) AS position,
+SELECT _id,
+    row_number() OVER (ORDER BY postedDate DESC NULLS LAST, url NULLS LAST, _id) AS position,
     postedDate, url, jobTitle, website
 FROM active"""
 

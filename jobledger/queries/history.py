@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.operators.columns import derive
 from jobledger.queries import sql_parts as sql
 from jobledger.queries.workspace import Workspace
 from jobledger.reports import crawls, history
@@ -15,8 +16,9 @@ _VERSION = f"to_json([{', '.join(VERSION_KEY)}])::VARCHAR"
 
 def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as numbered versions of each advert, with their validity dates."""
-    return history.numbered_versions(read_table(spark, data_dir, JOBS)).selectExpr(
-        "_id", *ADVERT_KEY, "version", "versions", "valid_from", "valid_to", f"{IS_ACTIVE} AS active"
+    versions = history.numbered_versions(read_table(spark, data_dir, JOBS))
+    return derive(versions, active=IS_ACTIVE).select(
+        "_id", *ADVERT_KEY, "version", "versions", "valid_from", "valid_to", "active"
     )
 
 

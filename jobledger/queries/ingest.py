@@ -17,8 +17,8 @@ _VERSION = ", ".join(VERSION_KEY)
 def _ingest(space: Workspace, rules: Rules) -> DataFrame:
     snapshot = space.snapshot()
     space.create_ledger(JOBS)
-    ledger = ingest(snapshot, space.location, SNAPSHOT_RUN, rules)
-    return traced(ledger, JOBS).select("origin", "origin_id", *ADVERT_COLUMNS, "scrapeDate", "active")
+    jobs = traced(ingest(snapshot, space.location, SNAPSHOT_RUN, rules), JOBS)
+    return jobs.select("origin", "origin_id", *ADVERT_COLUMNS, "scrapeDate", "active")
 
 
 def _ingested_sql(key: tuple[str, ...]) -> str:
@@ -30,7 +30,8 @@ def _ingested_sql(key: tuple[str, ...]) -> str:
             _id IN (SELECT _id FROM active EXCEPT SELECT _id FROM expiries) AS active
         FROM jobs
         UNION ALL
-        SELECT 'scrape_snapshot', row_id::VARCHAR, {sql.ADVERTS}, '2024-06-08', true FROM inserts)"""
+        SELECT 'scrape_snapshot', row_id::VARCHAR, {sql.ADVERTS}, '2024-06-08', true
+        FROM inserts)"""
 
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,20 @@ def ingest_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_BY_URL_SQL = f"WITH {_ingested_sql(('url',))} SELECT * FROM ingested"
 
 
+def ingest_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`jobs` after an ingest that expires nothing on sites scraped at under half their size."""
+    return _ingest(Workspace(spark, data_dir), Rules(min_site_share=0.5))
+
+
+INGEST_GUARDED_SQL = f"""
+WITH {_ingested_sql(VERSION_KEY)},
+spared AS (
+    SELECT _id FROM scope j
+    QUALIFY count(*) OVER (PARTITION BY website)
+        > 2 * (SELECT count(*) FROM scrape_snapshot s WHERE {sql.same("s", "j", ["website"])}))
+SELECT * REPLACE (i.active OR origin_id IN (SELECT _id FROM spared) AS active) FROM ingested i"""
+
+
 def scope_to_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key columns of the stored rows that the snapshot can affect."""
     columns = ["_id", "website", *VERSION_KEY]
@@ -97,7 +112,7 @@ FROM tagged GROUP BY website"""
 
 
 def ingest_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and expiries that the snapshot causes, with edits told from arrivals and exits."""
+    """The inserts and expiries that the snapshot causes, each with its reason."""
     space = Workspace(spark, data_dir)
     feed = snapshots.write_change_feed(
         space.snapshot(), space.table(JOBS), SNAPSHOT_RUN, space.location

@@ -47,7 +47,8 @@ def parse_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_MATCH_RESPONSES_SQL = f"""
-WITH {sql.CALLS} SELECT call_id, kind, answer AS listingId, score, textMatch, near, notes FROM calls"""
+WITH {sql.CALLS}
+SELECT call_id, kind, answer AS listingId, score, textMatch, near, notes FROM calls"""
 
 
 def resolve_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +59,9 @@ def resolve_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESOLVE_LISTINGS_SQL = f"""
-WITH {sql.REQUESTS}
-SELECT name, postcode, street, region_locality,
-    if(name = '', '', sha256(name || '|' || postcode)[:16]) AS listingId,
-    if(name = '', 0, 25 * len([f FOR f IN [name, postcode, street, region_locality] IF f <> ''])
-        )::DOUBLE AS score,
-    name AS textMatch, region_locality AS near, if(name = '', 'no name', 'stand-in') AS notes
-FROM requests"""
+WITH {sql.ACTIVE}, {sql.REQUESTS}, {sql.STAND_IN_ANSWERS}
+SELECT name, postcode, street, region_locality, answer AS listingId, score, textMatch, near, notes
+FROM answers"""
 
 
 def fuzzy_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +78,7 @@ def _folded(text: str) -> str:
 _COMPARABLE = f"{_folded('name')} AS n, replace({_folded('postcode')}, ' ', '') AS p"
 
 FUZZY_LISTING_MATCH_SQL = f"""
-WITH {sql.REQUESTS},
+WITH {sql.ACTIVE}, {sql.REQUESTS},
 employers AS (SELECT DISTINCT name, postcode, {_COMPARABLE} FROM requests),
 directory AS (SELECT listing_id, {_COMPARABLE} FROM listings),
 pairs AS (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.matching.resolver import LiveMatcher, stand_in_matcher
 from jobledger.operators.columns import derive
 from jobledger.operators.joins import lookup
 from jobledger.plans.publish import load_published, publish, settle
@@ -16,11 +17,18 @@ from jobledger.sources.scratch import Scratch
 _RUN = Run("publish", SNAPSHOT_RUN.date, "publish")
 _SHOWN = ("url", "website", *POSTING_KEY, "postedDate", "timestamp", "scrapeDate")
 
-_PUBLISHED_ONCE = f"""{sql.COMPARED}, {sql.ANSWERS},
+_DECIDED = f"""
 candidates AS ({sql.enriched("unpublished")}),
 accepted AS ({sql.earliest("candidates")}),
 staying AS (SELECT * FROM published p ANTI JOIN vanished v ON {sql.same("p", "v", ["url"])})"""
 
+_WHOLE_ROWS = ("origin", "origin_id", *ADVERT_COLUMNS, "scrapeDate", "listingId")
+_WHOLE_TABLE = f"""
+SELECT 'postedjobs' AS origin, _id AS origin_id, {sql.ADVERTS}, scrapeDate, listingId,
+    matchingResults.score AS score, _id IN (SELECT _id FROM staying) AS active
+FROM postedjobs
+UNION ALL SELECT 'jobs', _id, {sql.ADVERTS}, scrapeDate, found, score, true FROM accepted"""
+
 
 def _publish(space: Workspace, rules: Rules) -> DataFrame:
     answers = space.prepare_pipeline()
@@ -29,18 +37,24 @@ def _publish(space: Workspace, rules: Rules) -> DataFrame:
 
 def publish_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """`postedjobs` after one publish has brought it in line with the active raw rows."""
-    return _publish(Workspace(spark, data_dir), STANDARD).select(
-        *("origin", "origin_id", *ADVERT_COLUMNS, "scrapeDate"),
-        *("listingId", "matchingResults.score", "active"),
-    )
+    published = _publish(Workspace(spark, data_dir), STANDARD)
+    return published.select(*_WHOLE_ROWS, "matchingResults.score", "active")
 
 
-PUBLISH_POSTINGS_SQL = f"""
-WITH {_PUBLISHED_ONCE}
-SELECT 'postedjobs' AS origin, _id AS origin_id, {sql.ADVERTS}, scrapeDate, listingId,
-    matchingResults.score AS score, _id IN (SELECT _id FROM staying) AS active
-FROM postedjobs
-UNION ALL SELECT 'jobs', _id, {sql.ADVERTS}, scrapeDate, found, score, true FROM accepted"""
+PUBLISH_POSTINGS_SQL = f"WITH {sql.COMPARED}, {sql.ANSWERS}, {_DECIDED} {_WHOLE_TABLE}"
+
+
+def publish_with_live_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`postedjobs` after a publish that asks a matcher, here the stand-in, about its candidates."""
+    space = Workspace(spark, data_dir)
+    space.create_ledger(JOBS, POSTEDJOBS)
+    matcher = LiveMatcher(stand_in_matcher, f"{space.folder}/answers")
+    published = traced(publish(spark, space.location, matcher, _RUN), POSTEDJOBS)
+    return published.select(*_WHOLE_ROWS, "matchingResults.score", "active")
+
+
+PUBLISH_WITH_LIVE_MATCHER_SQL = f"""
+WITH {sql.COMPARED}, {sql.REQUESTS}, {sql.STAND_IN_ANSWERS}, {_DECIDED} {_WHOLE_TABLE}"""
 
 
 def publish_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +73,8 @@ candidates AS (
 SELECT 'postedjobs' AS origin, _id AS origin_id, {", ".join(_SHOWN)}, listingId,
     _id IN (SELECT _id FROM staying) AS active
 FROM postedjobs
-UNION ALL SELECT 'jobs', _id, {", ".join(_SHOWN)}, found, true FROM ({sql.earliest("candidates")})"""
+UNION ALL
+SELECT 'jobs', _id, {", ".join(_SHOWN)}, found, true FROM ({sql.earliest("candidates")})"""
 
 
 def publish_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +93,8 @@ candidates AS ({sql.enriched("unpublished")})
 SELECT 'postedjobs' AS origin, _id, {", ".join(_SHOWN)}, listingId,
     _id IN (SELECT _id FROM staying) AS active
 FROM postedjobs
-UNION ALL SELECT 'jobs', _id, {", ".join(_SHOWN)}, found, true FROM ({sql.earliest("candidates")})"""
+UNION ALL
+SELECT 'jobs', _id, {", ".join(_SHOWN)}, found, true FROM ({sql.earliest("candidates")})"""
 
 
 def publish_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +109,7 @@ def publish_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_UNTIL_STABLE_SQL = f"""
-WITH {_PUBLISHED_ONCE},
+WITH {sql.COMPARED}, {sql.ANSWERS}, {_DECIDED},
 left_out AS (
     SELECT * FROM winners w ANTI JOIN staying p ON {sql.same("p", "w", PUBLISH_KEY)}
     WHERE w._id NOT IN (SELECT _id FROM accepted)
@@ -111,8 +127,8 @@ def enrich_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     active = space.table(JOBS).where(IS_ACTIVE)
     ledger = load_published(active, space.location, space.answers(), _RUN)
     return derive(ledger.table(POSTEDJOBS), job_id="jobId").select(
-        *("job_id", "_id", "url", *POSTING_KEY, "timestamp", "employmentType", "scrapeDate"),
-        *("listingId", "matchingResults.*"),
+        "job_id", "_id", "url", *POSTING_KEY, "timestamp", "employmentType", "scrapeDate",
+        "listingId", "matchingResults.*",
     )
 
 
@@ -160,7 +176,7 @@ def publish_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_FUNNEL_SQL = f"""
-WITH {_PUBLISHED_ONCE}
+WITH {sql.COMPARED}, {sql.ANSWERS}, {_DECIDED}
 SELECT j._id, j.website,
     CASE WHEN w._id IS NULL THEN 'inactive' WHEN w._id <> j._id THEN 'superseded'
          WHEN EXISTS (SELECT 1 FROM staying p WHERE {sql.same("j", "p", PUBLISH_KEY)})

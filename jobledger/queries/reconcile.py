@@ -22,8 +22,8 @@ def reconcile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = reconcile(space.snapshot(), space.location, space.prepare_pipeline(), SNAPSHOT_RUN)
     return both_tables(
         ledger,
-        *("target", "origin", "origin_id", *_SHOWN),
-        *("employmentType", "scrapeDate", "listingId", "active"),
+        "target", "origin", "origin_id", *_SHOWN,
+        "employmentType", "scrapeDate", "listingId", "active",
     )
 
 
@@ -33,8 +33,8 @@ def reconcile_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = reconcile(space.snapshot(), space.location, space.answers(), SNAPSHOT_RUN)
     return both_tables(
         ledger,
-        *("target", "originSeq AS row_id", "_id", *_SHOWN),
-        *("timestamp", "employmentType", "scrapeDate", "listingId"),
+        "target", "originSeq AS row_id", "_id", *_SHOWN,
+        "timestamp", "employmentType", "scrapeDate", "listingId",
     )
 
 
@@ -60,7 +60,7 @@ def reconcile_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read(RUNS).selectExpr(
         "run_date AS crawl_date",
         *(f"{count} > 0 AS {count}" for count in COUNTS),
-        *("jobs_rows", "jobs_active", "posted_rows", "posted_active"),
+        "jobs_rows", "jobs_active", "posted_rows", "posted_active",
     )
 
 

@@ -70,7 +70,8 @@ winners AS (
 
 FIRST_URLS = f"""{ACTIVE},
 located AS (
-    SELECT * FROM active WHERE jobTitle IS NOT NULL AND issuer IS NOT NULL AND location IS NOT NULL),
+    SELECT * FROM active
+    WHERE jobTitle IS NOT NULL AND issuer IS NOT NULL AND location IS NOT NULL),
 first_urls AS (SELECT DISTINCT ON ({POSTING}) * FROM located ORDER BY url NULLS LAST, _id)"""
 
 COMPARED = f"""{WINNERS}, {PUBLISHED},
@@ -97,13 +98,22 @@ answers AS (
     SELECT DISTINCT ON (name, postcode, street, region_locality) * FROM calls
     WHERE kind <> 'failed' ORDER BY call_id DESC)"""
 
-REQUESTS = f"""{ACTIVE},
+REQUESTS = f"""
 requests AS (
     SELECT {strip("issuer")} AS name, {strip("postalCode")} AS postcode,
         {strip("street")} AS street, {strip("regionLocality")} AS region_locality,
         count(*) AS job_rows
     FROM active GROUP BY 1, 2, 3, 4)"""
 
+STAND_IN_ANSWERS = """
+answers AS (
+    SELECT name, postcode, street, region_locality, 'single' AS kind,
+        if(name = '', '', sha256(name || '|' || postcode)[:16]) AS answer,
+        len([f FOR f IN [name, postcode, street, region_locality] IF f <> '']) AS filled,
+        if(name = '', 0, 25 * filled)::DOUBLE AS score,
+        name AS textMatch, region_locality AS near, if(name = '', 'no name', 'stand-in') AS notes
+    FROM requests)"""
+
 _REQUIRED = ", ".join(f"'$.{name}'" for name in (*ENVELOPE_FIELDS, "data.request", "data.data"))
 
 MESSAGES = f"""

@@ -47,7 +47,8 @@ class Workspace:
 
     def create_ledger(self, *names: str) -> Ledger:
         """Start a ledger at `location` from the stored tables of these names."""
-        return Ledger.create(self.spark, self.location, **{n: self.table(n) for n in names})
+        paths = {name: table_path(self.data_dir, name) for name in names}
+        return Ledger.create(self.spark, self.location, **paths)
 
     def prepare_pipeline(self) -> DataFrame:
         """Start a ledger from both stored tables, and return the answers, computed once."""
@@ -60,7 +61,7 @@ class Workspace:
 
 
 def traced(ledger: Ledger, name: str) -> DataFrame:
-    """A ledger table with `target`, `active`, and each row's first source: `origin`, `origin_id`."""
+    """A ledger table with `target`, `active`, and each row's `origin` and `origin_id`."""
     rows = ledger.table(name)
     if name == JOBS:
         rows = derive(rows, jobId="_id", listingId="string(NULL)")

@@ -37,7 +37,7 @@ def churn(crawls: DataFrame) -> DataFrame:
         previous_versions=f"lag(versions, 1, 0) {_by_date('website')}",
     )
     return derive(compared, kept="if(newest_cohort = previous_date, newest_size, 0)").selectExpr(
-        *("website", "crawl_date", "previous_date", "versions"),
+        "website", "crawl_date", "previous_date", "versions",
         "versions - kept AS added",
         "previous_versions - kept AS dropped",
         "seen_before - kept AS returned",
@@ -86,8 +86,8 @@ def short_crawls(crawls: DataFrame) -> DataFrame:
         derive(expected, row_count="coalesce(sizes[crawl_date], 0)")
         .where("crawl_date >= since AND row_count < usual_rows / 2")
         .selectExpr(
-            *("website", "crawl_date", "if(row_count = 0, 'missing', 'partial') AS alert"),
-            *("row_count", "usual_rows"),
+            "website", "crawl_date", "if(row_count = 0, 'missing', 'partial') AS alert",
+            "row_count", "usual_rows",
         )
     )
 

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.text import spelling_key
-from jobledger.operators.adverts import (
-    ARRIVAL_ORDER,
-    first_url_per_posting,
-    latest_per_posting,
-    newest_first,
-    tracked,
-)
+from jobledger.functions.times import posted_day
+from jobledger.operators.adverts import ARRIVAL_ORDER, latest_per_posting, newest_first, tracked
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import lookup
 from jobledger.operators.ordering import with_position
@@ -21,8 +16,26 @@ from jobledger.sources.scratch import Scratch
 
 def winners_with_counts(jobs: DataFrame) -> DataFrame:
     """The winner of every posting, with the number of active rows it stands for in `group_rows`."""
-    counts = summarise(jobs.where(IS_ACTIVE), POSTING_KEY, group_rows="count(1)")
-    return lookup(latest_per_posting(jobs), counts, POSTING_KEY)
+    counts = summarise(tracked(jobs).where(IS_ACTIVE), ["postingKey"], group_rows="count(1)")
+    # Both sides are unique and partitioned by the key already, so this join shuffles nothing.
+    return latest_per_posting(jobs).join(counts, "postingKey", "left")
+
+
+def misdated_winners(jobs: DataFrame) -> DataFrame:
+    """Postings whose winner is not their newest advert, because `postedDate` is compared as text.
+
+    'Today' and '31/01/2024' both sort after any ISO date of this century.
+    """
+    dated = derive(tracked(jobs).where(IS_ACTIVE), day=posted_day("postedDate"))
+    postings = summarise(
+        dated,
+        POSTING_KEY,
+        winner=F.min(newest_first(*ARRIVAL_ORDER, "postedDate", "day")),
+        newest_day="max(day)",
+    )
+    return postings.where("NOT winner.day <=> newest_day").selectExpr(
+        *POSTING_KEY, "winner._id AS winner_id", "winner.postedDate", "newest_day"
+    )
 
 
 def earliest_published(postedjobs: DataFrame) -> DataFrame:
@@ -43,28 +56,33 @@ def earliest_published(postedjobs: DataFrame) -> DataFrame:
     return lookup(rows, earliest, [*LISTING_KEY, "timestamp"], "inner")
 
 
-def url_counts(jobs: DataFrame) -> DataFrame:
-    """One row per posting and `url` under which it is advertised, with its number of `copies`."""
-    located = jobs.where(IS_ACTIVE).dropna(subset=[*POSTING_KEY, "url"])
-    return summarise(located, [*POSTING_KEY, "url"], copies="count(1)")
+def url_pages(jobs: DataFrame) -> DataFrame:
+    """Each posting's sorted URLs, cut into pages that one task can hold however many there are.
 
+    A `page` is one partition of a range sort. It has its `urls` as spaced text, their `url_count`,
+    and the `first` of its rows.
+    """
+    located = jobs.where(IS_ACTIVE).dropna(subset=POSTING_KEY)
+    narrow = located.select(*POSTING_KEY, "url", "_id", "website", "postedDate")
+    ranged = narrow.repartitionByRange(*POSTING_KEY, F.asc_nulls_last("url"), "_id")
+    return summarise(
+        derive(ranged, page="spark_partition_id()"),
+        [*POSTING_KEY, "page"],
+        urls="if(count(url) = 0, NULL, array_join(sort_array(collect_list(url)), ' '))",
+        url_count="count(url)",
+        first="min(struct(url IS NULL AS no_url, url, _id, website, postedDate))",
+    )
 
-def url_lists(jobs: DataFrame) -> DataFrame:
-    """Each posting's row with the first URL, with all its `urls` in one sorted, spaced text.
 
-    Repeats are counted before the shuffle and spelt out last. The text still has to fit in one
-    value; for postings with millions of different URLs, read `url_counts`.
-    """
-    each_copy = "item -> array_repeat(item.url, int(item.copies))"
-    in_order = "sort_array(collect_list(struct(url, copies)))"
-    lists = summarise(
-        url_counts(jobs),
+def url_lists(jobs: DataFrame) -> DataFrame:
+    """`url_pages` with each posting's pages put together, which have to fit in one value."""
+    return summarise(
+        url_pages(jobs),
         POSTING_KEY,
-        urls=f"array_join(flatten(transform({in_order}, {each_copy})), ' ')",
-        url_count="sum(copies)",
+        urls="array_join(sort_array(collect_list(struct(page, urls))).urls, ' ')",
+        url_count="sum(url_count)",
+        first="min(first)",
     )
-    listed = lookup(first_url_per_posting(jobs), lists, POSTING_KEY)
-    return derive(listed, urls="coalesce(urls, '')", url_count="coalesce(url_count, 0)")
 
 
 def newest_first_positions(jobs: DataFrame, scratch: Scratch) -> DataFrame:

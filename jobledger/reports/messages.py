@@ -37,7 +37,11 @@ def clock_formats(messages: DataFrame) -> DataFrame:
     cells = decode_cells(messages, ["website", "timestamp"])
     clocks = derive(cells, unit=clock_format("timestamp"), millis=epoch_millis("timestamp"))
     return summarise(
-        clocks, ["website", "unit"], row_count="count(1)", min_ms="min(millis)", max_ms="max(millis)"
+        clocks,
+        ["website", "unit"],
+        row_count="count(1)",
+        min_ms="min(millis)",
+        max_ms="max(millis)",
     )
 
 
@@ -55,6 +59,6 @@ def overtaken_snapshots(messages: DataFrame, scratch: Scratch) -> DataFrame:
     )
     latest = summarise(ordered, ["website"], last_seq="max(arrival_seq)")
     return lookup(compared.where("scraped_ms < newest_before_ms"), latest, ["website"]).selectExpr(
-        *("arrival_seq", "website", "scraped_ms", "newest_before_ms"),
+        "arrival_seq", "website", "scraped_ms", "newest_before_ms",
         "arrival_seq = last_seq AS still_current",
     )

@@ -74,13 +74,13 @@ def audit(jobs: DataFrame, postedjobs: DataFrame) -> DataFrame:
         places, ["publishKey"], sources="sum(source_rows)", first_id="min(smallest_id)"
     )
     judged = lookup(published, lookup(places, versions, ["publishKey"]), place)
-    of_active_rows = {
-        "duplicate": "_id > first_id",
-        "no_source": "sources = 0",
-        "address_drift": "sources > 0 AND source_rows = 0",
-        "not_enriched": "listingId IS NULL",
+    tests = {
+        "bad_flag": f"NOT {IS_ACTIVE} AND NOT {IS_EXPIRED}",
+        "duplicate": f"{IS_ACTIVE} AND _id > first_id",
+        "no_source": f"{IS_ACTIVE} AND sources = 0",
+        "address_drift": f"{IS_ACTIVE} AND sources > 0 AND source_rows = 0",
+        "not_enriched": f"{IS_ACTIVE} AND listingId IS NULL",
     }
-    tests = [f"if({IS_ACTIVE} OR {IS_EXPIRED}, NULL, 'bad_flag')"]
-    tests += [f"if({IS_ACTIVE} AND {test}, '{name}', NULL)" for name, test in of_active_rows.items()]
-    problems = f"explode(array({', '.join(tests)})) AS problem"
+    found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in tests.items())
+    problems = f"explode(array({found})) AS problem"
     return judged.selectExpr("_id", problems, "website", "url").where("problem IS NOT NULL")

@@ -20,6 +20,10 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact a single file."""
+        return self._files.isFile(self._root)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name lies in this folder."""
         return self._files.exists(self._child(name))

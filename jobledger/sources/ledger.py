@@ -31,12 +31,12 @@ from jobledger.schemas import (
     POSTED_JOB,
     POSTEDJOBS,
     TEXT,
-    VERSION_KEY,
     struct_of,
 )
 from jobledger.session import in_parallel
 from jobledger.sources.files import Written
 from jobledger.sources.store import TableStore
+from jobledger.sources.tables import STORED_KEY_COLUMNS, read_stored_table
 
 RUNS, REJECTS, UNSETTLED = "runs", "rejects", "unsettled"
 COUNTS = ("jobs_inserted", "jobs_modified", "posted_inserted", "posted_modified")
@@ -70,6 +70,10 @@ _SCHEMAS = {
 # What tells stored rows apart. URL-keyed publishing can store one `_id` again in a later run.
 ROW_KEY = ("_id", "addedBy")
 
+# A table is compacted once its expiries reach both this number and this share of its rows, so the
+# cost of rewriting it is spread over many runs.
+COMPACT_ROWS, COMPACT_SHARE = 10_000_000, 0.25
+
 # So many fingerprints are 16 MB.
 _BROADCAST_KEYS = 1_000_000
 
@@ -101,21 +105,22 @@ class Ledger(TableStore):
             self.declare(name, schema)
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, **tables: DataFrame) -> "Ledger":
-        """Take over existing tables, given as `jobs=` and `postedjobs=`, at a new location."""
+    def create(cls, spark: SparkSession, location: str, **tables: DataFrame | str) -> "Ledger":
+        """Copy existing tables to a new ledger: `jobs=` and `postedjobs=`, as rows or paths."""
         ledger = cls(spark, location)
         if ledger.version:
             raise FileExistsError(f"{location} already holds a ledger")
-        for name, rows in tables.items():
-            if name not in (JOBS, POSTEDJOBS):
-                raise ValueError(f"a ledger has no table {name}")
-            require_columns(rows, ["_id", "isExpired", "website", "issuer", *VERSION_KEY], name)
+        if unknown := tables.keys() - {JOBS, POSTEDJOBS}:
+            raise ValueError(f"a ledger has no table {', '.join(unknown)}")
         in_parallel(spark, *(partial(ledger._take_over, *table) for table in tables.items()))
         ledger.commit()
         return ledger
 
-    def _take_over(self, name: str, rows: DataFrame) -> None:
-        written = self.append(name, tracked(rows), active=f"count_if({IS_ACTIVE})")
+    def _take_over(self, name: str, source: DataFrame | str) -> None:
+        rows = read_stored_table(self.spark, source, name) if isinstance(source, str) else source
+        require_columns(rows, STORED_KEY_COLUMNS, name)
+        keyed = tracked(rows.drop(*FINGERPRINTS, "expiredBy"))
+        written = self.append(name, keyed, active=f"count_if({IS_ACTIVE})")
         self.properties[f"{name}_active"] = written.metrics["active"]
 
     def table(self, name: str) -> DataFrame:
@@ -134,7 +139,7 @@ class Ledger(TableStore):
         return rows.where(f"expiredBy IS NULL AND NOT {IS_EXPIRED}").drop("expiredBy")
 
     def with_expiries(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The rows outside the archive, flags as first written, and the run they were `expiredBy`."""
+        """The rows outside the archive, with their original flags and `expiredBy`."""
         rows = self.read(name, matching)
         if not self.stored_rows(f"{name}_expiries"):
             return derive(rows, expiredBy="string(NULL)")
@@ -211,14 +216,20 @@ class Ledger(TableStore):
             return None
         return self.read(RUNS).where("status = 'applied'").where(F.col("run_id") == run_id).first()
 
-    def compact(self) -> None:
-        """Move expired rows out of the way of later runs, and commit. No visible row changes."""
+    def compact(self, name: str) -> None:
+        """Move a table's expired rows out of the way of later runs. No visible row changes."""
+        expired = self._flagged(name).where(IS_EXPIRED).drop(*FINGERPRINTS)
+        in_parallel(
+            self.spark,
+            partial(self.append, f"{name}_archive", expired),
+            partial(self.replace, name, self.unexpired(name)),
+        )
+        self.forget(f"{name}_expiries")
+
+    def commit(self) -> None:
+        """Make all changes current, first compacting a table whose expiries have piled up."""
         for name in (JOBS, POSTEDJOBS):
-            expired = self._flagged(name).where(IS_EXPIRED).drop(*FINGERPRINTS)
-            in_parallel(
-                self.spark,
-                partial(self.append, f"{name}_archive", expired),
-                partial(self.replace, name, self.unexpired(name)),
-            )
-            self.forget(f"{name}_expiries")
-        self.commit()
+            due = max(COMPACT_ROWS, COMPACT_SHARE * self.stored_rows(name))
+            if self.stored_rows(f"{name}_expiries") >= due:
+                self.compact(name)
+        super().commit()

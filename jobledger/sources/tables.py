@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 from jobledger.operators.adverts import FINGERPRINTS
 from jobledger.operators.columns import conform, require_columns
 from jobledger.schemas import ADVERT, LINEAGE, LONG, TABLES, VERSION_KEY, struct_of
+from jobledger.sources.files import Folder
 
 SNAPSHOT = struct_of(ADVERT, row_id=LONG)
+STORED_KEY_COLUMNS = ("_id", "isExpired", "website", "issuer", *VERSION_KEY)
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -51,6 +53,16 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return validate_snapshot(spark.read.parquet(path))
 
 
+def read_stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an existing `jobs` or `postedjobs` with its declared columns and any further ones.
+
+    The files' own schema is checked first, since Spark would read a missing key column as null.
+    """
+    rows = spark.read.parquet(path)
+    require_columns(rows, STORED_KEY_COLUMNS, name)
+    return conform(rows, TABLES[name], name)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -59,8 +71,8 @@ def stream_files(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Stream the files that appear at `path`, oldest first. The path may also be a single file."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # The file source refuses a plain path to a file, but follows a pattern that matches one.
-    pattern = f"{parent}{separator}{{{name}}}"
+    if Folder(spark, path).is_file():
+        # The file source refuses a plain path to a file, but follows a pattern that matches one.
+        path = f"{path[:-1]}[{path[-1]}]"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(pattern, file_format, schema, **options)
+    return spark.readStream.load(path, file_format, schema, **options)

@@ -39,8 +39,8 @@ def start_latest_postings(crawls: DataFrame, job: StreamJob) -> StreamingQuery:
     )
     flat = totals.select(
         *POSTING_KEY,
-        *("best.row_id", "best.url", "best.website", "best.postedDate"),
-        *("sightings", "first_seen", "last_seen"),
+        "best.row_id", "best.url", "best.website", "best.postedDate",
+        "sightings", "first_seen", "last_seen",
     )
     return job.upsert_changes(flat, LATEST_POSTINGS, POSTING_KEY)
 
@@ -61,14 +61,15 @@ def start_announcing(
         if store.has(ANNOUNCEMENTS):
             known = known.union(store.read(ANNOUNCEMENTS).select("versionKey"))
         narrow = tracked(batch).select(
-            *("versionKey", "row_id", "crawl_date", "website", "url"),
-            *("jobTitle", "location", "postedDate", *ADDRESS_COLUMNS),
+            "versionKey", "row_id", "crawl_date", "website", "url",
+            "jobTitle", "location", "postedDate", *ADDRESS_COLUMNS,
         )
         with Scratch(store.spark) as scratch:
             firsts = scratch.keep(first_per_key(narrow, ["versionKey"], "row_id"))
             # Narrowed to this batch first, so that a small batch does not shuffle the history.
             seen_before = keep_matching(known, firsts, ["versionKey"])
-            fresh = derive(drop_matching(firsts, seen_before, ["versionKey"]), _id="hex(versionKey)")
-            store.append(ANNOUNCEMENTS, attach_listings(fresh, answers))
+            fresh = drop_matching(firsts, seen_before, ["versionKey"])
+            identified = derive(fresh, _id="lower(hex(versionKey))")
+            store.append(ANNOUNCEMENTS, attach_listings(identified, answers))
 
     return job.commit_batches(crawls, announce)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobledger.functions.json_text import json_object, json_type
 from jobledger.functions.times import utc_hour
 from jobledger.operators.columns import derive, summarise
-from jobledger.operators.joins import keep_matching
+from jobledger.operators.joins import drop_matching, keep_matching
 from jobledger.session import in_parallel
 from jobledger.sources.ledger import REJECTS
 from jobledger.sources.messages import (
@@ -39,16 +39,15 @@ def start_inbox(messages: DataFrame, job: StreamJob) -> StreamingQuery:
 def _land_messages(store: TableStore, batch: DataFrame) -> None:
     parsed = derive(batch, envelope=json_object("body", "STRUCT<id: VARIANT>"))
     message_id = f"if({json_type('envelope.id')} = 'string', string(envelope.id), NULL)"
+    described = derive(parsed, message_id=message_id, body_bytes="bigint(octet_length(body))")
     with Scratch(store.spark) as scratch:
-        rows = scratch.keep(
-            derive(parsed, message_id=message_id, body_bytes="bigint(octet_length(body))").drop(
-                "envelope"
-            )
-        )
-        readable = rows.where("message_id IS NOT NULL")
+        rows = scratch.keep(described.drop("envelope"))
+        readable = unseen = rows.where("message_id IS NOT NULL")
         tallies = derive(readable.drop("body"), deliveries="1L", last_arrival_seq="arrival_seq")
         if store.has(DELIVERIES):
-            tallies = tallies.unionByName(store.read(DELIVERIES, readable.select("message_id")))
+            known = scratch.keep(store.read(DELIVERIES, readable.select("message_id")))
+            tallies = tallies.unionByName(known)
+            unseen = drop_matching(readable, known, ["message_id"])
         merged = summarise(
             tallies,
             ["message_id"],
@@ -62,7 +61,7 @@ def _land_messages(store: TableStore, batch: DataFrame) -> None:
         unreadable = derive(rows.where("message_id IS NULL"), reason="'no_readable_id'")
         in_parallel(
             store.spark,
-            partial(store.append, INBOX, keep_matching(readable, firsts, ["arrival_seq"])),
+            partial(store.append, INBOX, keep_matching(unseen, firsts, ["arrival_seq"])),
             partial(store.append, REJECTS, unreadable.drop("message_id")),
         )
 

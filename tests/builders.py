@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -88,6 +89,13 @@ def rows_of(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def run_sql(statement, folder):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.register(name, pq.read_table(Path(folder) / f"{name}.parquet"))
+        return database.sql(statement).to_arrow_table()
+
+
 def serial_tables(folder):
     answers = serial_model.latest_answers(rows_of(folder, "match_responses"))
     return serial_model.Tables(rows_of(folder, "jobs"), rows_of(folder, "postedjobs"), answers)

@@ -17,7 +17,6 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from UTC, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

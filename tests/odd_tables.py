@@ -12,27 +12,27 @@ from jobledger.schemas import ADDRESS_COLUMNS, REQUEST_KEY
 from tests.builders import START, advert, deliver, envelope, job, message, payload
 
 SITES = ["a", "a", "b", "c", "A", None]
+CAFES = ["Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}"]
+ORDERED_OTHERWISE_IN_UTF16 = ["\N{SEEDLING}", "\N{FULLWIDTH TILDE}"]
 POOLS = {
     "description": ["d", "d", 'two\nlines "quoted" \\ \N{SEEDLING}', "", None],
-    "issuer": ["Acme"] * 5 + ["\tAcme\N{NO-BREAK SPACE}", "Caf\xe9", "Cafe\N{COMBINING ACUTE ACCENT}", "", None],
+    "issuer": ["Acme"] * 5 + ["\tAcme\N{NO-BREAK SPACE}", *CAFES, "", None],
     "jobTitle": ["Cook"] * 6 + ["cook ", "", None],
     "location": ["North", "South", "East", "", None],
     "postalCode": ["P1", "P1", "007", None],
     "postedDate": ["2024-01-01", "2024-01-01T08:00:00", "2024-02-30", "Today", "", None],
     "regionLocality": ["R", "R", None],
     "street": ["1 Main St", "1 Main St", " 1 Main St\x1f"],
-    "url": [f"u{number}" for number in range(14)] + ["\N{SEEDLING}", "\N{FULLWIDTH TILDE}", "", None],
+    "url": [f"u{number}" for number in range(14)] + [*ORDERED_OTHERWISE_IN_UTF16, "", None],
     "employmentType": ["Casual", None],
 }
 TIMES = [1_700_000_000_000 + 1000 * number for number in range(6)] + [None]
 FLAGS = ["False"] * 7 + ["True", "True", "false", "", None]
 DAYS = ["2024-01-05", "2024-02-01", "2024-02-01", "2024-02-30", "soon", None]
 STORED_IDS = ["L1", "L2", "['L1', 'L2']", "['L1', 'L1']", "[]", "None", "", None]
-CLOCKS = [
-    *(1_700_000_000, 1_700_000_000.25, -1.5, "1700000001000", 1_700_000_002_000_999),
-    *(1_700_000_003_000_999_999, "2023-11-14", "2023-11-14 22:13:24", "2023-11-14T17:13:25.5-05:00"),
-    *("2023-02-30", "n/a", "", True, None),
-]
+CLOCKS = [1_700_000_000, 1_700_000_000.25, -1.5, "1700000001000", 1_700_000_002_000_999]
+CLOCKS += [1_700_000_003_000_999_999, "2023-11-14", "2023-11-14 22:13:24"]
+CLOCKS += ["2023-11-14T17:13:25.5-05:00", "2023-02-30", "n/a", "", True, None]
 
 
 class OddTables:
@@ -58,7 +58,7 @@ class OddTables:
         choose = self.random.choice
         rows = self.scrape(len(SITES)) + [advert(website="silent", url="lonely")]
         return [
-            {**row, "_id": f"{prefix}{number}", "scrapeDate": choose(DAYS), "isExpired": choose(FLAGS)}
+            dict(row, _id=f"{prefix}{number}", scrapeDate=choose(DAYS), isExpired=choose(FLAGS))
             for number, row in enumerate(rows)
         ]
 
@@ -74,13 +74,13 @@ class OddTables:
             bodies.append(envelope(message_id, payload(rows), source=f"scraper-{number % 2}"))
         good = payload([advert(website="b", postalCode=7, street=["x", 1], pageNumber=1)])
         bodies += [
-            *(None, "", "keep-alive", "[]", "null", envelope("cut", good)[:-9]),
+            None, "", "keep-alive", "[]", "null", envelope("cut", good)[:-9],
             envelope("trailing", good) + " x",
-            *(envelope("e1", good, topic=None), envelope("e2", good, topic={"a": 1})),
-            *(envelope("e3", {"url": {}}), envelope("e4", good, data="text")),
-            *(envelope("i1", good, "Upsert"), envelope("i2", ""), envelope(7, good, source=True)),
+            envelope("e1", good, topic=None), envelope("e2", good, topic={"a": 1}),
+            envelope("e3", {"url": {}}), envelope("e4", good, data="text"),
+            envelope("i1", good, "Upsert"), envelope("i2", ""), envelope(7, good, source=True),
             *(envelope("p", text) for text in ("[]", '{"url":["a"]}', '{"url":null}', "{'a':{}}")),
-            *(envelope("p", good + "{}"), envelope("p", 5), envelope("p", good)),
+            envelope("p", good + "{}"), envelope("p", 5), envelope("p", good),
             envelope("unknown only", '{"other":{"x":1},"url":{}}'),
         ]
         self.random.shuffle(bodies)
@@ -108,7 +108,7 @@ class OddTables:
             job("new1", timestamp="12", postalCode=7, tags=["x"]),
             job("new1", timestamp=1.5, isExpired=True, street={"a": [1, None]}),
             job("new2", timestamp=2**63, scrapeDate=None, scrape_date="2023-05-06"),
-            *(job(None), job(12), {"_id": "bare"}, {"_ID": "x"}),
+            job(None), job(12), {"_id": "bare"}, {"_ID": "x"},
         ]
         lines = [*map(json.dumps, old), None, "", " ", "[]", '{"_id": "cut', '{"_id": "a"} {}']
         return [{"line_id": number, "doc": line} for number, line in enumerate(lines)]

@@ -90,7 +90,8 @@ def triage(messages):
     for message in sorted(messages, key=lambda message: message["arrival_seq"]):
         envelope = json_object(message["body"]) or {}
         data = envelope["data"] if isinstance(envelope.get("data"), dict) else {}
-        values = [*pick(envelope, ENVELOPE_FIELDS), *pick(data, ["request", "data"]), *data.values()]
+        required = pick(envelope, ENVELOPE_FIELDS) + pick(data, ["request", "data"])
+        values = [*required, *data.values()]
         if any(value is None or isinstance(value, (dict, list)) for value in values):
             judged.append({**message, "status": "bad_envelope"})
             continue
@@ -100,7 +101,7 @@ def triage(messages):
             status = "duplicate" if message_id in applied else status
             applied.add(message_id)
         found = {"message_id": message_id, "source": as_text(envelope["source"])}
-        judged.append({**message, **found, "request": request, "status": status, "payload": payload})
+        judged.append(dict(message, **found, request=request, status=status, payload=payload))
     return judged
 
 

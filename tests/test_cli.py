@@ -36,6 +36,11 @@ def test_taking_over_reconciling_and_compacting(run, odd_dir, location):
     assert compacted["unused_folders"]
 
 
+def test_a_query_is_written_as_parquet(run, odd_dir, tmp_path):
+    report = run("query", "dedup_latest", odd_dir, str(tmp_path / "winners.parquet"))
+    assert report["rows"] == len(rows_of(tmp_path, "winners")) > 0
+
+
 def test_publishing_needs_a_source_of_answers(location):
     with pytest.raises(SystemExit):
         main(["publish", location, "--run-id", "r"])

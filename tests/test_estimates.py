@@ -44,8 +44,10 @@ def test_sketches_extend_day_by_day_and_answer_any_range(spark, location):
 
 def age_in_days(row):
     day = (row["postedDate"] or "")[:10]
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d", day):
+        return None
     try:
-        return re.fullmatch(r"\d{4}-\d\d-\d\d", day) and (row["crawl_date"] - date.fromisoformat(day)).days
+        return (row["crawl_date"] - date.fromisoformat(day)).days
     except ValueError:
         return None
 
@@ -101,9 +103,9 @@ def test_a_full_bloom_filter_passes_few_strangers(spark):
 
 
 def test_the_listing_matcher_on_held_out_and_new_requests(spark, data_root, location, scratch):
-    responses, listings = (
-        read_table(spark, str(data_root / "sf0.01"), name) for name in ("match_responses", "listings")
-    )
+    folder = str(data_root / "sf0.01")
+    responses = read_table(spark, folder, "match_responses")
+    listings = read_table(spark, folder, "listings")
     evaluation = listing_matcher.train(responses, listings, location, scratch)
     held_out = records(evaluation.predictions)
     accuracy = sum(row["predicted"] == row["label"] for row in held_out) / len(held_out)

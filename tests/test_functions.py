@@ -78,7 +78,7 @@ def test_clocks(spark):
 
 def test_real_date(spark):
     unreal = ["2023-02-29", "2024-2-9", "2024", "2024-02-29 ", "2024-02-29T01", "0000-01-01", None]
-    assert_maps(spark, real_date("text"), {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreal)})
+    assert_maps(spark, real_date("text"), {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(unreal))
 
 
 def test_only_one_complete_json_object_is_accepted(spark):

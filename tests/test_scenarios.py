@@ -12,7 +12,16 @@ from jobledger.plans.publish import load_published, publish
 from jobledger.plans.reconcile import reconcile, replay
 from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Run
 from jobledger.sources.ledger import COUNTS, RUNS, Ledger
-from tests.builders import advert, assert_same_rows, frame, job, no_answers, payload, records, snapshot
+from tests.builders import (
+    advert,
+    assert_same_rows,
+    frame,
+    job,
+    no_answers,
+    payload,
+    records,
+    snapshot,
+)
 
 DAY = date(2024, 6, 8)
 COOK, PORTER = advert(), advert(url="u2", jobTitle="Porter")
@@ -132,10 +141,11 @@ def test_publish_changes_nothing_while_no_raw_row_is_active(spark, empty):
     assert empty.send(PORTER) == (1, 0, 1, 1)
 
 
-def test_a_publish_catches_up_with_ingests_and_compaction_before_it(spark, loaded):
+def test_a_publish_catches_up_with_an_ingest_and_a_compaction(spark, loaded, monkeypatch):
     ingest(snapshot(spark, advert(description="d2")), loaded.location, loaded.next_run())
     before = records(loaded.ledger.table("jobs"))
-    loaded.ledger.compact()
+    monkeypatch.setattr("jobledger.sources.ledger.COMPACT_ROWS", 2)
+    loaded.ledger.commit()
     assert_same_rows(loaded.ledger.table("jobs"), before)
     assert loaded.ledger.stored_rows("jobs") == 1
     ledger = publish(spark, loaded.location, no_answers(spark), loaded.next_run())
@@ -169,7 +179,7 @@ def test_a_single_request_is_answered(spark, loaded):
     assert ask("delete") == ("ignored", None, None, None, None, "Please give me an order.")
     assert ask("upsert", '{"url": ["u1"]}') == ("rejected", None, None, None, None, None)
     assert ask("upsert", payload([COOK, PORTER, LATER_COPY])) == (
-        *("applied", 1, 0, 1, 0),
+        "applied", 1, 0, 1, 0,
         "Inserted jobs 1 rows.Not modify jobs.Inserted postedjobs 1 rows.Not modify postedjobs.",
     )
 

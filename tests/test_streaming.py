@@ -18,8 +18,7 @@ from jobledger.streaming.crawls import announce_crawls, start_reconciling_crawls
 from jobledger.streaming.messages import reconcile_in_groups, start_reconciling
 from jobledger.streaming.runner import StreamJob
 from tests import serial_model as model
-from tests.builders import advert, assert_same_rows, deliver, frame, no_answers, rows_of
-from tests.test_query_sql import run_sql
+from tests.builders import advert, assert_same_rows, deliver, frame, no_answers, rows_of, run_sql
 
 
 @pytest.fixture
