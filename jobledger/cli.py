@@ -5,6 +5,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -20,16 +21,17 @@ from jobledger.plans.publish import publish, settle
 from jobledger.plans.reconcile import reconcile, replay
 from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Rules, Run
 from jobledger.queries.catalogue import all_queries
-from jobledger.schemas import JOBS, POSTEDJOBS, TABLES
+from jobledger.schemas import EXTRA_COLUMNS, JOBS, POSTEDJOBS, TABLES
 from jobledger.session import build_session
 from jobledger.sources.files import write_parquet
 from jobledger.sources.ledger import Ledger
+from jobledger.sources.scratch import Scratch
 from jobledger.sources.tables import read_snapshot, stream_files
 from jobledger.streaming.crawls import start_reconciling_crawls
 from jobledger.streaming.messages import reconcile_in_groups, start_reconciling
 from jobledger.streaming.runner import StreamJob
 
-Arguments = argparse.Namespace
+Arguments, Parser = argparse.Namespace, argparse.ArgumentParser
 Report = dict[str, Any]
 
 RULES = {"standard": STANDARD, "idempotent": IDEMPOTENT, "by-url": BY_URL}
@@ -39,9 +41,9 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
-def _answers(spark: SparkSession, args: Arguments) -> Answers | None:
+def _answer_source(spark: SparkSession, args: Arguments, scratch: Scratch) -> Answers | None:
     if args.responses:
-        return latest_answers(_read(spark, "match_responses", args.responses))
+        return scratch.keep(latest_answers(_read(spark, "match_responses", args.responses)))
     if args.listings:
         return DirectoryMatcher(_read(spark, "listings", args.listings))
     if args.matcher_url:
@@ -82,38 +84,39 @@ def _ingest(spark: SparkSession, args: Arguments) -> Report:
 
 def _publish(spark: SparkSession, args: Arguments) -> Report:
     """Bring the published table in line with the raw history."""
-    ledger = publish(spark, args.ledger, _answers(spark, args), _run(args), _rules(args))
+    ledger = publish(spark, args.ledger, args.answers, _run(args), _rules(args))
     return _run_report(ledger, args)
 
 
 def _settle(spark: SparkSession, args: Arguments) -> Report:
     """Publish until nothing changes."""
-    settle(spark, args.ledger, _answers(spark, args), _run(args))
+    settle(spark, args.ledger, args.answers, _run(args))
     return _status(spark, args)
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> Report:
     """Ingest a snapshot and publish, in one commit."""
-    snapshot, answers = read_snapshot(spark, args.input), _answers(spark, args)
-    ledger = reconcile(snapshot, args.ledger, answers, _run(args), _rules(args))
+    snapshot = read_snapshot(spark, args.input)
+    ledger = reconcile(snapshot, args.ledger, args.answers, _run(args), _rules(args))
     return _run_report(ledger, args)
 
 
 def _replay(spark: SparkSession, args: Arguments) -> Report:
     """Reconcile a backlog of daily crawls in date order."""
-    replay(read_snapshot(spark, args.input), args.ledger, _answers(spark, args), _rules(args))
+    replay(read_snapshot(spark, args.input), args.ledger, args.answers, _rules(args))
     return _status(spark, args)
 
 
 def _request(spark: SparkSession, args: Arguments) -> Report:
     """Serve one direct request."""
     payload = args.payload.read_text(encoding="utf-8") if args.payload else None
-    return serve_request(spark, args.ledger, _answers(spark, args), args.request, payload).asDict()
+    reply = serve_request(spark, args.ledger, args.answers, args.request, payload, args.extras)
+    return reply.asDict()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> Report:
     """Apply archived messages. Without a source of answers, only ingest them."""
-    backfill(_read(spark, "bus_messages", args.input), args.ledger, _answers(spark, args))
+    backfill(_read(spark, "bus_messages", args.input), args.ledger, args.answers, args.extras)
     return _status(spark, args)
 
 
@@ -127,23 +130,23 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> Report:
     """Follow a folder of messages, publishing after each. Without answers, only ingest."""
-    answers = _answers(spark, args)
-    start_reconciling(_messages(spark, args), _stream_job(args), answers).awaitTermination()
+    query = start_reconciling(_messages(spark, args), _stream_job(args), args.answers, args.extras)
+    query.awaitTermination()
     return _status(spark, args)
 
 
 def _stream_grouped(spark: SparkSession, args: Arguments) -> Report:
     """Follow a folder of messages, publishing once per micro-batch."""
-    reconcile_in_groups(_messages(spark, args), _stream_job(args), _answers(spark, args))
+    reconcile_in_groups(_messages(spark, args), _stream_job(args), args.answers, args.extras)
     return _status(spark, args)
 
 
 def _stream_crawls(spark: SparkSession, args: Arguments) -> Report:
     """Follow a folder of crawl files, reconciling each crawl once it is whole."""
-    job, answers = _stream_job(args), _answers(spark, args)
-    start_reconciling_crawls(
-        spark, args.input, args.manifests, job, answers, args.files_per_batch
-    ).awaitTermination()
+    query = start_reconciling_crawls(
+        spark, args.input, args.manifests, _stream_job(args), args.answers, args.files_per_batch
+    )
+    query.awaitTermination()
     return _status(spark, args)
 
 
@@ -177,7 +180,44 @@ def _add_query_command(commands: Any) -> None:
     sub.add_argument("output", help="a folder that does not exist yet")
 
 
-def _add_answer_options(parser: argparse.ArgumentParser, required: bool) -> None:
+def _input_options(parser: Parser) -> None:
+    parser.add_argument("input", help="a Parquet file or folder")
+
+
+def _run_options(parser: Parser) -> None:
+    today = datetime.now(timezone.utc).date()
+    parser.add_argument("--run-id", required=True, help="a recorded id is not run again")
+    parser.add_argument("--run-date", type=date.fromisoformat, default=today)
+
+
+def _rule_options(parser: Parser) -> None:
+    parser.add_argument("--rules", choices=RULES, default="standard")
+    parser.add_argument(
+        "--min-site-share",
+        type=float,
+        default=0.0,
+        help="expire nothing on a site that shrinks below this share of its active rows",
+    )
+
+
+def _payload_options(parser: Parser) -> None:
+    parser.add_argument(
+        "--extra-columns",
+        dest="extras",
+        nargs="*",
+        default=EXTRA_COLUMNS,
+        help="payload columns to keep besides the declared ones",
+    )
+
+
+def _stream_options(parser: Parser) -> None:
+    _input_options(parser)
+    parser.add_argument("--checkpoint", required=True, help="where the stream keeps its place")
+    parser.add_argument("--interval", help="such as '1 minute'; without it, drain and stop")
+    parser.add_argument("--files-per-batch", type=int)
+
+
+def _answer_options(parser: Parser, required: bool = True) -> None:
     source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--responses", help="take listings from this Parquet log of matcher calls")
     source.add_argument("--lookup", help="take listings from the lookup table at this location")
@@ -185,55 +225,39 @@ def _add_answer_options(parser: argparse.ArgumentParser, required: bool) -> None
     source.add_argument("--matcher-url", help="ask the matching service at this address")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> Parser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser("jobledger", description=__doc__)
+    parser = Parser("jobledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    optional_answers = partial(_answer_options, required=False)
 
-    def command(name: str, action: Callable[..., Report], *options: str) -> argparse.ArgumentParser:
+    def command(action: Callable[..., Report], *options: Callable[[Parser], None]) -> Parser:
+        name = action.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         sub.add_argument("ledger", help="the folder that holds the ledger")
-        if "input" in options:
-            sub.add_argument("input", help="a Parquet file or folder")
-        if "run" in options:
-            today = datetime.now(timezone.utc).date()
-            sub.add_argument("--run-id", required=True, help="a recorded id is not run again")
-            sub.add_argument("--run-date", type=date.fromisoformat, default=today)
-        if "rules" in options:
-            sub.add_argument("--rules", choices=RULES, default="standard")
-            sub.add_argument(
-                "--min-site-share",
-                type=float,
-                default=0.0,
-                help="expire nothing on a site that shrinks below this share of its active rows",
-            )
-        if "stream" in options:
-            sub.add_argument("--checkpoint", required=True, help="where the stream keeps its place")
-            sub.add_argument("--interval", help="such as '1 minute'; without it, drain and stop")
-            sub.add_argument("--files-per-batch", type=int)
-        if "answers" in options or "optional answers" in options:
-            _add_answer_options(sub, required="answers" in options)
+        for add_to in options:
+            add_to(sub)
         return sub
 
-    create = command("create", _create)
+    create = command(_create)
     create.add_argument("--jobs", help="the raw history")
     create.add_argument("--postedjobs", help="the published table")
-    command("ingest", _ingest, "input", "run", "rules")
-    command("publish", _publish, "run", "rules", "answers")
-    command("settle", _settle, "run", "answers")
-    command("reconcile", _reconcile, "input", "run", "rules", "answers")
-    command("replay", _replay, "input", "rules", "answers")
-    request = command("request", _request, "answers")
+    command(_ingest, _input_options, _run_options, _rule_options)
+    command(_publish, _run_options, _rule_options, _answer_options)
+    command(_settle, _run_options, _answer_options)
+    command(_reconcile, _input_options, _run_options, _rule_options, _answer_options)
+    command(_replay, _input_options, _rule_options, _answer_options)
+    request = command(_request, _payload_options, _answer_options)
     request.add_argument("request", help="the command, normally upsert")
     request.add_argument("--payload", type=Path, help="a file of column-oriented JSON")
-    command("backfill", _backfill, "input", "optional answers")
-    command("stream", _stream, "input", "stream", "optional answers")
-    command("stream-grouped", _stream_grouped, "input", "stream", "answers")
-    crawls = command("stream-crawls", _stream_crawls, "input", "stream", "answers")
+    command(_backfill, _input_options, _payload_options, optional_answers)
+    command(_stream, _stream_options, _payload_options, optional_answers)
+    command(_stream_grouped, _stream_options, _payload_options, _answer_options)
+    crawls = command(_stream_crawls, _stream_options, _answer_options)
     crawls.add_argument("--manifests", required=True, help="where whole crawls are announced")
-    command("compact", _compact)
-    command("status", _status)
+    command(_compact)
+    command(_status)
     _add_query_command(commands)
     return parser
 
@@ -242,4 +266,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and print its report as a line of JSON."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    print(json.dumps(args.action(spark, args), default=str))
+    with Scratch(spark) as scratch:
+        if "responses" in args:
+            args.answers = _answer_source(spark, args, scratch)
+        print(json.dumps(args.action(spark, args), default=str))

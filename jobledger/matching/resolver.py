@@ -109,7 +109,8 @@ class LiveMatcher:
     def __call__(self, requests: DataFrame) -> DataFrame:
         store = TableStore(requests.sparkSession, self.location)
         store.declare(LOOKUP, MATCH_ANSWER)
-        unknown = drop_matching(requests.distinct(), store.read(LOOKUP), REQUEST_KEY)
+        known = store.read(LOOKUP, requests.select(*REQUEST_KEY))
+        unknown = drop_matching(requests.select(*REQUEST_KEY).distinct(), known, REQUEST_KEY)
         store.append(LOOKUP, ask_matcher(unknown, self.matcher, self.tasks))
         store.commit()
         return store.read(LOOKUP)

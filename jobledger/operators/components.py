@@ -13,7 +13,7 @@ from jobledger.operators.joins import lookup
 from jobledger.sources.scratch import Scratch
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_step(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges from a `node` to a smaller `root`."""
     parents = summarise(edges, ["node"], parent="min(root)").withColumnRenamed("node", "root")
     jumped = lookup(edges, parents, ["root"]).selectExpr("node", "coalesce(parent, root) AS root")
@@ -38,5 +38,5 @@ def with_component(
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         .distinct()
     )
-    stars = fixed_point(edges, _contract, scratch).toDF(node, name)
+    stars = fixed_point(edges, _star_step, scratch).toDF(node, name)
     return derive(lookup(rows, stars, [node]), **{name: f"coalesce({name}, {node})"})

@@ -11,7 +11,7 @@ from jobledger.operators.joins import lookup
 from jobledger.sources.scratch import Scratch
 
 # The most narrow rows of one group that a single task is ever asked to take.
-GROUP_LIMIT = 500_000
+GROUP_LIMIT = 200_000
 
 # `monotonically_increasing_id` is documented to hold the partition above this many bits.
 _ROW_BITS = 33

@@ -36,12 +36,15 @@ EFFECT = f"if({IS_ACTIVE}, if(vanished, 'vanished', 'collateral'), 'inactive')"
 class PublishChanges:
     """What a publish has decided.
 
-    `publications` is as made by `as_publications`, and `expiries` as `Ledger.apply` wants it.
-    `unsettled` has the `postingKey` of at least every winner that was held back, or is None if the
-    next publish must look at all postings.
+    publications: the rows to add, as made by `as_publications`.
+    at_most: an upper bound on their number.
+    expiries: the rows to flag, as `Ledger.apply` wants them.
+    unsettled: the `postingKey` of at least every winner that was held back, or None if the next
+        publish must look at all postings.
     """
 
     publications: DataFrame
+    at_most: int
     expiries: DataFrame
     unsettled: DataFrame | None
 
@@ -140,17 +143,24 @@ def plan_publish(
 ) -> PublishChanges:
     """Decide one publish from the result of `compare`, which is computed only once."""
     differences = scratch.keep(differences)
-    candidates = scratch.keep(find_candidates(postedjobs, differences, answers, rules))
+    candidates = scratch.write(find_candidates(postedjobs, differences, answers, rules))
     return PublishChanges(
-        publications=as_publications(earliest_copies(candidates), F.lit(run_id), rules),
+        publications=as_publications(earliest_copies(candidates.rows), F.lit(run_id), rules),
+        at_most=candidates.count,
         expiries=derive(rows_to_expire(postedjobs, differences, rules), expiredBy=F.lit(run_id)),
         unsettled=None if rules.by_url else differences.where("NOT vanished"),
     )
 
 
+def _fetch(ledger: Ledger, publications: DataFrame, at_most: int) -> DataFrame:
+    """`published_rows` from a ledger. The raw row may have expired later in the same batch."""
+    raw_rows = ledger.read_files_with(JOBS, publications.selectExpr("jobId AS _id"), at_most)
+    return published_rows(raw_rows.where(IS_ACTIVE), publications)
+
+
 def write_publish(ledger: Ledger, changes: PublishChanges) -> Applied:
     """Write decided changes to `postedjobs`, leaving the commit to the caller."""
-    rows = published_rows(ledger.read(JOBS).where(IS_ACTIVE), changes.publications)
+    rows = _fetch(ledger, changes.publications, changes.at_most)
     writes = [partial(ledger.apply, POSTEDJOBS, rows, changes.expiries)]
     if changes.unsettled is None or not ledger.active_count(JOBS):
         ledger.forget(UNSETTLED)
@@ -209,10 +219,10 @@ def settle(spark: SparkSession, location: str, answers: Answers, run: Run) -> Le
         held_back = scratch.keep(_as_candidates(_differences(ledger), answers))
         ranked = with_dense_rank(held_back, LISTING_KEY, "timestamp", scratch)
         run_id = F.concat_ws("/", F.lit(run.id), F.expr("string(seq)"))
-        later = scratch.keep(as_publications(derive(ranked, seq="rank + 1"), run_id))
-        ledger.insert(POSTEDJOBS, published_rows(ledger.read(JOBS).where(IS_ACTIVE), later))
+        later = scratch.write(as_publications(derive(ranked, seq="rank + 1"), run_id))
+        ledger.insert(POSTEDJOBS, _fetch(ledger, later.rows, later.count))
         counts = summarise(
-            later.withColumnRenamed("addedBy", "run_id"),
+            later.rows.withColumnRenamed("addedBy", "run_id"),
             ["run_id", "seq"],
             posted_inserted="count(1)",
             posted_modified="0L",

@@ -127,7 +127,7 @@ opened AS (
     SELECT *, e ->> 'id' AS message_id, e ->> 'source' AS source, e ->> '$.data.request' AS request,
         e ->> '$.data.data' AS data, {json_or_null("data")} AS payload
     FROM checked),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN e IS NULL THEN 'bad_envelope' WHEN request <> 'upsert' OR data = '' THEN 'ignored'
              WHEN json_type(payload) = 'OBJECT'
@@ -139,7 +139,7 @@ messages AS (
         CASE WHEN verdict = 'applied'
             AND arrival_seq > min(arrival_seq) OVER (PARTITION BY message_id, verdict)
             THEN 'duplicate' ELSE verdict END AS status
-    FROM judged)"""
+    FROM classified)"""
 
 _CELLS = ", ".join(
     f"max(cell.value ->> '$') FILTER (col.key = '{name}') AS {name}" for name in ADVERT_COLUMNS

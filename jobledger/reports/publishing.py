@@ -73,7 +73,7 @@ def audit(jobs: DataFrame, postedjobs: DataFrame) -> DataFrame:
     versions = summarise(
         places, ["publishKey"], sources="sum(source_rows)", first_id="min(smallest_id)"
     )
-    judged = lookup(published, lookup(places, versions, ["publishKey"]), place)
+    compared = lookup(published, lookup(places, versions, ["publishKey"]), place)
     tests = {
         "bad_flag": f"NOT {IS_ACTIVE} AND NOT {IS_EXPIRED}",
         "duplicate": f"{IS_ACTIVE} AND _id > first_id",
@@ -83,4 +83,4 @@ def audit(jobs: DataFrame, postedjobs: DataFrame) -> DataFrame:
     }
     found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in tests.items())
     problems = f"explode(array({found})) AS problem"
-    return judged.selectExpr("_id", problems, "website", "url").where("problem IS NOT NULL")
+    return compared.selectExpr("_id", problems, "website", "url").where("problem IS NOT NULL")

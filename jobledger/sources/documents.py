@@ -11,7 +11,7 @@ from jobledger.operators.ordering import with_position
 from jobledger.schemas import ACTIVE, EXPIRED, JOB
 from jobledger.sources.scratch import Scratch
 
-# Older dumps call `scrapeDate` `scrape_date`. Only `timestamp` needs its JSON type to be judged.
+# Older dumps call `scrapeDate` `scrape_date`. Only for `timestamp` does the JSON type matter.
 DOCUMENT_SCHEMA = "STRUCT<{}, scrape_date: STRING>".format(
     ", ".join(f"{name}: {'VARIANT' if name == 'timestamp' else 'STRING'}" for name in JOB.names)
 )

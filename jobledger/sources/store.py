@@ -22,6 +22,8 @@ from jobledger.sources.files import Folder, Written, fresh_path, write_parquet
 
 # A table with more parts than this has its smaller half merged, so that reads list few folders.
 MAX_PARTS = 32
+# About how many adverts one Parquet file holds.
+ROWS_PER_FILE = 200_000
 
 
 class ConcurrentCommit(RuntimeError):
@@ -75,6 +77,20 @@ class TableStore:
             rows = first_per_key(rows, table["keys"], F.desc("_version"))
         return rows.drop("_version") if table["keys"] else rows
 
+    def read_files_with(self, name: str, matching: DataFrame, key_count: int) -> DataFrame:
+        """At least the rows that `read(name, matching)` gives, for a table without upserts.
+
+        `matching` has at most `key_count` rows. If those are fewer than the table's files, the key
+        columns are scanned first, so that the other columns are read only from files with a match.
+        """
+        rows = self._scan(name, self.folders(name))
+        if key_count * ROWS_PER_FILE >= self.stored_rows(name):
+            return rows
+        located = rows.select(*matching.columns, "_metadata.file_name")
+        files = keep_matching(located, matching, matching.columns).select("file_name").distinct()
+        names = "".join(f", '{file.file_name}'" for file in files.collect())
+        return rows.where(f"_metadata.file_name IN (''{names})")
+
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)

@@ -73,6 +73,7 @@ class OddTables:
             message_id = f"m{self.random.randrange(count * 3)}"
             bodies.append(envelope(message_id, payload(rows), source=f"scraper-{number % 2}"))
         good = payload([advert(website="b", postalCode=7, street=["x", 1], pageNumber=1)])
+        # Deliberately broken deliveries, made up for the tests.
         bodies += [
             None, "", "keep-alive", "[]", "null", envelope("cut", good)[:-9],
             envelope("trailing", good) + " x",
@@ -88,6 +89,7 @@ class OddTables:
 
     def responses(self):
         ids = ["L1", "L1", "L2", 7, ["L1", "L3"], ["L4", 7, None], [], "", None, "[L9]"]
+        # The error page and the cut replies are made up for the tests.
         texts = [None, "<html>", '{"results": null}', '{"results": []}', '{"results": {"listingId"']
         texts += ['{"results": {}}', '{"results": {"listingId": "L8"}} x']
         texts += [
@@ -110,6 +112,7 @@ class OddTables:
             job("new2", timestamp=2**63, scrapeDate=None, scrape_date="2023-05-06"),
             job(None), job(12), {"_id": "bare"}, {"_ID": "x"},
         ]
+        # The corrupt lines are made up for the tests.
         lines = [*map(json.dumps, old), None, "", " ", "[]", '{"_id": "cut', '{"_id": "a"} {}']
         return [{"line_id": number, "doc": line} for number, line in enumerate(lines)]
 

@@ -75,7 +75,7 @@ def read_clock(value):
     return "unreadable", None
 
 
-def judge_command(request, data):
+def read_command(request, data):
     if request != "upsert" or not data:
         return "ignored", None
     payload = json_object(data)
@@ -86,23 +86,23 @@ def judge_command(request, data):
 
 def triage(messages):
     """The messages in order, each with status, message_id, source, request and payload."""
-    judged, applied = [], set()
+    triaged, applied = [], set()
     for message in sorted(messages, key=lambda message: message["arrival_seq"]):
         envelope = json_object(message["body"]) or {}
         data = envelope["data"] if isinstance(envelope.get("data"), dict) else {}
         required = pick(envelope, ENVELOPE_FIELDS) + pick(data, ["request", "data"])
         values = [*required, *data.values()]
         if any(value is None or isinstance(value, (dict, list)) for value in values):
-            judged.append({**message, "status": "bad_envelope"})
+            triaged.append({**message, "status": "bad_envelope"})
             continue
         message_id, request = as_text(envelope["id"]), as_text(data["request"])
-        status, payload = judge_command(request, as_text(data["data"]))
+        status, payload = read_command(request, as_text(data["data"]))
         if status == "applied":
             status = "duplicate" if message_id in applied else status
             applied.add(message_id)
         found = {"message_id": message_id, "source": as_text(envelope["source"])}
-        judged.append(dict(message, **found, request=request, status=status, payload=payload))
-    return judged
+        triaged.append(dict(message, **found, request=request, status=status, payload=payload))
+    return triaged
 
 
 def decode(payload):
@@ -114,6 +114,10 @@ def decode(payload):
     return rows
 
 
+def request_of(row):
+    return tuple((value or "").strip() for value in pick(row, ADDRESS_COLUMNS))
+
+
 def results_of(response):
     results = (json_object(response) or {}).get("results")
     return results if isinstance(results, dict) else None
@@ -222,8 +226,7 @@ class Tables:
         return len(self.posted) - before, len(vanished)
 
     def enriched(self, row):
-        request = tuple((value or "").strip() for value in pick(row, ADDRESS_COLUMNS))
-        return {**row, **self.answers.get(request, {"listingId": "", "score": None})}
+        return {**row, **self.answers.get(request_of(row), {"listingId": "", "score": None})}
 
     @staticmethod
     def listed_as(row):

@@ -3,7 +3,8 @@ import json
 import pytest
 
 from jobledger.cli import main
-from tests.builders import rows_of, serial_tables
+from jobledger.sources.ledger import Ledger
+from tests.builders import advert, deliver, envelope, message, payload, rows_of, serial_tables
 
 
 @pytest.fixture
@@ -36,6 +37,18 @@ def test_taking_over_reconciling_and_compacting(run, odd_dir, location):
     assert compacted["unused_folders"]
 
 
+def test_streaming_with_an_extra_column_and_settling(spark, run, odd_dir, tmp_path, location):
+    copies = [advert(location=f"town {n}", timestamp=10**12 + n, status="open") for n in range(3)]
+    folder = deliver(tmp_path, "bus_messages", [message(1, envelope("m", payload(copies)))])
+    options = ["--checkpoint", str(tmp_path / "checkpoint"), "--extra-columns", "status"]
+    streamed = run("stream", location, folder, *options)
+    assert (streamed["jobs_active"], streamed["posted_active"]) == (3, 0)
+
+    run("settle", location, "--run-id", "all", "--listings", f"{odd_dir}/listings.parquet")
+    published = Ledger(spark, location).table("postedjobs").select("addedBy", "status", "listingId")
+    assert sorted(published.collect()) == [(by, "open", "L0") for by in ("all", "all/2", "all/3")]
+
+
 def test_a_query_is_written_as_parquet(run, odd_dir, tmp_path):
     report = run("query", "dedup_latest", odd_dir, str(tmp_path / "winners.parquet"))
     assert report["rows"] == len(rows_of(tmp_path, "winners")) > 0

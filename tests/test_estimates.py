@@ -117,6 +117,14 @@ def test_the_listing_matcher_on_held_out_and_new_requests(spark, data_root, loca
     assert_same_rows(listing_matcher.predict(unlabelled, listings, location), held_out)
 
 
+def test_every_unanswered_request_gets_one_prediction(spark, data_dir):
+    answered = model.latest_answers(rows_of(data_dir, "match_responses"))
+    asked = {model.request_of(row) for row in model.active(rows_of(data_dir, "jobs"))}
+    predictions = estimates.predict_unanswered_listings(spark, data_dir).dropna()
+    expected = [dict(zip(REQUEST_KEY, request)) for request in asked - answered.keys()]
+    assert_same_rows(predictions, expected, REQUEST_KEY)
+
+
 def test_the_expiry_risk_on_held_out_adverts(spark, data_root, location, scratch):
     crawls = read_table(spark, str(data_root / "sf0.1"), "daily_crawls")
     evaluation = expiry_risk.train(crawls, location, scratch)

@@ -82,6 +82,7 @@ def test_real_date(spark):
 
 
 def test_only_one_complete_json_object_is_accepted(spark):
+    # Deliberately corrupted JSON, made up for this test.
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},{}']
     broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1,"b":[1,,2]}', '{"a":1}]}']
     cases = {' {"a": [1, "x"]}\n': ('[1,"x"]',), '{"a":"007"}': ("007",), '{"A":1}': (None,)}

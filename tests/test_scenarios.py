@@ -177,6 +177,7 @@ def test_a_single_request_is_answered(spark, loaded):
         return serve_request(spark, loaded.location, no_answers(spark), command, text)[1:]
 
     assert ask("delete") == ("ignored", None, None, None, None, "Please give me an order.")
+    # The misshapen payload is made up for this test.
     assert ask("upsert", '{"url": ["u1"]}') == ("rejected", None, None, None, None, None)
     assert ask("upsert", payload([COOK, PORTER, LATER_COPY])) == (
         "applied", 1, 0, 1, 0,
