@@ -1,6 +1,6 @@
 """Predicting which adverts will vanish within days, so that they can be rechecked first.
 
-The model is a logistic regression on hashed categories, so its size is fixed however many sites
+The model is a logistic regression on hashed categories, so its size is bounded however many sites
 there are, and a value it has never seen simply adds nothing.
 """
 
@@ -22,7 +22,8 @@ from jobledger.sources.scratch import Scratch
 HELD_OUT = "row_id % 5 = 0"
 
 _LABEL = "double(vanished)"
-_HASHED_FEATURES = 2**18
+# Categories are hashed into about as many weights as there are examples, within these bounds.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
 # The L2 penalty, as the precision of a normal prior on each weight.
 _PRIOR_PRECISION = 2.0
 
@@ -49,14 +50,14 @@ def labelled_adverts(crawls: DataFrame) -> DataFrame:
     return derive(marked, vanished="NOT online").drop("online")
 
 
-def _with_features(adverts: DataFrame) -> DataFrame:
+def _with_features(adverts: DataFrame, weights: int) -> DataFrame:
     described = derive(
         derive(adverts, _posted=real_date("left(postedDate, 10)")),
         _kind="coalesce(employmentType, '')",
         _age="coalesce(string(floor(log2(1 + datediff(crawl_date, _posted)))), '')",
     )
     hasher = FeatureHasher(
-        inputCols=["website", "_kind", "_age"], outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=["website", "_kind", "_age"], outputCol="features", numFeatures=weights
     )
     return hasher.transform(described)
 
@@ -74,12 +75,11 @@ def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
         scratch.spark.range(2, numPartitions=1).selectExpr("double(id) AS label"),
         allowMissingColumns=True,
     )
-    regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / (examples.metrics["training"] + 2),
-        standardization=False,
-        tol=1e-4,
-    )
-    regression.fit(_with_features(training)).save(model_path)
+    size = examples.metrics["training"] + 2
+    weights = 2 ** min(max(size.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+    penalty = _PRIOR_PRECISION / size
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
+    regression.fit(_with_features(training, weights)).save(model_path)
 
     # Scored from the saved copy: a freshly fitted model drags its session into every task.
     predictions = score(examples.rows.where(HELD_OUT), model_path)
@@ -89,5 +89,6 @@ def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
 
 def score(crawl: DataFrame, model_path: str) -> DataFrame:
     """Add `risk`, the probability of vanishing, to the rows of any crawl."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(crawl))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(crawl, model.numFeatures))
     return scored.select(*crawl.columns, vector_to_array("probability")[1].alias("risk"))

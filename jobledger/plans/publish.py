@@ -54,10 +54,10 @@ def _comparable(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def compare(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The differences between the winners and the active published rows, one row per `matchKey`.
+    """The differences between the winners and the active published rows, by `matchKey`.
 
-    A key that has `vanished` comes with its `url`. Any other row is a publishable winner, with the
-    columns that decide its fate. Each side is made unique first, so the join has no hot key.
+    A published key that has `vanished` appears once, with its `url`. Any other row is a publishable
+    winner without a published row, with the columns that decide its fate.
     """
     winners = first_url_per_posting(jobs) if rules.by_url else latest_per_posting(jobs)
     offered = _comparable(winners, rules).select(
@@ -65,8 +65,15 @@ def compare(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) ->
     )
     published = _comparable(postedjobs.where(IS_ACTIVE), rules)
     shown = summarise(published, ["matchKey"], url="first(url)", shown="true")
-    both = derive(offered.join(shown, "matchKey", "full"), vanished="_id IS NULL")
-    return both.where(f"vanished OR (shown IS NULL AND {PUBLISHABLE})").drop("shown")
+    if rules.by_url:
+        # Any number of winners can share a URL, and Spark cannot split a key of a full join.
+        new = drop_matching(offered, shown, ["matchKey"])
+        gone = drop_matching(shown, offered, ["matchKey"])
+        unmatched = new.unionByName(gone, allowMissingColumns=True)
+    else:
+        unmatched = offered.join(shown, "matchKey", "full").where("_id IS NULL OR shown IS NULL")
+    labelled = derive(unmatched.drop("shown"), vanished="_id IS NULL")
+    return labelled.where(f"vanished OR {PUBLISHABLE}")
 
 
 def unless_idle(differences: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 
 from jobledger.operators.adverts import latest_per_posting
-from jobledger.operators.columns import summarise
+from jobledger.operators.columns import conform, summarise
 from jobledger.operators.dedup import all_with_minimum
 from jobledger.operators.joins import drop_matching, keep_matching, lookup
 from jobledger.plans.ingest import plan_ingest
 from jobledger.plans.publish import compare
-from jobledger.plans.runs import Run
+from jobledger.plans.runs import BY_URL, Run
 from jobledger.queries import history, ingest, messages, publish
+from jobledger.schemas import JOB, POSTING_KEY
 from jobledger.sources.tables import read_table
 
 
@@ -58,6 +59,17 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, nothing_fits_in_memory,
     assert "skew=true" in final_plan(join(rows))
 
 
+def test_a_url_that_many_winners_share_is_split(spark, nothing_fits_in_memory):
+    jobs = spark.range(30_000, numPartitions=8).selectExpr(
+        "string(id) AS _id",
+        "if(id % 3 = 0, 'hot', string(id)) AS url",
+        "'False' AS isExpired",
+        *(f"md5(string(id)) AS {name}" for name in POSTING_KEY),
+    )
+    jobs = conform(jobs, JOB)
+    assert "skew=true" in final_plan(compare(jobs, jobs.where("_id < '2'"), BY_URL))
+
+
 def test_winners_are_narrowed_before_the_shuffle(spark, odd_dir):
     plan = final_plan(latest_per_posting(read_table(spark, odd_dir, "jobs")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
