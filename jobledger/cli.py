@@ -60,7 +60,12 @@ def _rules(args: Arguments) -> Rules:
 
 
 def _run_report(ledger: Ledger, args: Arguments) -> Report:
-    return ledger.recorded(args.run_id).asDict()
+    run = ledger.recorded(args.run_id)
+    return {
+        **run.asDict(),
+        "anything_inserted": bool(run.jobs_inserted or run.posted_inserted),
+        "anything_modified": bool(run.jobs_modified or run.posted_modified),
+    }
 
 
 def _status(spark: SparkSession, args: Arguments) -> Report:

@@ -107,10 +107,14 @@ class LiveMatcher:
     tasks: int | None = None
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        return self.resolve(requests).read(LOOKUP, requests)
+
+    def resolve(self, requests: DataFrame) -> TableStore:
+        """Make sure that the lookup table has an answer to each of `requests`."""
         store = TableStore(requests.sparkSession, self.location)
         store.declare(LOOKUP, MATCH_ANSWER)
         known = store.read(LOOKUP, requests.select(*REQUEST_KEY))
         unknown = drop_matching(requests.select(*REQUEST_KEY).distinct(), known, REQUEST_KEY)
         store.append(LOOKUP, ask_matcher(unknown, self.matcher, self.tasks))
         store.commit()
-        return store.read(LOOKUP)
+        return store

@@ -8,14 +8,24 @@ would be a second publish, which can add rows that the first held back.
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobledger.matching.enrich import Answers
 from jobledger.operators.adverts import FINGERPRINTS, tracked
-from jobledger.operators.joins import drop_matching
+from jobledger.operators.joins import drop_matching, keep_matching
 from jobledger.plans.ingest import plan_ingest
-from jobledger.plans.publish import compare, plan_publish, published_rows, unless_idle
+from jobledger.plans.publish import (
+    as_publications,
+    compare,
+    earliest_copies,
+    find_candidates,
+    published_rows,
+    rows_to_expire,
+    unless_idle,
+    vanished_urls,
+)
 from jobledger.plans.runs import Run
-from jobledger.schemas import ACTIVE, JOB, LINEAGE, POSTED_JOB, struct_of
+from jobledger.schemas import ACTIVE, JOB, LINEAGE, struct_of
 from jobledger.session import in_parallel
 from jobledger.sources.collections import Collection
 from jobledger.sources.scratch import Scratch
@@ -53,39 +63,39 @@ def _decide(
     run: Run,
 ) -> dict[str, int]:
     """Read each collection's active documents once, and write the changes to the journal."""
-    spark = journal.spark
-    with Scratch(spark) as scratch:
+    with Scratch(journal.spark) as scratch:
         raw, published = in_parallel(
-            spark,
+            journal.spark,
             partial(scratch.keep, tracked(jobs.find(struct_of(JOB, LINEAGE), _ONLY_ACTIVE))),
-            partial(scratch.keep, tracked(postedjobs.find(POSTED_JOB, _ONLY_ACTIVE))),
+            partial(scratch.keep, tracked(postedjobs.find(JOB, _ONLY_ACTIVE)).drop("description")),
         )
         ingest = plan_ingest(snapshot, raw, run)
-        added, gone = in_parallel(
-            spark,
-            partial(journal.replace, "jobs_inserts", ingest.inserts),
-            partial(journal.replace, "jobs_expiries", ingest.expiries.select("_id")),
-        )
-        known = raw.unionByName(added.rows, allowMissingColumns=True)
-        current = drop_matching(known, gone.rows, ["_id"])
-        differences = unless_idle(compare(current, published), current)
-        publish = plan_publish(published, differences, answers, run.id, scratch)
-        posted, taken_down = in_parallel(
-            spark,
-            partial(journal.replace, "posted_inserts", published_rows(known, publish.publications)),
-            partial(
-                journal.replace,
-                "posted_expiries",
-                publish.expiries.select("_id", "effect"),
-                vanished="count_if(effect = 'vanished')",
-            ),
-        )
-    return {
-        "jobs_inserted": added.count,
-        "jobs_modified": gone.count,
-        "posted_inserted": posted.count,
-        "posted_modified": taken_down.metrics["vanished"],
-    }
+        counts = _note(journal, "jobs", ingest.inserts, ingest.expiries)
+
+        known = raw.unionByName(journal.read("jobs_inserts"), allowMissingColumns=True)
+        current = drop_matching(known, journal.read("jobs_expiries"), ["_id"])
+        differences = scratch.keep(unless_idle(compare(current, published), current))
+        accepted = earliest_copies(scratch.keep(find_candidates(published, differences, answers)))
+        inserts = published_rows(known, as_publications(accepted, F.lit(run.id)))
+        at_risk = keep_matching(published, vanished_urls(differences), ["url"])
+        return counts | _note(journal, "posted", inserts, rows_to_expire(at_risk, differences))
+
+
+def _note(
+    journal: TableStore, prefix: str, inserts: DataFrame, expiries: DataFrame
+) -> dict[str, int]:
+    """Write one collection's changes to the journal, and count them."""
+    added, expired = in_parallel(
+        journal.spark,
+        partial(journal.replace, f"{prefix}_inserts", inserts),
+        partial(
+            journal.replace,
+            f"{prefix}_expiries",
+            expiries.select("_id", "effect"),
+            vanished="count_if(effect = 'vanished')",
+        ),
+    )
+    return {f"{prefix}_inserted": added.count, f"{prefix}_modified": expired.metrics["vanished"]}
 
 
 def _finish(journal: TableStore, jobs: Collection, postedjobs: Collection) -> None:

@@ -20,7 +20,7 @@ from jobledger.matching.enrich import MATCH_COLUMNS, Answers, attach_listings
 from jobledger.operators.adverts import first_url_per_posting, latest_per_posting, tracked
 from jobledger.operators.columns import derive, require_columns, summarise
 from jobledger.operators.dedup import all_with_minimum
-from jobledger.operators.joins import drop_matching, keep_matching, mark_matching
+from jobledger.operators.joins import drop_matching, mark_matching
 from jobledger.operators.ordering import with_dense_rank
 from jobledger.plans.runs import STANDARD, Rules, Run, describe_run, record_run
 from jobledger.schemas import ACTIVE, IS_ACTIVE, JOBS, LISTING_KEY, POSTEDJOBS
@@ -81,20 +81,23 @@ def unless_idle(differences: DataFrame, jobs: DataFrame) -> DataFrame:
     return differences.where(jobs.where(IS_ACTIVE).exists())
 
 
+def vanished_urls(differences: DataFrame) -> DataFrame:
+    """The `url` of every vanished key."""
+    return differences.where("vanished").select("url")
+
+
 def rows_to_expire(
-    postedjobs: DataFrame, differences: DataFrame, rules: Rules = STANDARD
+    at_risk: DataFrame, differences: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
-    """The published rows that a publish flags, with the `effect` on each.
+    """Of the published rows with one of the `vanished_urls`, those to flag, each with its `effect`.
 
     That is 'vanished' for an active row that matches no winner. A row that only shares its URL
     with such a row is 'collateral', or 'inactive' if it was not active.
     """
-    published, vanished = _comparable(postedjobs, rules), differences.where("vanished")
-    if not rules.expire_shared_urls:
-        gone = keep_matching(published.where(IS_ACTIVE), vanished, ["matchKey"])
-        return derive(gone, effect="'vanished'")
-    hit = keep_matching(published, vanished, ["url"])
-    return derive(mark_matching(hit, vanished, ["matchKey"], "vanished"), effect=EFFECT)
+    vanished = differences.where("vanished")
+    marked = mark_matching(_comparable(at_risk, rules), vanished, ["matchKey"], "vanished")
+    flagged = derive(marked, effect=EFFECT)
+    return flagged if rules.expire_shared_urls else flagged.where("effect = 'vanished'")
 
 
 def find_candidates(
@@ -141,7 +144,7 @@ def published_rows(raw_rows: DataFrame, publications: DataFrame) -> DataFrame:
 
 
 def plan_publish(
-    postedjobs: DataFrame,
+    ledger: Ledger,
     differences: DataFrame,
     answers: Answers,
     run_id: str,
@@ -150,11 +153,13 @@ def plan_publish(
 ) -> PublishChanges:
     """Decide one publish from the result of `compare`, which is computed only once."""
     differences = scratch.keep(differences)
+    postedjobs = ledger.unexpired(POSTEDJOBS)
     candidates = scratch.write(find_candidates(postedjobs, differences, answers, rules))
+    at_risk = ledger.unexpired(POSTEDJOBS, vanished_urls(differences))
     return PublishChanges(
         publications=as_publications(earliest_copies(candidates.rows), F.lit(run_id), rules),
         at_most=candidates.count,
-        expiries=derive(rows_to_expire(postedjobs, differences, rules), expiredBy=F.lit(run_id)),
+        expiries=derive(rows_to_expire(at_risk, differences, rules), expiredBy=F.lit(run_id)),
         unsettled=None if rules.by_url else differences.where("NOT vanished"),
     )
 
@@ -189,9 +194,8 @@ def apply_publish(
     ledger: Ledger, answers: Answers, run_id: str, rules: Rules = STANDARD
 ) -> Applied:
     """Decide and write one publish, leaving the commit to the caller."""
-    postedjobs, differences = ledger.unexpired(POSTEDJOBS), _differences(ledger, rules)
     with Scratch(ledger.spark) as scratch:
-        changes = plan_publish(postedjobs, differences, answers, run_id, scratch, rules)
+        changes = plan_publish(ledger, _differences(ledger, rules), answers, run_id, scratch, rules)
         return write_publish(ledger, changes)
 
 
@@ -236,6 +240,8 @@ def settle(spark: SparkSession, location: str, answers: Answers, run: Run) -> Le
         )
         record_run(ledger, run, published=first)
         ledger.record(describe_run(counts, run))
+    if ledger.active_count(JOBS):
+        ledger.mark_settled()
     ledger.commit()
     return ledger
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from jobledger.functions.listing_ids import respelt_listing_id
 from jobledger.functions.times import real_date
 from jobledger.matching.enrich import Answers, attach_listings
+from jobledger.operators.adverts import tracked
 from jobledger.operators.columns import derive, summarise
-from jobledger.operators.joins import lookup
+from jobledger.operators.joins import keep_matching, lookup
 from jobledger.plans.publish import compare, rows_to_expire, unless_idle
 from jobledger.schemas import (
     ACTIVE,
@@ -47,7 +48,8 @@ def expire_vanished_urls(jobs: DataFrame, postedjobs: DataFrame, location: str)
     with Scratch(jobs.sparkSession) as scratch:
         differences = unless_idle(compare(jobs, postedjobs), jobs)
         vanished = scratch.keep(differences.where("vanished").select("vanished", "matchKey", "url"))
-        flagged = rows_to_expire(postedjobs, vanished).selectExpr(
+        at_risk = keep_matching(tracked(postedjobs), vanished, ["url"])
+        flagged = rows_to_expire(at_risk, vanished).selectExpr(
             "_id", "url", "jobTitle", "location", "isExpired AS previous_flag", "effect"
         )
         return _correct(location, POSTEDJOBS, postedjobs, flagged, isExpired=f"'{EXPIRED}'")

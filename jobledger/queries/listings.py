@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobledger.matching.clusters import cluster_names
 from jobledger.matching.enrich import attach_listings, request_states, requests_of, write_unanswered
 from jobledger.matching.fuzzy import match_by_name
-from jobledger.matching.resolver import LiveMatcher, stand_in_matcher
+from jobledger.matching.resolver import LOOKUP, LiveMatcher, stand_in_matcher
 from jobledger.matching.responses import store_responses
 from jobledger.queries import sql_parts as sql
 from jobledger.queries.workspace import Workspace
@@ -55,7 +55,7 @@ def resolve_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table from asking a matcher, here the stand-in, about each active employer."""
     space = Workspace(spark, data_dir)
     requests = requests_of(space.table(JOBS).where(IS_ACTIVE))
-    return LiveMatcher(stand_in_matcher, space.location)(requests)
+    return LiveMatcher(stand_in_matcher, space.location).resolve(requests).read(LOOKUP)
 
 
 RESOLVE_LISTINGS_SQL = f"""

@@ -13,7 +13,8 @@ def spark():
     session = build_session(
         "jobledger-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",

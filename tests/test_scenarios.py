@@ -4,11 +4,13 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
+from jobledger.matching.resolver import LiveMatcher
 from jobledger.operators.columns import SchemaError
 from jobledger.plans.ingest import ingest
 from jobledger.plans.messages import serve_request
-from jobledger.plans.publish import load_published, publish
+from jobledger.plans.publish import load_published, publish, settle
 from jobledger.plans.reconcile import reconcile, replay
 from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Run
 from jobledger.sources.ledger import COUNTS, RUNS, Ledger
@@ -111,6 +113,13 @@ def test_a_later_copy_gets_in_next_time_unless_listed_copies_are_skipped(empty):
     assert empty.send(COOK, LATER_COPY) == (0, 0, 1, 0)
 
 
+def test_a_settled_table_leaves_the_next_publish_nothing_to_look_at(spark, empty):
+    ingest(snapshot(spark, COOK, LATER_COPY), empty.location, empty.next_run())
+    ledger = settle(spark, empty.location, no_answers(spark), empty.next_run())
+    assert ledger.unsettled_postings().isEmpty()
+    assert empty.send(COOK) == (0, 1, 0, 1)
+
+
 def test_a_posting_that_shares_a_vanished_url_goes_down_and_returns(empty):
     sharing = {**PORTER, "url": "u1"}
     empty.send(COOK, sharing)
@@ -185,6 +194,26 @@ def test_a_single_request_is_answered(spark, loaded):
     )
 
 
+def test_retried_tasks_count_and_store_each_row_once(spark, empty, tmp_path):
+    def dies_after_its_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def flaky_matcher(request):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("matcher busy")
+        return {"listingId": request["name"]}
+
+    rows = snapshot(spark, COOK, PORTER, LATER_COPY)
+    flaky_rows = rows.mapInArrow(dies_after_its_last_row, rows.schema)
+    matcher, run = LiveMatcher(flaky_matcher, str(tmp_path / "answers")), empty.next_run()
+    logged = reconcile(flaky_rows, empty.location, matcher, run).recorded(run.id)
+    assert [logged[count] for count in COUNTS] == [3, 0, 2, 0]
+    assert empty.active("jobs", "url") == ["u1", "u2", "u3"]
+    assert empty.active("postedjobs", "listingId") == ["Acme", "Acme"]
+
+
 def test_unusable_input_fails_before_anything_is_written(spark, loaded):
     rows, run, answers = snapshot(spark, COOK), loaded.next_run(), no_answers(spark)
     with pytest.raises(SchemaError, match="website, postedDate"):
