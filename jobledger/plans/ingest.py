@@ -42,15 +42,14 @@ def plan_ingest(
         addedBy=F.lit(run.id),
         origin=F.lit(run.origin),
         originSeq="row_id",
-    )
+        originLabel="row_label",
+    ).drop("row_id", "row_label")
     vanished = drop_matching(scope, scraped, key)
     if rules.min_site_share:
         sizes = diff_by_key(snapshot.select("website"), scope.select("website"), ["website"])
         cut_short = sizes.where(f"source_rows < {rules.min_site_share} * target_rows")
         vanished = drop_matching(vanished, cut_short, ["website"])
-    return IngestChanges(
-        inserts.drop("row_id"), derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'")
-    )
+    return IngestChanges(inserts, derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'"))
 
 
 def apply_ingest(ledger: Ledger, snapshot: DataFrame, run: Run, rules: Rules = STANDARD) -> Applied:

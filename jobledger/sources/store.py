@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobledger.operators.columns import derive, require_types
+from jobledger.operators.columns import require_types
 from jobledger.operators.dedup import first_per_key
 from jobledger.operators.joins import keep_matching
 from jobledger.sources.files import Folder, Written, fresh_path, write_parquet
 
-# A table with more parts than this has its smaller half merged, so that reads list few folders.
+# A table with more parts than this has its small ones merged, so that reads list few folders.
 MAX_PARTS = 32
 # About how many adverts one Parquet file holds.
 ROWS_PER_FILE = 200_000
 
+# In a table that takes upserts, the commit that wrote a row.
+_VERSION = "_version"
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer committed first. Nothing of this run is visible, and it can be repeated."""
@@ -53,6 +56,8 @@ class TableStore:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
+        if not version and any(name.endswith(".json") for name in self._commits.names()):
+            raise FileNotFoundError(f"{self._commits.path} has lost its first commit")
         return version
 
     def has(self, name: str) -> bool:
@@ -65,17 +70,22 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.location} has no table {name}")
         return [f"{self.location}/{part}" for part in self._tables[name]["parts"]]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, optionally only those equal to a row of `matching` on all its columns."""
-        table = self._tables[name]
         rows = self._scan(name, self.folders(name))
         if matching is not None:
             rows = keep_matching(rows, matching, matching.columns)
-        if table["keys"] and len(table["parts"]) > 1:
-            rows = first_per_key(rows, table["keys"], F.desc("_version"))
-        return rows.drop("_version") if table["keys"] else rows
+        if len(self.folders(name)) > 1:
+            rows = self._newest_per_key(name, rows)
+        return rows.drop(_VERSION) if self._tables[name]["keys"] else rows
+
+    def _newest_per_key(self, name: str, rows: DataFrame) -> DataFrame:
+        keys = self._tables[name]["keys"]
+        return first_per_key(rows, keys, F.desc(_VERSION)) if keys else rows
 
     def read_files_with(self, name: str, matching: DataFrame, key_count: int) -> DataFrame:
         """At least the rows that `read(name, matching)` gives, for a table without upserts.
@@ -120,7 +130,7 @@ class TableStore:
 
         Only these rows are written; `read` picks the newest per key. Use once per commit.
         """
-        versioned = derive(rows, _version=f"{self.version + 1}L")
+        versioned = rows.withColumn(_VERSION, F.lit(self.version + 1).cast("long"))
         self.declare(name, versioned.schema, keys)
         return self.append(name, versioned)
 
@@ -144,10 +154,17 @@ class TableStore:
         return written
 
     def _merge_small_parts(self, name: str) -> None:
+        """Merge as many of the smallest parts as outweigh their largest member.
+
+        A row is then rewritten only when its part doubles in size, so only a few times ever.
+        """
         parts = self._tables[name]["parts"]
-        smaller_half = sorted(parts, key=parts.get)[: len(parts) // 2]
-        self.append(name, self._scan(name, [f"{self.location}/{part}" for part in smaller_half]))
-        for part in smaller_half:
+        merged = sorted(parts, key=parts.get)
+        while len(merged) > 2 and parts[merged[-1]] > sum(map(parts.get, merged[:-1])):
+            merged.pop()
+        rows = self._scan(name, [f"{self.location}/{part}" for part in merged])
+        self.append(name, self._newest_per_key(name, rows))
+        for part in merged:
             del parts[part]
 
     def commit(self) -> None:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobledger.operators.adverts import FINGERPRINTS
-from jobledger.operators.columns import conform, require_columns
-from jobledger.schemas import ADVERT, LINEAGE, LONG, TABLES, VERSION_KEY, struct_of
+from jobledger.operators.columns import conform, derive, require_columns
+from jobledger.schemas import ADVERT, LINEAGE, LONG, TABLES, TEXT, VERSION_KEY, struct_of
 from jobledger.sources.files import Folder
 
-SNAPSHOT = struct_of(ADVERT, row_id=LONG)
+SNAPSHOT = struct_of(ADVERT, row_id=LONG, row_label=TEXT)
 STORED_KEY_COLUMNS = ("_id", "isExpired", "website", "issuer", *VERSION_KEY)
 
 
@@ -41,16 +41,22 @@ def read_table(
 def validate_snapshot(snapshot: DataFrame) -> DataFrame:
     """A snapshot with all declared advert columns, and any further ones it has.
 
-    `row_id` must be a unique number per row. A missing key column is an error: read as null, it
-    would expire and re-insert every advert of the snapshot's sites.
+    `row_id`, together with `row_label` if there is one, must be unique. A missing key column is an
+    error: read as null, it would expire and re-insert every advert of the snapshot's sites.
     """
     require_columns(snapshot, ["row_id", "website", *VERSION_KEY], "the snapshot")
     return conform(snapshot.drop(*FINGERPRINTS, *LINEAGE.names), SNAPSHOT, "the snapshot")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet snapshot files, checking their columns against the declared schema."""
-    return validate_snapshot(spark.read.parquet(path))
+    """Read Parquet snapshot files, checking their columns against the declared schema.
+
+    If the files have no `row_id`, each row is known by its position in its file.
+    """
+    rows = spark.read.parquet(path)
+    if "row_id" not in rows.columns:
+        rows = derive(rows, row_id="_metadata.row_index", row_label="_metadata.file_path")
+    return validate_snapshot(rows)
 
 
 def read_stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ applies a crawl when the tally meets the manifest and every earlier crawl has be
 
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,30 +46,38 @@ def start_reconciling_crawls(
     )
 
     def apply(tracker: TableStore, batch: DataFrame) -> None:
-        # Rows seen and rows announced, by date, for the few crawls that are not applied yet.
-        pending = tracker.properties.setdefault("pending", {})
-        tallies = summarise(
-            batch, ["crawl_date"], seen="count(seen)", announced="max(row_count)"
-        ).collect()
-        for day, seen, announced in tallies:
-            crawl = pending.setdefault(day.isoformat(), {"seen": 0, "announced": None})
-            crawl.update(seen=crawl["seen"] + seen, announced=announced or crawl["announced"])
-        for day in sorted(pending):
-            if day > tracker.properties.get("applied_through", ""):
-                if not _is_whole(day, **pending[day]):
-                    break
-                delivered = spark.read.schema(CRAWL).parquet(crawl_folder)
-                reconcile_crawl(delivered, date.fromisoformat(day), job.location, answers)
-                tracker.properties["applied_through"] = day
-            elif pending[day]["seen"]:
-                raise ValueError(f"rows of {day} arrived after that day had been applied")
-            del pending[day]
+        _tally(tracker.properties, batch)
+        for day in _take_whole_crawls(tracker.properties):
+            delivered = spark.read.schema(CRAWL).parquet(crawl_folder)
+            reconcile_crawl(delivered, day, job.location, answers)
 
+    # The tallies are committed after the crawls. If the job stops in between, it takes the same
+    # crawls again and finds them recorded.
     tracking = replace(job, location=f"{job.checkpoint}/deliveries")
     return tracking.commit_batches(events, apply)
 
 
-def _is_whole(day: str, seen: int, announced: int | None) -> bool:
-    if announced is not None and seen > announced:
-        raise ValueError(f"the crawl of {day} has {seen} rows, but {announced} were announced")
-    return seen == announced
+def _tally(state: dict[str, Any], batch: DataFrame) -> None:
+    """Add a batch to the rows `seen` and `announced` of each crawl that is still `pending`."""
+    pending = state.setdefault("pending", {})
+    tallies = summarise(batch, ["crawl_date"], seen="count(seen)", announced="max(row_count)")
+    for day, seen, announced in tallies.collect():
+        if day.isoformat() > state.get("applied_through", ""):
+            crawl = pending.setdefault(day.isoformat(), {"seen": 0, "announced": None})
+            crawl.update(seen=crawl["seen"] + seen, announced=announced or crawl["announced"])
+        elif seen:
+            raise ValueError(f"rows of {day} arrived after that day had been applied")
+
+
+def _take_whole_crawls(state: dict[str, Any]) -> list[date]:
+    """Remove and return the pending crawls, up to the first that is not whole yet."""
+    whole = []
+    for day, crawl in sorted(state["pending"].items()):
+        if crawl["announced"] is None or crawl["seen"] < crawl["announced"]:
+            break
+        if crawl["seen"] > crawl["announced"]:
+            raise ValueError(f"the crawl of {day} has more rows than were announced: {crawl}")
+        whole.append(date.fromisoformat(day))
+        state["applied_through"] = day
+        del state["pending"][day]
+    return whole

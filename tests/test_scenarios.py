@@ -14,6 +14,7 @@ from jobledger.plans.publish import load_published, publish, settle
 from jobledger.plans.reconcile import reconcile, replay
 from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Run
 from jobledger.sources.ledger import COUNTS, RUNS, Ledger
+from jobledger.sources.tables import read_snapshot
 from tests.builders import (
     advert,
     assert_same_rows,
@@ -170,6 +171,14 @@ def test_extra_columns_reach_both_tables(spark, loaded):
         assert pages == {"u1": None, "u2": None, "u3": 42}
 
 
+def test_files_without_row_ids_still_give_every_row_its_own_id(spark, empty, tmp_path):
+    folder = str(tmp_path / "scrape")
+    for _ in range(2):
+        snapshot(spark, COOK, COOK).drop("row_id").coalesce(1).write.parquet(folder, mode="append")
+    ingest(read_snapshot(spark, folder), empty.location, empty.next_run())
+    assert len(set(empty.active("jobs", "_id"))) == 4
+
+
 def test_replay_goes_on_with_the_first_crawl_not_recorded(spark, location):
     crawls = [
         {**COOK, "row_id": 2, "crawl_date": date(2024, 6, 3)},
