@@ -26,11 +26,10 @@ def misdated_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.misdated_winners(read_table(spark, data_dir, JOBS))
 
 
-MISDATED_WINNERS_SQL = rf"""
+MISDATED_WINNERS_SQL = f"""
 WITH {sql.WINNERS},
 dated AS (
-    SELECT *, if(postedDate ~ '\d\d/\d\d/\d{{4}}', try_strptime(postedDate, '%d/%m/%Y')::DATE,
-            {sql.real_date("postedDate[:10]")}) AS day,
+    SELECT *, {sql.posted_day("postedDate")} AS day,
         max(day) OVER (PARTITION BY {sql.POSTING}) AS newest_day
     FROM active)
 SELECT {sql.POSTING}, _id AS winner_id, postedDate, newest_day

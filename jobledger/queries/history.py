@@ -78,6 +78,31 @@ ASOF LEFT JOIN absences g ON a.website = g.website AND a.url = g.url AND a.crawl
 GROUP BY ALL"""
 
 
+def advert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of adverts still online after each week, by employment type."""
+    return crawls.life_table(read_table(spark, data_dir, "daily_crawls"))
+
+
+ADVERT_LIFETIMES_SQL = f"""
+WITH adverts AS (
+    SELECT website, url, crawl_date, max({sql.posted_day("postedDate")}) AS posted,
+        min(employmentType) AS employmentType
+    FROM daily_crawls WHERE url IS NOT NULL GROUP BY ALL),
+weeks AS (
+    SELECT a.employmentType, ((a.crawl_date - a.posted) // 7)::INTEGER AS week,
+        sum(visit.crawl_date - a.crawl_date)::BIGINT AS days_at_risk,
+        count(*) FILTER (later.url IS NULL) AS ended
+    FROM adverts a
+    ASOF JOIN (SELECT DISTINCT website, crawl_date FROM daily_crawls) visit
+      ON a.website = visit.website AND a.crawl_date < visit.crawl_date
+    LEFT JOIN adverts later
+      ON later.website = a.website AND later.url = a.url AND later.crawl_date = visit.crawl_date
+    WHERE a.posted <= a.crawl_date GROUP BY ALL)
+SELECT *, product(exp(-7 * ended / days_at_risk)) OVER (PARTITION BY employmentType ORDER BY week)
+    AS survival
+FROM weeks"""
+
+
 def partial_crawl_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawls in which a site is absent or cut short, which would expire adverts still online."""
     return crawls.short_crawls(read_table(spark, data_dir, "daily_crawls"))

@@ -11,7 +11,7 @@ from jobledger.matching.resolver import LOOKUP, LiveMatcher, stand_in_matcher
 from jobledger.matching.responses import store_responses
 from jobledger.queries import sql_parts as sql
 from jobledger.queries.workspace import Workspace
-from jobledger.reports.listings import match_quality, openings_by_listing
+from jobledger.reports.listings import match_quality, openings_by_listing, outvoted_answers
 from jobledger.schemas import ADDRESS_COLUMNS, IS_ACTIVE, JOBS, MATCH_EVIDENCE, POSTEDJOBS
 from jobledger.sources.scratch import Scratch
 from jobledger.sources.tables import read_table
@@ -130,6 +130,23 @@ SELECT website, count(*) AS active_rows, count(*) FILTER (kind IS NULL) AS unans
 FROM ({sql.enriched("active")}) GROUP BY website"""
 
 
+def unstable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses for which the matcher's newest answer contradicts its usual one."""
+    return outvoted_answers(read_table(spark, data_dir, "match_responses"))
+
+
+UNSTABLE_MATCHES_SQL = f"""
+WITH {sql.CALLS},
+voted AS (
+    SELECT *, if(kind = 'no_match', '', answer) AS listing,
+        count(*) OVER (PARTITION BY name, postcode, street, region_locality, listing) AS votes
+    FROM calls WHERE kind <> 'failed')
+SELECT name, postcode, street, region_locality,
+    last(listing ORDER BY call_id) AS latest_listing, last(votes ORDER BY call_id) AS latest_votes,
+    last(listing ORDER BY votes, call_id) AS usual_listing, max(votes) AS usual_votes
+FROM voted GROUP BY ALL HAVING latest_votes < usual_votes"""
+
+
 def issuer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of an employer's name that the matcher has tied to the same listings."""
     return cluster_names(read_table(spark, data_dir, "match_responses"), Scratch(spark))

@@ -27,6 +27,12 @@ def real_date(text: str) -> str:
     return rf"CASE WHEN {text} ~ '\d{{4}}-\d\d-\d\d' THEN try_cast({text} AS DATE) END"
 
 
+def posted_day(text: str) -> str:
+    """The day, if `text` starts with YYYY-MM-DD or is DD/MM/YYYY."""
+    return rf"""if({text} ~ '\d\d/\d\d/\d{{4}}', try_strptime({text}, '%d/%m/%Y')::DATE,
+        {real_date(f"{text}[:10]")})"""
+
+
 def json_or_null(text: str) -> str:
     """`text` as JSON if it is valid, else null."""
     return f"CASE WHEN json_valid({text}) THEN {text}::JSON END"

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from jobledger.functions.times import posted_day
 from jobledger.operators.adverts import tracked
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import drop_matching, lookup
@@ -44,16 +45,20 @@ def churn(crawls: DataFrame) -> DataFrame:
     )
 
 
-def presence_spells(crawls: DataFrame) -> DataFrame:
-    """The periods for which each (website, url) was in every crawl of its website."""
-    located = crawls.where("website IS NOT NULL")
-    calendar = derive(
-        located.select("website", "crawl_date").distinct(),
+def _site_calendar(crawls: DataFrame) -> DataFrame:
+    """The crawls of each named website, with their number `day` and the `next_date` it has one."""
+    return derive(
+        crawls.where("website IS NOT NULL").select("website", "crawl_date").distinct(),
         day=f"row_number() {_by_date('website')}",
         next_date=f"lead(crawl_date) {_by_date('website')}",
     )
+
+
+def presence_spells(crawls: DataFrame) -> DataFrame:
+    """The periods for which each (website, url) was in every crawl of its website."""
+    calendar = _site_calendar(crawls)
     visit = ["website", "url", "crawl_date"]
-    adverts = located.where("url IS NOT NULL")
+    adverts = crawls.dropna(subset=["website", "url"])
     days = derive(
         lookup(adverts.select(*visit).distinct(), calendar, ["website", "crawl_date"]),
         misses=f"day - row_number() {_by_date('website', 'url')}",
@@ -70,6 +75,30 @@ def presence_spells(crawls: DataFrame) -> DataFrame:
     ).drop("misses")
 
 
+def life_table(crawls: DataFrame) -> DataFrame:
+    """How fast dated adverts go offline, by employment type and `week` of age.
+
+    An advert is at risk from one crawl of its site to the next, and has `ended` if that one lacks
+    it. `survival` is the share that outlasts the week, with no risk assumed in unobserved weeks.
+    """
+    visit = ["website", "url", "crawl_date"]
+    dated = derive(crawls.dropna(subset=visit), posted=posted_day("postedDate"))
+    sightings = derive(
+        summarise(dated, visit, posted="max(posted)", employmentType="min(employmentType)"),
+        seen_next=f"lead(crawl_date) {_by_date('website', 'url')}",
+        week="int(datediff(crawl_date, posted) div 7)",
+    )
+    followed = lookup(sightings, _site_calendar(crawls), ["website", "crawl_date"])
+    weeks = summarise(
+        followed.where("next_date IS NOT NULL AND posted <= crawl_date"),
+        ["employmentType", "week"],
+        days_at_risk="sum(datediff(next_date, crawl_date))",
+        ended="count_if(NOT seen_next <=> next_date)",
+    )
+    hazard = "sum(7 * ended / days_at_risk) OVER (PARTITION BY employmentType ORDER BY week)"
+    return derive(weeks, survival=f"exp(-{hazard})")
+
+
 def short_crawls(crawls: DataFrame) -> DataFrame:
     """Crawls in which a known website is 'missing', or 'partial': below half its median size."""
     counts = summarise(crawls, ["website", "crawl_date"], row_count="count(1)")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobledger.functions.listing_ids import is_id_list, named_listing_ids
 from jobledger.matching.enrich import with_answers
-from jobledger.matching.responses import latest_answers
+from jobledger.matching.responses import latest_answers, usable_answers
 from jobledger.operators.columns import derive, summarise
-from jobledger.schemas import IS_ACTIVE
+from jobledger.schemas import IS_ACTIVE, REQUEST_KEY
 
 
 def openings_by_listing(postedjobs: DataFrame, listings: DataFrame) -> DataFrame:
@@ -41,3 +41,22 @@ def match_quality(jobs: DataFrame, responses: DataFrame) -> DataFrame:
         single="count_if(kind = 'single')",
         mean_score="avg(score) FILTER (WHERE kind = 'single')",
     )
+
+
+def outvoted_answers(responses: DataFrame) -> DataFrame:
+    """Requests whose newest answer, the one enrichment uses, was given less often than another.
+
+    Every spelling of no match counts as ''. Ties for the usual answer go to the more recent one.
+    """
+    calls = derive(usable_answers(responses), listing="if(kind = 'no_match', '', listingId)")
+    votes = summarise(
+        calls, [*REQUEST_KEY, "listing"], votes="count(DISTINCT call_id)", newest="max(call_id)"
+    )
+    return summarise(
+        votes,
+        REQUEST_KEY,
+        latest_listing="max_by(listing, newest)",
+        latest_votes="max_by(votes, newest)",
+        usual_listing="max_by(listing, struct(votes, newest))",
+        usual_votes="max(votes)",
+    ).where("latest_votes < usual_votes")
