@@ -33,6 +33,8 @@ def _letters(text: str) -> str:
     return rf"nullif(regexp_replace(lower({text}), r'[^\p{{L}}\p{{N}}]', ''), '')"
 
 
+# What can agree. `core` is the name's letters without noise; a typo leaves its start or its end
+# intact. A postcode may have lost leading zeros, and a street gained a unit before a comma.
 _FIELDS = {
     "whole_name": "core",
     "name_start": "left(core, 7)",
