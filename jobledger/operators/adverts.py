@@ -19,7 +19,7 @@ from jobledger.schemas import (
 
 FINGERPRINTS = {"versionKey": VERSION_KEY, "publishKey": PUBLISH_KEY, "postingKey": POSTING_KEY}
 
-# Order of arrival, which settles every tie: inherited rows by id, then rows by place in a feed.
+# What settles every tie: inherited rows come first, by id, then rows by their place in a feed.
 ARRIVAL_ORDER = ("originSeq", "originLabel", "_id")
 
 

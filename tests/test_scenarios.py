@@ -23,6 +23,7 @@ from tests.builders import (
     no_answers,
     payload,
     records,
+    rows_of,
     snapshot,
 )
 
@@ -114,6 +115,14 @@ def test_a_later_copy_gets_in_next_time_unless_listed_copies_are_skipped(empty):
     assert empty.send(COOK, LATER_COPY) == (0, 0, 1, 0)
 
 
+def test_a_second_run_under_idempotent_rules_changes_nothing_on_odd_tables(spark, empty, odd_dir):
+    stored = {name: f"{odd_dir}/{name}.parquet" for name in ("jobs", "postedjobs")}
+    Ledger.create(spark, empty.location, **stored)
+    scraped = rows_of(odd_dir, "scrape_snapshot")
+    assert any(empty.send(*scraped, rules=IDEMPOTENT))
+    assert empty.send(*scraped, rules=IDEMPOTENT) == (0, 0, 0, 0)
+
+
 def test_a_settled_table_leaves_the_next_publish_nothing_to_look_at(spark, empty):
     ingest(snapshot(spark, COOK, LATER_COPY), empty.location, empty.next_run())
     ledger = settle(spark, empty.location, no_answers(spark), empty.next_run())

@@ -13,6 +13,7 @@ from jobledger.plans.dumps import import_dump, merge_dump
 from jobledger.plans.runs import Run
 from jobledger.schemas import JOB, POSTED_JOB
 from jobledger.sources.collections import JsonLinesCollection, MongoCollection
+from jobledger.sources.documents import export_documents
 from jobledger.sources.tables import read_table
 from tests.builders import (
     advert,
@@ -96,6 +97,11 @@ def test_a_folder_of_json_lines_is_imported_in_file_order(spark, tmp_path, locat
     ]
 
 
+def test_an_exported_table_reads_back_by_name(spark, jobs, tmp_path):
+    export_documents(jobs, str(tmp_path / "jobs.json"))
+    assert_same_rows(read_table(spark, str(tmp_path), "jobs", file_format="json"), records(jobs))
+
+
 def test_merging_a_dump_again_changes_nothing(spark, odd_dir, jobs, location):
     dump = read_table(spark, odd_dir, "job_documents")
     merged = merge_dump(jobs, dump, location).read("jobs")
