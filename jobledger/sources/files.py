@@ -20,6 +20,10 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder as an absolute URI, which names the same place on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path is in fact a single file."""
         return self._files.isFile(self._root)

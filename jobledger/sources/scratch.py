@@ -1,11 +1,16 @@
 """Intermediate results, written to the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.sources.files import NewFolder, Written, fresh_path, write_parquet
 
+_OPENED: ContextVar[list["Scratch"] | None] = ContextVar("opened_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -23,23 +28,46 @@ class Scratch:
 
     They are written as Parquet, which cuts the lineage, survives the loss of an executor, and
     tells the planner their true size. As a context manager it removes its folder on exit; left
-    open, the folder stays for lazy results that still read from it.
+    open, the folder stays for lazy results that still read from it, until `releasing_scratch` ends.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = NewFolder(spark, shared_folder(spark), "jobledger-scratch")
+        if (opened := _OPENED.get()) is not None:
+            opened.append(self)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder. Rows that were read from it can no longer be used."""
         self._folder.remove()
 
+    def new_path(self, label: str) -> str:
+        """An unused path within the folder."""
+        return fresh_path(self._folder.path, label)
+
     def write(self, rows: DataFrame, **metrics: str) -> Written:
         """Write `rows`, measuring the SQL aggregates `metrics` on the way."""
-        return write_parquet(self.spark, rows, fresh_path(self._folder.path, "rows"), **metrics)
+        return write_parquet(self.spark, rows, self.new_path("rows"), **metrics)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, and return them as read back from storage."""
         return self.write(rows).rows
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """On exit, release every `Scratch` that the block opened. Write lazy results out before."""
+    opened: list[Scratch] = []
+    token = _OPENED.set(opened)
+    try:
+        yield
+    finally:
+        _OPENED.reset(token)
+        for scratch in opened:
+            scratch.release()
