@@ -38,11 +38,16 @@ STEM_BYTES = (4, 6)
 _MIN_POSITIVES = 2
 _MIN_EXCESS = 3.0
 
-_STEPS = 600
-_LEARNING_RATE = 0.1
-_SPARSITY = 0.02
+_STEPS = 300
+_LEARNING_RATE = 0.2
 _LOWEST_BIAS = -4.0
 
+# The L1 penalty on a weight, in misclassified positives, for a feature with one unit of evidence.
+_SPARSITY = 0.6
+
+# The share of features that each step hides, so that a word learns to count without its fellows.
+_DROPOUT = 0.4
+
 
 class ToxicityModel(NamedTuple):
     """Hashes of features, a weight for each, and the logit of a text that has none."""
@@ -83,12 +88,12 @@ def train(
     )
     with Steps(positives.sparkSession) as steps:
         positives = steps.keep(_sample(positives, max_examples))
-        features = _telling_features(positives, unlabelled)
+        features, evidence = _telling_features(positives, unlabelled)
         if not len(features):
             return ToxicityModel(features, np.empty(0), _LOWEST_BIAS)
         toxic = _examples(positives, features, max_examples)
     mixed = _examples(_sample(unlabelled, max_examples), features, max_examples)
-    return ToxicityModel(features, *minimise_risk(toxic, mixed, len(features), prior))
+    return ToxicityModel(features, *minimise_risk(toxic, mixed, evidence, prior))
 
 
 def train_on_labels(
@@ -141,8 +146,11 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     return docs.where(draw <= F.lit(smallest.agg(F.max("draw")).first()[0]))
 
 
-def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> np.ndarray:
-    """The features that most exceed, among positives, their frequency in the whole corpus."""
+def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most exceed, among positives, their frequency in the whole corpus.
+
+    Also returns the evidence for each: the log likelihood ratio of its count against chance.
+    """
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -154,7 +162,7 @@ def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> np.ndarray
     top = held.orderBy(F.desc("docs"), "feature").limit(MAX_CANDIDATES).toArrow()
     candidates, observed = (column.to_numpy() for column in top.columns)
     if not len(candidates):
-        return candidates
+        return candidates, np.empty(0)
     shared = positives.sparkSession.sparkContext.broadcast(pd.Index(candidates))
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,13 +175,15 @@ def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> np.ndarray
     totals = summarise(partial, ["position"], docs="sum(docs)").toArrow()
     shared.unpersist()
     if not (corpus_size := unlabelled.count()):
-        return candidates[:0]
+        return candidates[:0], np.empty(0)
     holders = np.full(len(candidates), 0.5)
     holders[totals["position"].to_numpy()] = totals["docs"].to_numpy()
     expected = holders / corpus_size * positives.count()
     excess = (observed - expected) / np.sqrt(expected)
     best = np.argsort(-excess, kind="stable")[:MAX_FEATURES]
-    return candidates[best[excess[best] >= _MIN_EXCESS]]
+    best = best[excess[best] >= _MIN_EXCESS]
+    evidence = observed * np.log(observed / expected) - observed + expected
+    return candidates[best], evidence[best]
 
 
 def _examples(docs: DataFrame, features: np.ndarray, limit: int) -> Ragged:
@@ -207,24 +217,28 @@ def _mean_score(examples: Ragged, parameters: np.ndarray) -> tuple[float, np.nda
 
 
 def minimise_risk(
-    positives: Ragged, unlabelled: Ragged, features: int, prior: float
+    positives: Ragged, unlabelled: Ragged, evidence: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk plus an L1 penalty, by Adam.
 
     With s the score, the risk is prior * (1 - mean s of positives) for missed positives, plus
     max(0, mean s of unlabelled - prior * mean s of positives) for the hidden negatives. A negative
-    second term can only come from overfitting, so it then contributes no gradient.
+    second term can only come from overfitting, so it then contributes no gradient. The less
+    `evidence` a feature has, the more its weight is penalised.
     """
+    features, rng = len(evidence), np.random.default_rng(0)
     parameters = np.append(np.zeros(features), _LOWEST_BIAS / 2)
     lowest = np.append(np.zeros(features), _LOWEST_BIAS)
-    penalty = np.append(np.full(features, _SPARSITY * prior / (len(positives.bounds) - 1)), 0)
+    penalty = np.append(_SPARSITY * prior / len(positives.sizes()) / evidence, 0)
     mean, square = np.zeros((2, features + 1))
     for step in range(1, _STEPS + 1):
-        toxic, toxic_slope = _mean_score(positives, parameters)
-        mixed, mixed_slope = _mean_score(unlabelled, parameters)
+        shown = np.append(rng.random(features) >= _DROPOUT, True)
+        toxic, toxic_slope = _mean_score(positives, parameters * shown)
+        mixed, mixed_slope = _mean_score(unlabelled, parameters * shown)
         gradient = penalty - prior * toxic_slope
         if mixed - prior * toxic > 0:
             gradient += mixed_slope - prior * toxic_slope
+        gradient *= shown
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
