@@ -57,6 +57,7 @@ class DamagedArchive(ValueError):
 
 def _open(uri: str) -> tuple[FileSystem, str]:
     """PyArrow's view of a Hadoop URI."""
+    uri = quote(uri, safe=string.punctuation)
     return FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a:") else uri)
 
 
