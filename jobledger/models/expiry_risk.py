@@ -21,9 +21,10 @@ from jobledger.sources.scratch import Scratch
 
 HELD_OUT = "row_id % 5 = 0"
 
+# How many weights the categories are hashed into. Pass a larger number for over ten thousand sites.
+HASH_WIDTH = 2**16
+
 _LABEL = "double(vanished)"
-# Categories are hashed into about as many weights as there are examples, within these bounds.
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
 # The L2 penalty, as the precision of a normal prior on each weight.
 _PRIOR_PRECISION = 2.0
 
@@ -62,7 +63,9 @@ def _with_features(adverts: DataFrame, weights: int) -> DataFrame:
     return hasher.transform(described)
 
 
-def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
+def train(
+    crawls: DataFrame, model_path: str, scratch: Scratch, hash_width: int = HASH_WIDTH
+) -> Evaluation:
     """Fit the model on all examples that are not held out, and save it to a new `model_path`."""
     examples = scratch.write(
         labelled_adverts(crawls).select(
@@ -75,11 +78,9 @@ def train(crawls: DataFrame, model_path: str, scratch: Scratch) -> Evaluation:
         scratch.spark.range(2, numPartitions=1).selectExpr("double(id) AS label"),
         allowMissingColumns=True,
     )
-    size = examples.metrics["training"] + 2
-    weights = 2 ** min(max(size.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    penalty = _PRIOR_PRECISION / size
+    penalty = _PRIOR_PRECISION / (examples.metrics["training"] + 2)
     regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-    regression.fit(_with_features(training, weights)).save(model_path)
+    regression.fit(_with_features(training, hash_width)).save(model_path)
 
     # Scored from the saved copy: a freshly fitted model drags its session into every task.
     predictions = score(examples.rows.where(HELD_OUT), model_path)

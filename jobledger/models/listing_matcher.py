@@ -15,10 +15,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from jobledger.functions.keys import fingerprint
+from jobledger.matching.enrich import request_states
 from jobledger.matching.responses import latest_answers
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import lookup
-from jobledger.schemas import REQUEST_KEY
+from jobledger.schemas import IS_ACTIVE, REQUEST_KEY
 from jobledger.sources.scratch import Scratch
 from jobledger.sources.store import TableStore
 
@@ -44,11 +45,12 @@ _FIELDS = {
     "town": _letters("region_locality"),
 }
 _BITS = {field: 1 << index for index, field in enumerate(_FIELDS)}
-# At most one view of the name, with any part of the address.
-_NAME_VIEWS = ("whole_name", "name_start", "name_end", None)
+# Every way in which two names can agree, with any part of the address.
+_BOTH_ENDS = ["name_start", "name_end"]
+_NAME_VIEWS = (["whole_name", *_BOTH_ENDS], _BOTH_ENDS, ["name_start"], ["name_end"], [])
 _COMBINATIONS = [
-    [field for field in choice if field]
-    for choice in product(_NAME_VIEWS, ("zone", None), ("road", None), ("town", None))
+    sum(choice, [])
+    for choice in product(_NAME_VIEWS, (["zone"], []), (["road"], []), (["town"], []))
     if any(choice)
 ]
 
@@ -82,15 +84,21 @@ def _lookup_keys(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def _candidates(requests: DataFrame, request_id: str, listings: DataFrame) -> DataFrame:
-    """Per request and listing: their `agreement`, and whether that listing has it `alone`."""
+    """Per request and listing: their `agreement`, and whether that listing has it `alone`.
+
+    Every pattern has a key of its own, so taking a key's smallest id only breaks a tie. A request
+    that agrees with no listing at all gets one row without a listing, so that this is learnt too.
+    """
     entries = _lookup_keys(listings, "listing_id")
     directory = summarise(entries, ["key"], listing_id="min(listing_id)", peers="count(1)")
-    return summarise(
+    found = summarise(
         lookup(_lookup_keys(requests, request_id), directory, ["key"], "inner"),
         [request_id, "listing_id"],
         agreement="bit_or(agreement)",
         alone="min(peers) = 1",
     )
+    everyone = requests.select(request_id).distinct().join(found, request_id, "left")
+    return everyone.fillna({"agreement": 0, "alone": False})
 
 
 def _decide(
@@ -110,7 +118,7 @@ def _decide(
     return derive(
         requests.join(best, request_id, "left"),
         predicted="if(best.right > best.unlisted, best.listing_id, '')",
-        confidence="coalesce(greatest(best.right, best.unlisted), 1)",
+        confidence="greatest(best.right, best.unlisted)",
     ).drop("best")
 
 
@@ -145,3 +153,12 @@ def predict(requests: DataFrame, listings: DataFrame, location: str) -> DataFram
     keyed = derive(requests, _request=fingerprint(*REQUEST_KEY))
     candidates = _candidates(keyed, "_request", listings)
     return _decide(keyed, "_request", candidates, model).drop("_request")
+
+
+def predict_unanswered(
+    jobs: DataFrame, responses: DataFrame, listings: DataFrame, location: str
+) -> DataFrame:
+    """`predict` for the employers of active adverts that the matcher has never answered."""
+    requests = request_states(jobs.where(IS_ACTIVE), responses).drop("request_json")
+    unanswered = Scratch(jobs.sparkSession).keep(requests.where("state <> 'answered'"))
+    return predict(unanswered, listings, location)

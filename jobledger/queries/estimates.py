@@ -4,12 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.matching.enrich import request_states
 from jobledger.models import expiry_risk, listing_matcher
 from jobledger.operators.sketches import frequent_values
 from jobledger.queries.workspace import Workspace
 from jobledger.reports import estimates
-from jobledger.schemas import IS_ACTIVE, JOBS
+from jobledger.schemas import JOBS
 from jobledger.sources.scratch import Scratch
 from jobledger.sources.tables import read_table
 
@@ -53,15 +52,20 @@ def learned_listing_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.predictions.select("call_id", "name", "label", "predicted", "confidence")
 
 
-def predict_unanswered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learnt model's listing for each active employer that the matcher has not answered."""
+def predict_unanswered_listings(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """The learnt model's listing for each active employer that the matcher has not answered.
+
+    `model` is the location of a saved model. Only without one is a model trained first.
+    """
     space = Workspace(spark, data_dir)
     responses, listings = space.table("match_responses"), space.table("listings")
-    with Scratch(spark) as scratch:
-        listing_matcher.train(responses, listings, space.location, scratch)
-    requests = request_states(space.table(JOBS).where(IS_ACTIVE), responses)
-    unanswered = Scratch(spark).keep(requests.where("state <> 'answered'").drop("request_json"))
-    return listing_matcher.predict(unanswered, listings, space.location)
+    if model is None:
+        model = space.location
+        with Scratch(spark) as scratch:
+            listing_matcher.train(responses, listings, model, scratch)
+    return listing_matcher.predict_unanswered(space.table(JOBS), responses, listings, model)
 
 
 def learned_expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
