@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +24,31 @@ Matcher = Callable[[dict[str, str]], Mapping[str, Any]]
 LOOKUP = "listing_lookup"
 
 
+@dataclass(frozen=True)
+class CallPolicy:
+    """How hard a matcher is pressed.
+
+    tasks: how many tasks ask at once; by default one per core of the cluster.
+    calls_per_task: how many calls each of them has under way.
+    attempts: how often a request is tried before its task fails.
+    first_pause: the seconds before a second attempt. Each further pause is twice as long.
+    """
+
+    tasks: int | None = None
+    calls_per_task: int = 8
+    attempts: int = 4
+    first_pause: float = 0.25
+
+    def call(self, matcher: Matcher, request: dict[str, str]) -> Mapping[str, Any]:
+        """Ask until there is an answer or the attempts are used up."""
+        for attempt in range(self.attempts - 1):
+            try:
+                return matcher(dict(request))
+            except Exception:
+                time.sleep(self.first_pause * 2**attempt)
+        return matcher(dict(request))
+
+
 def stand_in_matcher(request: dict[str, str]) -> dict[str, Any]:
     """A matcher for installations without the service: one made-up id per name and postcode."""
     echo = {"textMatch": request["name"], "near": request["region_locality"]}
@@ -64,19 +91,22 @@ def _answer_row(request: dict[str, str], answer: Mapping[str, Any]) -> dict[str,
     }
 
 
-def ask_matcher(requests: DataFrame, matcher: Matcher, tasks: int | None = None) -> DataFrame:
+def ask_matcher(requests: DataFrame, matcher: Matcher, policy: CallPolicy) -> DataFrame:
     """The matcher's answer to each of `requests`. Every evaluation of the result asks again.
 
-    Calls are slow and requests small, so they are spread over `tasks` tasks whatever their size.
+    Calls are slow and requests small, so they are spread over all tasks whatever their size.
     """
     schema = to_arrow_schema(MATCH_ANSWER)
 
+    def ask(request: dict[str, str]) -> dict[str, Any]:
+        return _answer_row(request, policy.call(matcher, request))
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_answer_row(request, matcher(dict(request))) for request in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        with ThreadPoolExecutor(policy.calls_per_task) as pool:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch.to_pylist())), schema)
 
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select(*REQUEST_KEY).repartition(tasks, *REQUEST_KEY)
     return spread.mapInArrow(answer, MATCH_ANSWER)
 
@@ -99,12 +129,12 @@ class LiveMatcher:
     """A source of answers that asks `matcher` and keeps what it says in a table at `location`.
 
     Only requests that the table lacks are sent. Their answers are committed before anything uses
-    them; if the matcher raises, the run fails and the table stays as it was.
+    them; if the matcher keeps raising, the run fails and the table stays as it was.
     """
 
     matcher: Matcher
     location: str
-    tasks: int | None = None
+    policy: CallPolicy = CallPolicy()
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         return self.resolve(requests).read(LOOKUP, requests)
@@ -115,6 +145,6 @@ class LiveMatcher:
         store.declare(LOOKUP, MATCH_ANSWER)
         known = store.read(LOOKUP, requests.select(*REQUEST_KEY))
         unknown = drop_matching(requests.select(*REQUEST_KEY).distinct(), known, REQUEST_KEY)
-        store.append(LOOKUP, ask_matcher(unknown, self.matcher, self.tasks))
+        store.append(LOOKUP, ask_matcher(unknown, self.matcher, self.policy))
         store.commit()
         return store
