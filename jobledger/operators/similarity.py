@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from jobledger.operators.columns import derive
-from jobledger.operators.joins import drop_matching, keep_matching
+from jobledger.operators.columns import derive, summarise
+from jobledger.operators.joins import drop_matching, keep_matching, lookup
 
 # A block with at most this many directory texts is compared directly, a larger one is indexed.
 SMALL_BLOCK = 32
 
+# A segment is no use as a key once more than this share of a block's texts have it.
+CROWDED_SHARE = 0.02
+
 
 def similar_pairs(
     probes: DataFrame, directory: DataFrame, chars_per_edit: int, small_block: int = SMALL_BLOCK
@@ -17,49 +20,106 @@ def similar_pairs(
     `probes` has distinct (`block`, `probe`) and `directory` distinct (`block`, `text`). Length is
     that of the longer text. The result has those three columns and the Levenshtein `distance`.
     """
+    allowed = f"int(greatest(length(probe), length(text)) div {chars_per_edit})"
+    pairs = candidate_pairs(probes, directory, chars_per_edit, small_block)
+    return derive(pairs, distance=f"levenshtein(probe, text, {allowed})").where("distance >= 0")
+
+
+def candidate_pairs(
+    probes: DataFrame, directory: DataFrame, per_edit: int, small_block: int = SMALL_BLOCK
+) -> DataFrame:
+    """A superset of the similar pairs, each once. In large blocks they are found by equality.
+
+    Most texts are keyed by whole segments, which is the most selective. But where a segment is a
+    common word, every probe with that word would match. Such texts are keyed by their rarest parts.
+    """
     large = directory.groupBy("block").count().where(f"count > {small_block}")
     direct = probes.join(drop_matching(directory, large, ["block"]), "block")
-    indexed = _pairs_sharing_a_segment(
-        keep_matching(probes, large, ["block"]),
-        keep_matching(directory, large, ["block"]),
-        chars_per_edit,
+    probes = derive(keep_matching(probes, large, ["block"]), own="length(probe)")
+    texts = derive(lookup(directory, large, ["block"], "inner"), size="length(text)")
+
+    segments = derive(_segments(texts, per_edit), segment="substr(text, offset + 1, width)")
+    shares = summarise(segments, ["block", "segment"], holders="count(1)", texts="max(count)")
+    crowded = shares.where(f"holders > greatest({small_block}, {CROWDED_SHARE} * texts)")
+    wordy = keep_matching(segments.where("size div 3 > edits div 2"), crowded, ["block", "segment"])
+    wordy = wordy.select("block", "text", "size").distinct()
+    plain = drop_matching(segments, wordy, ["block", "text"])
+    indexed = _sharing_a_segment(probes, plain, per_edit).union(
+        _near_a_rare_trigram(probes, wordy, per_edit)
     )
-    allowed = f"int(greatest(length(probe), length(text)) div {chars_per_edit})"
+    return direct.unionByName(indexed.distinct())
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return derive(pairs, distance=f"levenshtein(probe, text, {allowed})").where("distance >= 0")
 
-    return verified(direct).unionByName(verified(indexed).distinct())
+def _segments(sized: DataFrame, per_edit: int) -> DataFrame:
+    cut = derive(
+        derive(sized, edits=f"int(size div {per_edit - 1})"), n="explode(sequence(0, edits))"
+    )
+    return derive(
+        cut,
+        offset="int(n * size div (edits + 1))",
+        width="int((n + 1) * size div (edits + 1) - n * size div (edits + 1))",
+    )
+
 
+def _partner_lengths(length: str, per_edit: int) -> str:
+    shorter, longer = f"int({length} div {per_edit})", f"int({length} div {per_edit - 1})"
+    return f"explode(sequence({length} - {shorter}, {length} + {longer}))"
 
-def _pairs_sharing_a_segment(probes: DataFrame, directory: DataFrame, per_edit: int) -> DataFrame:
-    """A superset of the similar pairs, found by equality (Li et al., "Pass-Join", 2011).
+
+def _sharing_a_segment(probes: DataFrame, segments: DataFrame, per_edit: int) -> DataFrame:
+    """Pairs by an intact segment (Li et al., "Pass-Join", 2011).
 
     A text that may take `edits` edits is cut into `edits` + 1 segments. In any similar probe, some
     segment n (from 0) is intact, with at most n edits before it and `edits` - n after it, which
     leaves few places to look.
     """
-
-    def segments(sized: DataFrame) -> DataFrame:
-        cut = derive(
-            derive(sized, edits=f"int(size div {per_edit - 1})"), n="explode(sequence(0, edits))"
-        )
-        return derive(
-            cut,
-            offset="int(n * size div (edits + 1))",
-            width="int((n + 1) * size div (edits + 1) - n * size div (edits + 1))",
-        )
-
-    stored = segments(derive(directory, size="length(text)")).selectExpr(
-        "block", "text", "xxhash64(size, n, substr(text, offset + 1, width)) AS segment"
-    )
-    sizes = f"sequence(own - int(own div {per_edit}), own + int(own div {per_edit - 1}))"
+    stored = segments.selectExpr("block", "text", "xxhash64(size, n, segment) AS key")
     places = derive(
-        segments(derive(derive(probes, own="length(probe)"), size=f"explode({sizes})")),
+        _segments(derive(probes, size=_partner_lengths("own", per_edit)), per_edit),
         low="greatest(0, offset - n, offset + own - size - (edits - n))",
         high="least(own - width, offset + n, offset + own - size + (edits - n))",
     ).where("low <= high")
     sought = derive(places, offset="explode(sequence(low, high))").selectExpr(
-        "block", "probe", "xxhash64(size, n, substr(probe, offset + 1, width)) AS segment"
+        "block", "probe", "xxhash64(size, n, substr(probe, offset + 1, width)) AS key"
+    )
+    return sought.join(stored, ["block", "key"]).select("block", "probe", "text")
+
+
+def _near_a_rare_trigram(probes: DataFrame, texts: DataFrame, per_edit: int) -> DataFrame:
+    """Pairs by a prefix filter on trigrams in order of rarity.
+
+    Of a text's `edits` / 2 + 1 rarest disjoint trigrams, one takes at most one edit. Two of its
+    letters then stand in the probe, adjacent or around the replaced one, and have moved no further
+    than the other edits allow. The join is on those letters and a coarse `zone` of their position.
+    """
+    trigrams = derive(
+        derive(texts, offset="explode(sequence(0, size - 3, 3))"),
+        trigram="substr(text, offset + 1, 3)",
+    )
+    counts = summarise(trigrams, ["block", "trigram"], holders="count(1)")
+    ranked = derive(
+        lookup(trigrams, counts, ["block", "trigram"]),
+        rarer="row_number() OVER (PARTITION BY block, text ORDER BY holders, offset) - 1",
+    )
+    prefixes = derive(
+        derive(ranked, own=_partner_lengths("size", per_edit)),
+        edits=f"greatest(size, own) div {per_edit}",
+        outer_letters="left(trigram, 1) || right(trigram, 1)",
+    ).where("rarer <= edits div 2")
+    remains = """stack(4, left(trigram, 2), 1, offset, right(trigram, 2), 1, offset + 1,
+                       outer_letters, 1, offset, outer_letters, 2, offset) AS (letters, gap, was)"""
+    zone = f"({{}} div (own div {per_edit} + 1))".format
+    reach = derive(
+        prefixes.selectExpr("block", "text", "size", "own", "edits", remains),
+        low="greatest(0, was + ceil((own - size - edits) / 2))",
+        high="greatest(0, was + floor((own - size + edits) / 2))",
+    )
+    stored = derive(reach, zone=f"explode(sequence({zone('low')}, {zone('high')}))")
+    places = derive(derive(probes, at="explode(sequence(0, own - 1))"), gap="explode(array(1, 2))")
+    sought = derive(
+        places.where("at + gap < own"),
+        letters="substr(probe, at + 1, 1) || substr(probe, at + gap + 1, 1)",
+        zone=zone("at"),
     )
-    return sought.join(stored, ["block", "segment"]).drop("segment")
+    met = sought.join(stored, ["block", "own", "letters", "gap", "zone"])
+    return met.where("at BETWEEN low AND high").select("block", "probe", "text")

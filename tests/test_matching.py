@@ -2,6 +2,9 @@
 
 import io
 import json
+import random
+import string
+import time
 import urllib.request
 import uuid
 
@@ -9,8 +12,10 @@ import pytest
 
 from jobledger.matching.enrich import attach_listings, request_states, write_unanswered
 from jobledger.matching.fuzzy import DirectoryMatcher
-from jobledger.matching.resolver import LOOKUP, LiveMatcher, StoredAnswers, http_matcher
+from jobledger.matching.resolver import LOOKUP, CallPolicy, LiveMatcher, StoredAnswers, http_matcher
 from jobledger.matching.responses import store_responses
+from jobledger.models import listing_matcher
+from jobledger.operators.similarity import candidate_pairs, similar_pairs
 from jobledger.sources.store import TableStore
 from jobledger.sources.tables import read_table
 from tests import serial_model as model
@@ -53,6 +58,72 @@ def test_a_matcher_error_leaves_no_lookup_table(spark, location):
     assert not TableStore(spark, location).has(LOOKUP)
 
 
+def test_a_matcher_that_fails_once_is_asked_again_and_calls_overlap(spark, location):
+    failed, under_way = set(), []
+
+    def matcher(request):
+        if request["name"] not in failed:
+            failed.add(request["name"])
+            raise TimeoutError
+        under_way.append(request)
+        time.sleep(0.2)
+        return {"listingId": request["name"], "score": len(under_way), "notes": under_way.pop()}
+
+    policy = CallPolicy(tasks=1, calls_per_task=3, attempts=2, first_pause=0.01)
+    live = LiveMatcher(matcher, location, policy)
+    found = dict(listings_found(adverts_of(spark, *"ABCDEFG"), live))
+    assert list(found) == list("ABCDEFG") and 1 < max(found.values()) <= 3
+
+
+def test_a_common_word_does_not_pair_a_whole_postcode(spark):
+    rng = random.Random(0)
+
+    def misspelt(name):
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(name))
+            name = name[:at] + rng.choice(["", "q", "q" + name[at]]) + name[at + 1 :]
+        return name
+
+    names = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(1100)]
+    names = [f"{name} community church" for name in names]
+    sides = {"probe": names[600:] + [*map(misspelt, names[:100])], "text": names[:600]}
+    probes, directory = (
+        spark.createDataFrame([(1, name) for name in set(side)], f"block INT, {column} STRING")
+        for column, side in sides.items()
+    )
+    assert candidate_pairs(probes, directory, 5).count() < 0.1 * 600 * 600
+    distances = probes.join(directory, "block").selectExpr("*", "levenshtein(probe, text) AS edits")
+    expected = distances.where("5 * edits <= greatest(length(probe), length(text))").collect()
+    assert len(expected) > 60
+    assert sorted(similar_pairs(probes, directory, 5).collect()) == sorted(expected)
+
+
+def test_every_agreement_pattern_in_the_directory_is_scored(spark):
+    rng = random.Random(1)
+
+    def employer():
+        name = "".join(map(rng.choice, (["harbour", "hilltop"], "abcd", ["mills", "works"])))
+        places = {field: rng.choice("12") for field in ("postcode", "street", "region_locality")}
+        return {"name": name, **places}
+
+    def pattern(*pair):
+        views = [(name, name[:7], name[-5:], *places) for name, *places in map(dict.values, pair)]
+        return sum((ours == theirs) << bit for bit, (ours, theirs) in enumerate(zip(*views)))
+
+    requests, listings = [employer() for _ in range(30)], [employer() for _ in range(60)]
+    found = listing_matcher._candidates(
+        frame(spark, "match_responses", [{**row, "call_id": n} for n, row in enumerate(requests)]),
+        "call_id",
+        frame(spark, "listings", [{**listings[n], "listing_id": f"{n:02}"} for n in range(60)]),
+    ).collect()
+    for number, request in enumerate(requests):
+        patterns = [pattern(request, listing) for listing in listings]
+        scored = {row.agreement: int(row.listing_id) for row in found if row.call_id == number}
+        assert all(patterns.index(agreement) == at for agreement, at in scored.items())
+        best = {p for p in patterns if not any(p != other and p & other == p for other in patterns)}
+        assert best <= scored.keys()
+
+
 def test_the_http_matcher_posts_the_request_and_reads_results(monkeypatch):
     def answer(call, timeout):
         return io.StringIO(json.dumps({"results": {"listingId": json.loads(call.data)["name"]}}))
