@@ -88,16 +88,19 @@ WITH adverts AS (
     SELECT website, url, crawl_date, max({sql.posted_day("postedDate")}) AS posted,
         min(employmentType) AS employmentType
     FROM daily_crawls WHERE url IS NOT NULL GROUP BY ALL),
-weeks AS (
-    SELECT a.employmentType, ((a.crawl_date - a.posted) // 7)::INTEGER AS week,
-        sum(visit.crawl_date - a.crawl_date)::BIGINT AS days_at_risk,
-        count(*) FILTER (later.url IS NULL) AS ended
+whole AS (
+    SELECT website, crawl_date FROM daily_crawls GROUP BY website, crawl_date
+    QUALIFY 2 * count(*) >= median(count(*)) OVER (PARTITION BY website)),
+followed AS (
+    SELECT a.*, later.crawl_date AS seen_next, coalesce(later.crawl_date, whole.crawl_date) AS until
     FROM adverts a
-    ASOF JOIN (SELECT DISTINCT website, crawl_date FROM daily_crawls) visit
-      ON a.website = visit.website AND a.crawl_date < visit.crawl_date
-    LEFT JOIN adverts later
-      ON later.website = a.website AND later.url = a.url AND later.crawl_date = visit.crawl_date
-    WHERE a.posted <= a.crawl_date GROUP BY ALL)
+    ASOF LEFT JOIN whole ON a.website = whole.website AND a.crawl_date < whole.crawl_date
+    ASOF LEFT JOIN adverts later
+      ON a.website = later.website AND a.url = later.url AND a.crawl_date < later.crawl_date),
+weeks AS (
+    SELECT employmentType, ((crawl_date - posted) // 7)::INTEGER AS week,
+        sum(until - crawl_date)::BIGINT AS days_at_risk, count(*) - count(seen_next) AS ended
+    FROM followed WHERE posted <= crawl_date AND until IS NOT NULL GROUP BY ALL)
 SELECT *, product(exp(-7 * ended / days_at_risk)) OVER (PARTITION BY employmentType ORDER BY week)
     AS survival
 FROM weeks"""

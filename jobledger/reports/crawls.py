@@ -78,8 +78,10 @@ def presence_spells(crawls: DataFrame) -> DataFrame:
 def life_table(crawls: DataFrame) -> DataFrame:
     """How fast dated adverts go offline, by employment type and `week` of age.
 
-    An advert is at risk from one crawl of its site to the next, and has `ended` if that one lacks
-    it. `survival` is the share that outlasts the week, with no risk assumed in unobserved weeks.
+    An advert is at risk from one sighting to the next, so dropping out for a while is no ending.
+    After its last sighting it has `ended` by the site's next whole crawl. A crawl that was cut
+    short, to under half the site's median size, says nothing about the adverts it lacks.
+    `survival` is the share that outlasts the week, with no risk assumed in unobserved weeks.
     """
     visit = ["website", "url", "crawl_date"]
     dated = derive(crawls.dropna(subset=visit), posted=posted_day("postedDate"))
@@ -88,12 +90,24 @@ def life_table(crawls: DataFrame) -> DataFrame:
         seen_next=f"lead(crawl_date) {_by_date('website', 'url')}",
         week="int(datediff(crawl_date, posted) div 7)",
     )
-    followed = lookup(sightings, _site_calendar(crawls), ["website", "crawl_date"])
+    sizes = derive(
+        summarise(crawls, ["website", "crawl_date"], size="count(1)"),
+        whole="2 * size >= median(size) OVER (PARTITION BY website)",
+    )
+    calendar = derive(
+        sizes,
+        next_whole="""min(if(whole, crawl_date, NULL)) OVER (PARTITION BY website
+                      ORDER BY crawl_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+    )
+    followed = derive(
+        lookup(sightings, calendar, ["website", "crawl_date"]),
+        until="coalesce(seen_next, next_whole)",
+    )
     weeks = summarise(
-        followed.where("next_date IS NOT NULL AND posted <= crawl_date"),
+        followed.where("until IS NOT NULL AND posted <= crawl_date"),
         ["employmentType", "week"],
-        days_at_risk="sum(datediff(next_date, crawl_date))",
-        ended="count_if(NOT seen_next <=> next_date)",
+        days_at_risk="sum(datediff(until, crawl_date))",
+        ended="count_if(seen_next IS NULL)",
     )
     hazard = "sum(7 * ended / days_at_risk) OVER (PARTITION BY employmentType ORDER BY week)"
     return derive(weeks, survival=f"exp(-{hazard})")

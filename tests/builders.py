@@ -85,6 +85,13 @@ def deliver(folder, name, rows):
     return str(table)
 
 
+def tables_in(folder, **tables):
+    """A data folder with the given rows, and none in the other tables."""
+    for name in TABLES:
+        deliver(folder, name, tables.get(name, []))
+    return str(folder)
+
+
 def rows_of(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
