@@ -1,7 +1,18 @@
-"""Strict reading and complete writing of JSON text."""
+"""Strict reading and complete writing of JSON text.
+
+`from_json` overlooks whatever follows the first value, passes fractions through a double, and in a
+string field cannot tell 7 from "7". A variant would keep types but has a size limit. So the text is
+marked up before it is parsed, with a random word that no input can know, and every field is text.
+"""
+
+import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from jobledger.schemas import TEXT, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -10,35 +21,85 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_SECRET = f"x{uuid.uuid4().hex}"
+
+# Everything up to the next number, outside strings, that is not a short integer; then that number.
+_NEXT_LONG_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
+
+
+def _however_escaped(characters: str) -> str:
+    escapes = "|".join(f"{ord(character):04x}" for character in characters)
+    return rf"(?:[{re.escape(characters)}]|\\u(?i:{escapes}))"
+
 
-def json_object(text: str, schema: str) -> Column:
-    """The SQL expression `text` as a value of `schema`, a struct or map type.
+# The opening quote of a string that starts like another type of value, or with an apostrophe.
+_AMBIGUOUS_STRING = r'"(?<!\\")(?={}|{}"|{}")'.format(
+    _however_escaped("{[-0123456789'"),
+    *("".join(map(_however_escaped, word)) for word in ("true", "false")),
+)
 
-    The result is null unless the text is exactly one complete JSON object of that shape. A string
-    field takes any value: strings as they are, anything else as compact JSON text.
 
-    `from_json` alone overlooks whatever follows the first value, so the text is parsed as the
-    first of two array items. The result is a one-row generator, to be used as a whole column of
-    `select` or `withColumn`: Catalyst would otherwise copy the parse into every filter on it.
+def json_object(
+    text: str, schema: StructType | MapType, typed: bool = False, accept: str = "true"
+) -> Column:
+    """The SQL expression `text` as a value of `schema`, whose leaves must all be strings.
+
+    The result is null unless the text is exactly one complete JSON object of that shape, and the
+    SQL condition `accept` holds for it as `it`. A leaf takes any value of any size: a string as it
+    is, anything else as compact JSON text in which numbers keep their digits. If `typed`, read the
+    leaves with `json_type` and `json_value`.
+
+    The result is a one-row generator, to be used as a whole column of `select` or `withColumn`:
+    Catalyst would otherwise copy the parse into every filter on it.
     """
-    wrapped = F.expr(f"""concat('{{"items":[', {text}, ',null]}}')""")
-    parsed = F.from_json(wrapped, f"items ARRAY<{schema}>, error STRING", _STRICT)
+    marked = F.regexp_replace(F.expr(text), _NEXT_LONG_NUMBER, f'$1"{_SECRET}$2"')
+    if typed:
+        marked = F.regexp_replace(marked, _AMBIGUOUS_STRING, f"\"'{_SECRET}")
+    # Only a text that is exactly one value leaves the sentinel as the second item of this array.
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), marked, F.lit(f',{{"{_SECRET}":{{}}}}]}}'))
+    item = schema if isinstance(schema, MapType) else struct_of(schema, **{_SECRET: TEXT})
+    parsed = F.from_json(wrapped, struct_of(**{_SECRET: ArrayType(item)}, error=TEXT), _STRICT)
 
     def only_item(result: Column) -> Column:
-        items = result["items"]
-        return F.when(F.isnull(result["error"]) & (F.array_size(items) == 2), F.get(items, 0))
+        items = result[_SECRET]
+        whole = F.isnull(result["error"]) & F.isnotnull(F.get(items, 1)[_SECRET])
+        return F.when(whole, _unmarked(F.get(items, 0), schema))
+
+    objects = F.transform(F.array(parsed), only_item)
+    return F.explode_outer(F.call_function("filter", objects, F.expr(f"it -> {accept}")))
 
-    return F.explode(F.transform(F.array(parsed), only_item))
 
+def _unmarked(value: Column, kind: DataType) -> Column:
+    """`value` without its marks, except for an apostrophe at the very start of a leaf."""
+    if isinstance(kind, StructType):
+        fields = (_unmarked(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, item: _unmarked(item, kind.valueType))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _unmarked(item, kind.elementType))
+    marks = f"""^('){_SECRET}|'{_SECRET}|"?{_SECRET}([^"]*)"?"""
+    restored = F.regexp_replace(value, marks, "$1$2")
+    return F.when(value.contains(_SECRET), restored).otherwise(value)
 
-def json_type(variant: str) -> str:
-    """SQL for the JSON type of a variant: string, number, boolean, array, object or null.
+
+def json_type(leaf: str) -> str:
+    """SQL for the JSON type of a typed leaf: string, number, boolean, array, object or null.
 
     An absent member is 'null' too.
     """
-    return f"""CASE left(coalesce(schema_of_variant({variant}), 'VOID'), 4)
-                   WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'ARRA' THEN 'array'
-                   WHEN 'OBJE' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    return f"""CASE WHEN {leaf} IS NULL THEN 'null' WHEN {leaf} IN ('true', 'false') THEN 'boolean'
+                    WHEN startswith({leaf}, '[') THEN 'array'
+                    WHEN startswith({leaf}, '{{') THEN 'object'
+                    WHEN left({leaf}, 1) RLIKE '[-0-9]' THEN 'number' ELSE 'string' END"""
+
+
+def json_value(leaf: str) -> str:
+    """SQL for the text of a typed leaf, without the apostrophe that marks an ambiguous string."""
+    return f"if(startswith({leaf}, chr(39)), substr({leaf}, 2), {leaf})"
 
 
 def json_document(*columns: Column | str) -> Column:

@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from jobledger.functions.json_text import json_object, json_type
+from jobledger.functions.json_text import json_object, json_type, json_value
 from jobledger.operators.columns import derive
 from jobledger.operators.dedup import first_per_key
-from jobledger.schemas import MATCH_ANSWER, REQUEST_KEY
+from jobledger.schemas import MATCH_ANSWER, MATCH_EVIDENCE, REQUEST_KEY, TEXT, struct_of
 from jobledger.sources.store import TableStore
 
-REPLY_SCHEMA = """STRUCT<results: STRUCT<
-    listingId: STRING, score: VARIANT, textMatch: STRING, near: STRING, notes: STRING>>"""
-
-# `listingId` with its JSON type intact, for the few cases in which its text is not enough.
-_TYPED_ID = "from_json(response, 'results STRUCT<listingId: VARIANT>').results.listingId"
+REPLY_SCHEMA = struct_of(
+    results=struct_of(listingId=TEXT, **dict.fromkeys(MATCH_EVIDENCE.names, TEXT))
+)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -22,22 +21,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     `kind` is 'single', 'several' or 'no_match', or 'failed' with all other new columns null if the
     response is not one complete JSON object with an object `results`.
     """
-    parsed = derive(responses, reply=json_object("response", REPLY_SCHEMA))
-    listing = "reply.results.listingId"
-    is_list = f"startswith({listing}, '[') AND {json_type(_TYPED_ID)} = 'array'"
+    return _with_replies(responses).drop("reply")
+
+
+def _with_replies(responses: DataFrame) -> DataFrame:
+    listing, score = "reply.results.listingId", "reply.results.score"
     return derive(
-        parsed,
+        derive(responses, reply=json_object("response", REPLY_SCHEMA, typed=True)),
         kind=f"""CASE WHEN reply.results IS NULL THEN 'failed'
-                      WHEN coalesce({listing}, '') = '' THEN 'no_match'
-                      WHEN {is_list} THEN if({listing} = '[]', 'no_match', 'several')
-                      ELSE 'single' END""",
-        listingId=f"if(reply.results IS NULL, NULL, coalesce({listing}, ''))",
-        score=f"""if({json_type("reply.results.score")} = 'number',
-                     try_cast(reply.results.score AS DOUBLE), NULL)""",
-        textMatch="reply.results.textMatch",
-        near="reply.results.near",
-        notes="reply.results.notes",
-    ).drop("reply")
+                      WHEN coalesce({listing}, '') IN ('', '[]') THEN 'no_match'
+                      WHEN {json_type(listing)} = 'array' THEN 'several' ELSE 'single' END""",
+        listingId=f"if(reply.results IS NULL, NULL, coalesce({json_value(listing)}, ''))",
+        score=f"if({json_type(score)} = 'number', try_cast({score} AS DOUBLE), NULL)",
+        **{name: json_value(f"reply.results.{name}") for name in ("textMatch", "near", "notes")},
+    )
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:
@@ -53,11 +50,15 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def answered_listings(responses: DataFrame) -> DataFrame:
     """One row per usable call and `listing_id` that it names, alone or in a list."""
-    typed = derive(usable_answers(responses), value=_TYPED_ID)
+    listing = "reply.results.listingId"
+    is_list = f"{json_type(listing)} = 'array'"
+    wrapped = f"""if({is_list}, '{{"ids":' || listingId || '}}', NULL)"""
+    listed = json_object(wrapped, struct_of(ids=ArrayType(TEXT)), typed=True)
     items = derive(
-        typed, item="explode(coalesce(try_cast(value AS ARRAY<VARIANT>), array(value)))"
-    ).where(f"{json_type('item')} IN ('string', 'number')")
-    return derive(items, listing_id="string(item)").where("listing_id <> ''").drop("value", "item")
+        derive(_with_replies(responses), listed=listed),
+        item=f"explode(coalesce(listed.ids, array({listing})))",
+    ).where(f"{json_type('item')} IN ('string', 'number') AND item <> ''")
+    return derive(items, listing_id=json_value("item")).drop("reply", "listed", "item")
 
 
 def store_responses(responses: DataFrame, location: str) -> TableStore:

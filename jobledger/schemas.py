@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, LONG, DATE, TIME = StringType(), LongType(), DateType(), TimestampType()
+TEXT_MAP = MapType(TEXT, TEXT)
 
 
 def struct_of(*parts: StructType, **fields: DataType) -> StructType:
@@ -56,6 +58,8 @@ ADVERT = struct_of(
 EXTRA_COLUMNS = ("employmentType",)
 SCRAPED_ADVERT = struct_of(ADVERT, **dict.fromkeys(EXTRA_COLUMNS, TEXT))
 ADVERT_COLUMNS = tuple(SCRAPED_ADVERT.names)
+# Holds, as a JSON object, the extra cells of a message row whose names cannot be table columns.
+OTHER_COLUMNS = "otherColumns"
 
 MATCH_EVIDENCE = struct_of(score=DoubleType(), textMatch=TEXT, near=TEXT, notes=TEXT)
 MATCH_REQUEST = struct_of(**dict.fromkeys(REQUEST_KEY, TEXT))

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobledger.functions.json_text import json_document, json_object
+from jobledger.functions.json_text import json_document, json_object, json_type, json_value
 from jobledger.functions.times import real_date
 from jobledger.operators.columns import derive
 from jobledger.operators.ordering import with_position
-from jobledger.schemas import ACTIVE, EXPIRED, JOB
+from jobledger.schemas import ACTIVE, EXPIRED, JOB, TEXT, struct_of
 from jobledger.sources.scratch import Scratch
 
 # Older dumps call `scrapeDate` `scrape_date`. Only for `timestamp` does the JSON type matter.
-DOCUMENT_SCHEMA = "STRUCT<{}, scrape_date: STRING>".format(
-    ", ".join(f"{name}: {'VARIANT' if name == 'timestamp' else 'STRING'}" for name in JOB.names)
-)
+DOCUMENT_SCHEMA = struct_of(**dict.fromkeys(JOB.names, TEXT), scrape_date=TEXT)
 
 
 def read_json_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
@@ -35,12 +33,11 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     `status` is 'blank', 'corrupt', 'no_id' or 'ok'. The columns are null unless it is 'ok', and
     `doc` is kept only where it is not. One bad field never spoils the rest of its line.
     """
-    parsed = derive(lines, fields=json_object("doc", DOCUMENT_SCHEMA))
-    values = {name: f"fields.{name}" for name in JOB.names}
-    values["timestamp"] = (
-        "if(schema_of_variant(fields.timestamp) = 'BIGINT', bigint(fields.timestamp), NULL)"
-    )
-    values["scrapeDate"] = "coalesce(fields.scrapeDate, fields.scrape_date)"
+    parsed = derive(lines, fields=json_object("doc", DOCUMENT_SCHEMA, typed=True))
+    values = {name: json_value(f"fields.{name}") for name in JOB.names}
+    is_number = f"{json_type('fields.timestamp')} = 'number'"
+    values["timestamp"] = f"if({is_number}, try_cast(fields.timestamp AS BIGINT), NULL)"
+    values["scrapeDate"] = json_value("coalesce(fields.scrapeDate, fields.scrape_date)")
     return parsed.selectExpr(
         "line_id",
         """CASE WHEN coalesce(doc, '') = '' THEN 'blank' WHEN fields IS NULL THEN 'corrupt'

@@ -13,6 +13,7 @@ from jobledger.functions.listing_ids import named_listing_ids, respelt_listing_i
 from jobledger.functions.text import PADDING, descending_text, spelling_key, stripped
 from jobledger.functions.times import clock_format, epoch_millis, real_date
 from jobledger.sources.messages import decode_adverts
+from jobledger.schemas import TEXT, struct_of
 from tests.builders import envelope, frame, message
 
 
@@ -86,7 +87,7 @@ def test_only_one_complete_json_object_is_accepted(spark):
     broken = [None, "", "null", "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},{}']
     broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1,"b":[1,,2]}', '{"a":1}]}']
     cases = {' {"a": [1, "x"]}\n': ('[1,"x"]',), '{"a":"007"}': ("007",), '{"A":1}': (None,)}
-    assert_maps(spark, json_object("text", "STRUCT<a: STRING>"), cases | dict.fromkeys(broken))
+    assert_maps(spark, json_object("text", struct_of(a=TEXT)), cases | dict.fromkeys(broken))
 
 
 def test_listing_id_spellings(spark):
