@@ -15,18 +15,20 @@ from jobledger.matching.enrich import Answers
 from jobledger.matching.fuzzy import DirectoryMatcher
 from jobledger.matching.resolver import LiveMatcher, StoredAnswers, http_matcher
 from jobledger.matching.responses import latest_answers
-from jobledger.plans.ingest import ingest
+from jobledger.models import listing_matcher
+from jobledger.plans import maintenance
+from jobledger.plans.ingest import SITE_GUARD, ingest, spared_sites
 from jobledger.plans.messages import backfill, serve_request
 from jobledger.plans.publish import publish, settle
 from jobledger.plans.reconcile import reconcile, replay
 from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Rules, Run
 from jobledger.queries.catalogue import all_queries
-from jobledger.schemas import EXTRA_COLUMNS, JOBS, POSTEDJOBS, TABLES
+from jobledger.schemas import JOBS, POSTEDJOBS
 from jobledger.session import build_session
 from jobledger.sources.files import write_parquet
 from jobledger.sources.ledger import Ledger
-from jobledger.sources.scratch import Scratch
-from jobledger.sources.tables import read_snapshot, stream_files
+from jobledger.sources.scratch import Scratch, releasing_scratch
+from jobledger.sources.tables import read_checked_table, read_snapshot, stream_messages
 from jobledger.streaming.crawls import start_reconciling_crawls
 from jobledger.streaming.messages import reconcile_in_groups, start_reconciling
 from jobledger.streaming.runner import StreamJob
@@ -38,7 +40,7 @@ RULES = {"standard": STANDARD, "idempotent": IDEMPOTENT, "by-url": BY_URL}
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(path)
+    return read_checked_table(spark, path, table)
 
 
 def _answer_source(spark: SparkSession, args: Arguments, scratch: Scratch) -> Answers | None:
@@ -65,6 +67,7 @@ def _run_report(ledger: Ledger, args: Arguments) -> Report:
         **run.asDict(),
         "anything_inserted": bool(run.jobs_inserted or run.posted_inserted),
         "anything_modified": bool(run.jobs_modified or run.posted_modified),
+        "spared_sites": spared_sites(ledger).count() if ledger.has(SITE_GUARD) else 0,
     }
 
 
@@ -77,7 +80,8 @@ def _status(spark: SparkSession, args: Arguments) -> Report:
 def _create(spark: SparkSession, args: Arguments) -> Report:
     """Start a ledger from existing Parquet tables."""
     paths = {JOBS: args.jobs, POSTEDJOBS: args.postedjobs}
-    Ledger.create(spark, args.ledger, **{name: path for name, path in paths.items() if path})
+    tables = {name: path for name, path in paths.items() if path}
+    Ledger.create(spark, args.ledger, args.buckets, **tables)
     return _status(spark, args)
 
 
@@ -115,13 +119,13 @@ def _replay(spark: SparkSession, args: Arguments) -> Report:
 def _request(spark: SparkSession, args: Arguments) -> Report:
     """Serve one direct request."""
     payload = args.payload.read_text(encoding="utf-8") if args.payload else None
-    reply = serve_request(spark, args.ledger, args.answers, args.request, payload, args.extras)
+    reply = serve_request(spark, args.ledger, args.answers, args.request, payload)
     return reply.asDict()
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> Report:
     """Apply archived messages. Without a source of answers, only ingest them."""
-    backfill(_read(spark, "bus_messages", args.input), args.ledger, args.answers, args.extras)
+    backfill(_read(spark, "bus_messages", args.input), args.ledger, args.answers)
     return _status(spark, args)
 
 
@@ -130,19 +134,21 @@ def _stream_job(args: Arguments) -> StreamJob:
 
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
-    return stream_files(spark, args.input, TABLES["bus_messages"], args.files_per_batch)
+    options = dict(args.options)
+    if args.files_per_batch:
+        options["maxFilesPerTrigger"] = args.files_per_batch
+    return stream_messages(spark, args.input, args.format, **options)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> Report:
-    """Follow a folder of messages, publishing after each. Without answers, only ingest."""
-    query = start_reconciling(_messages(spark, args), _stream_job(args), args.answers, args.extras)
-    query.awaitTermination()
+    """Follow a source of messages, publishing after each. Without answers, only ingest."""
+    start_reconciling(_messages(spark, args), _stream_job(args), args.answers).awaitTermination()
     return _status(spark, args)
 
 
 def _stream_grouped(spark: SparkSession, args: Arguments) -> Report:
-    """Follow a folder of messages, publishing once per micro-batch."""
-    reconcile_in_groups(_messages(spark, args), _stream_job(args), args.answers, args.extras)
+    """Follow a source of messages, publishing once per micro-batch."""
+    reconcile_in_groups(_messages(spark, args), _stream_job(args), args.answers)
     return _status(spark, args)
 
 
@@ -155,6 +161,50 @@ def _stream_crawls(spark: SparkSession, args: Arguments) -> Report:
     return _status(spark, args)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> Report:
+    """Merge a JSON-lines dump into the raw history by id."""
+    return _run_report(maintenance.merge(spark, args.ledger, args.dump, _run(args)), args)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> Report:
+    """Expire old advert versions that were left active."""
+    return _run_report(maintenance.repair(spark, args.ledger, _run(args)), args)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> Report:
+    """Flag the published rows whose URL has vanished, publishing nothing."""
+    return _run_report(maintenance.expire(spark, args.ledger, _run(args)), args)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> Report:
+    """Give active published rows the listing that the matcher names now."""
+    return _run_report(maintenance.refresh(spark, args.ledger, args.answers, _run(args)), args)
+
+
+def _retire(spark: SparkSession, args: Arguments) -> Report:
+    """Take down all adverts of some websites, and publish other sites' copies in their place."""
+    sites = spark.createDataFrame([(site,) for site in args.websites], "website STRING")
+    return _run_report(maintenance.retire(sites, args.ledger, args.answers, _run(args)), args)
+
+
+def _train_matcher(spark: SparkSession, args: Arguments) -> Report:
+    """Learn a listing model from the matcher's log, and save it."""
+    responses, listings = _matching_inputs(spark, args)
+    evaluation = listing_matcher.train(responses, listings, args.model, Scratch(spark))
+    return {"model": args.model, "held_out_accuracy": evaluation.accuracy}
+
+
+def _predict_listings(spark: SparkSession, args: Arguments) -> Report:
+    """Apply a saved listing model to the active employers that the matcher has not answered."""
+    jobs = Ledger.existing(spark, args.ledger).unexpired(JOBS)
+    result = listing_matcher.predict_unanswered(jobs, *_matching_inputs(spark, args), args.model)
+    return {"rows": write_parquet(spark, result, args.output).count, "output": args.output}
+
+
+def _matching_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, "match_responses", args.call_log), _read(spark, "listings", args.directory)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> Report:
     """Move expired rows to the archive, and list the folders that are no longer in use."""
     ledger = Ledger(spark, args.ledger)
@@ -205,18 +255,32 @@ def _rule_options(parser: Parser) -> None:
     )
 
 
-def _payload_options(parser: Parser) -> None:
+def _model_options(parser: Parser) -> None:
+    parser.add_argument("model", help="the folder that holds the listing model")
+    parser.add_argument("--call-log", required=True, help="the Parquet log of matcher calls")
+    parser.add_argument("--directory", required=True, help="the Parquet directory of employers")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _source_options(parser: Parser) -> None:
+    parser.add_argument("input", nargs="?", help="the folder to follow, for a source of files")
+    parser.add_argument("--format", default="parquet", help="parquet, json or any Spark source")
     parser.add_argument(
-        "--extra-columns",
-        dest="extras",
-        nargs="*",
-        default=EXTRA_COLUMNS,
-        help="payload columns to keep besides the declared ones",
+        "--option",
+        dest="options",
+        action="append",
+        type=_setting,
+        default=[],
+        metavar="KEY=VALUE",
+        help="passed on to the source; may be repeated",
     )
 
 
 def _stream_options(parser: Parser) -> None:
-    _input_options(parser)
     parser.add_argument("--checkpoint", required=True, help="where the stream keeps its place")
     parser.add_argument("--interval", help="such as '1 minute'; without it, drain and stop")
     parser.add_argument("--files-per-batch", type=int)
@@ -236,11 +300,14 @@ def build_parser() -> Parser:
     commands = parser.add_subparsers(required=True, metavar="command")
     optional_answers = partial(_answer_options, required=False)
 
-    def command(action: Callable[..., Report], *options: Callable[[Parser], None]) -> Parser:
+    def command(
+        action: Callable[..., Report], *options: Callable[[Parser], None], on_ledger: bool = True
+    ) -> Parser:
         name = action.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
-        sub.add_argument("ledger", help="the folder that holds the ledger")
+        if on_ledger:
+            sub.add_argument("ledger", help="the folder that holds the ledger")
         for add_to in options:
             add_to(sub)
         return sub
@@ -248,19 +315,27 @@ def build_parser() -> Parser:
     create = command(_create)
     create.add_argument("--jobs", help="the raw history")
     create.add_argument("--postedjobs", help="the published table")
+    create.add_argument("--buckets", type=int, help="folders per table; more suit larger tables")
     command(_ingest, _input_options, _run_options, _rule_options)
     command(_publish, _run_options, _rule_options, _answer_options)
     command(_settle, _run_options, _answer_options)
     command(_reconcile, _input_options, _run_options, _rule_options, _answer_options)
     command(_replay, _input_options, _rule_options, _answer_options)
-    request = command(_request, _payload_options, _answer_options)
+    request = command(_request, _answer_options)
     request.add_argument("request", help="the command, normally upsert")
     request.add_argument("--payload", type=Path, help="a file of column-oriented JSON")
-    command(_backfill, _input_options, _payload_options, optional_answers)
-    command(_stream, _stream_options, _payload_options, optional_answers)
-    command(_stream_grouped, _stream_options, _payload_options, _answer_options)
-    crawls = command(_stream_crawls, _stream_options, _answer_options)
+    command(_backfill, _input_options, optional_answers)
+    command(_stream, _source_options, _stream_options, optional_answers)
+    command(_stream_grouped, _source_options, _stream_options, _answer_options)
+    crawls = command(_stream_crawls, _input_options, _stream_options, _answer_options)
     crawls.add_argument("--manifests", required=True, help="where whole crawls are announced")
+    command(_merge, _run_options).add_argument("dump", help="a folder of JSON-lines files")
+    command(_repair, _run_options)
+    command(_expire, _run_options)
+    command(_refresh, _run_options, _answer_options)
+    command(_retire, _run_options, _answer_options).add_argument("websites", nargs="+")
+    command(_train_matcher, _model_options, on_ledger=False)
+    command(_predict_listings, _model_options).add_argument("output", help="a new folder")
     command(_compact)
     command(_status)
     _add_query_command(commands)
@@ -271,7 +346,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and print its report as a line of JSON."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    with Scratch(spark) as scratch:
+    with releasing_scratch():
         if "responses" in args:
-            args.answers = _answer_source(spark, args, scratch)
+            args.answers = _answer_source(spark, args, Scratch(spark))
         print(json.dumps(args.action(spark, args), default=str))

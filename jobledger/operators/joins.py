@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions.keys import quoted
+from jobledger.operators.small import as_small_as
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,7 +22,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aliases = {key: f"_key{index}" for index, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    joined = joined.drop(*aliases.values())
+    return as_small_as(joined, rows, table) if how == "inner" else joined
 
 
 def mark_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobledger.matching.enrich import Answers
 from jobledger.operators.adverts import FINGERPRINTS, tracked
@@ -28,8 +29,10 @@ from jobledger.plans.runs import Run
 from jobledger.schemas import ACTIVE, JOB, LINEAGE, struct_of
 from jobledger.session import in_parallel
 from jobledger.sources.collections import Collection
+from jobledger.sources.ledger import COUNTS, DECIDING_COLUMNS, RUNS
 from jobledger.sources.scratch import Scratch
 from jobledger.sources.store import TableStore
+from jobledger.sources.tables import validate_snapshot
 
 _ONLY_ACTIVE = f"isExpired = '{ACTIVE}'"
 
@@ -45,13 +48,16 @@ def sync_collections(
     """Apply a snapshot to both collections, once per run id, and return the run's four counts."""
     journal = TableStore(snapshot.sparkSession, journal_location)
     _finish(journal, jobs, postedjobs)
-    counts = journal.properties.setdefault("runs", {})
-    if run.id not in counts:
-        counts[run.id] = _decide(journal, snapshot, jobs, postedjobs, answers, run)
-        journal.properties["unfinished"] = True
-        journal.commit()
-        _finish(journal, jobs, postedjobs)
-    return counts[run.id]
+    if journal.has(RUNS):
+        if recorded := journal.read(RUNS).where(F.col("run_id") == run.id).select(*COUNTS).first():
+            return recorded.asDict()
+    counts = _decide(journal, validate_snapshot(snapshot), jobs, postedjobs, answers, run)
+    facts = {"run_id": F.lit(run.id), **{name: f"{count}L" for name, count in counts.items()}}
+    journal.append(RUNS, derive(journal.spark.range(1, numPartitions=1), **facts).drop("id"))
+    journal.properties["unfinished"] = True
+    journal.commit()
+    _finish(journal, jobs, postedjobs)
+    return counts
 
 
 def _decide(
@@ -62,23 +68,35 @@ def _decide(
     answers: Answers,
     run: Run,
 ) -> dict[str, int]:
-    """Read each collection's active documents once, and write the changes to the journal."""
+    """Decide the run on keys, and write its changes to the journal.
+
+    Whole documents are fetched only for the accepted candidates, with every field they have.
+    """
+    declared = struct_of(JOB, LINEAGE)
     with Scratch(journal.spark) as scratch:
-        raw, published = in_parallel(
-            journal.spark,
-            partial(scratch.keep, tracked(jobs.find(struct_of(JOB, LINEAGE), _ONLY_ACTIVE))),
-            partial(scratch.keep, tracked(postedjobs.find(JOB, _ONLY_ACTIVE)).drop("description")),
+
+        def keys_of(collection: Collection) -> DataFrame:
+            active = tracked(collection.find(declared, _ONLY_ACTIVE))
+            return scratch.keep(active.select(*DECIDING_COLUMNS))
+
+        raw, published, fields = in_parallel(
+            journal.spark, partial(keys_of, jobs), partial(keys_of, postedjobs), jobs.fields
         )
         ingest = plan_ingest(snapshot, raw, run)
         counts = _note(journal, "jobs", ingest.inserts, ingest.expiries)
 
-        known = raw.unionByName(journal.read("jobs_inserts"), allowMissingColumns=True)
+        added = journal.read("jobs_inserts")
+        known = raw.union(added.select(*DECIDING_COLUMNS))
         current = drop_matching(known, journal.read("jobs_expiries"), ["_id"])
         differences = scratch.keep(unless_idle(compare(current, published), current))
         accepted = earliest_copies(scratch.keep(find_candidates(published, differences, answers)))
-        inserts = published_rows(known, as_publications(accepted, F.lit(run.id)))
+        further = StructType([field for field in fields if field.name not in declared.names])
+        stored = jobs.find(struct_of(declared, further), _ONLY_ACTIVE)
+        whole = stored.unionByName(added.drop(*FINGERPRINTS), allowMissingColumns=True)
+        inserts = published_rows(whole, as_publications(accepted, F.lit(run.id)))
         at_risk = keep_matching(published, vanished_urls(differences), ["url"])
-        return counts | _note(journal, "posted", inserts, rows_to_expire(at_risk, differences))
+        expiries = rows_to_expire(at_risk, differences)
+        return counts | _note(journal, "posted", inserts.drop(*FINGERPRINTS), expiries)
 
 
 def _note(

@@ -20,7 +20,8 @@ from jobledger.sources.scratch import Scratch
 from jobledger.sources.store import TableStore
 
 
-def _parsed(spark: SparkSession, dump: DataFrame | str, scratch: Scratch) -> DataFrame:
+def parse_dump(spark: SparkSession, dump: DataFrame | str, scratch: Scratch) -> DataFrame:
+    """`parse_documents`, once, for a folder of JSON-lines files or rows of `line_id` and `doc`."""
     lines = read_json_lines(spark, dump, scratch) if isinstance(dump, str) else dump
     return scratch.keep(parse_documents(lines))
 
@@ -32,7 +33,7 @@ def import_dump(spark: SparkSession, dump: DataFrame | str, location: str) -> Ta
     """
     store = TableStore(spark, location)
     with Scratch(spark) as scratch:
-        parsed = _parsed(spark, dump, scratch)
+        parsed = parse_dump(spark, dump, scratch)
         usable = with_proper_types(parsed.where("status = 'ok'")).drop("status", "doc")
         blank = parsed.where("status = 'blank'").select("line_id")
         in_parallel(
@@ -45,13 +46,19 @@ def import_dump(spark: SparkSession, dump: DataFrame | str, location: str) -> Ta
     return store
 
 
+def last_documents(parsed: DataFrame) -> DataFrame:
+    """The usable document on the last line of each `_id`, with the columns of `jobs`."""
+    usable = parsed.where("status = 'ok'")
+    return first_per_key(usable, ["_id"], F.desc("line_id")).select(*JOB.names)
+
+
 def merge_documents(jobs: DataFrame, parsed: DataFrame) -> DataFrame:
     """`jobs` merged by `_id` with parsed documents, and the `action` taken on each row.
 
     The last line of an id counts. An unknown id is 'inserted'. A known row is 'expired' if it is
     active and the dump has it expired, and else 'kept': a dump never reactivates or edits a row.
     """
-    documents = first_per_key(parsed.where("status = 'ok'"), ["_id"], F.desc("line_id"))
+    documents = last_documents(parsed)
     marked = mark_matching(jobs, documents.where(IS_EXPIRED), ["_id"], "dumped_expired")
     expires = f"dumped_expired AND {IS_ACTIVE}"
     stored = derive(
@@ -59,7 +66,7 @@ def merge_documents(jobs: DataFrame, parsed: DataFrame) -> DataFrame:
         action=f"if({expires}, 'expired', 'kept')",
         isExpired=f"if({expires}, '{EXPIRED}', isExpired)",
     ).drop("dumped_expired")
-    added = derive(drop_matching(documents, jobs, ["_id"]).select(*JOB.names), action="'inserted'")
+    added = derive(drop_matching(documents, jobs, ["_id"]), action="'inserted'")
     return stored.unionByName(added, allowMissingColumns=True)
 
 
@@ -67,7 +74,7 @@ def merge_dump(jobs: DataFrame, dump: DataFrame | str, location: str) -> TableSt
     """Write the result of `merge_documents` as `jobs`, together with a `quarantine`."""
     store = TableStore(jobs.sparkSession, location)
     with Scratch(store.spark) as scratch:
-        parsed = _parsed(store.spark, dump, scratch)
+        parsed = parse_dump(store.spark, dump, scratch)
         in_parallel(
             store.spark,
             partial(store.replace, JOBS, merge_documents(jobs, parsed)),

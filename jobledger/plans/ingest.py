@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.adverts import FINGERPRINTS, stamp_new_rows, tracked
-from jobledger.operators.columns import derive
+from jobledger.operators.columns import conform, derive
 from jobledger.operators.diff import diff_by_key, rows_in_scope
-from jobledger.operators.joins import drop_matching
+from jobledger.operators.joins import drop_matching, lookup
 from jobledger.plans.runs import STANDARD, Rules, Run, record_run
 from jobledger.schemas import JOBS
 from jobledger.sources.ledger import Applied, Ledger
-from jobledger.sources.tables import validate_snapshot
+from jobledger.sources.tables import SNAPSHOT, validate_snapshot
+
+# Per website, the outcome of its last guarded run.
+SITE_GUARD = "site_guard"
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ def plan_ingest(
     The website is not part of the comparison, so a version may match across covered sites.
     Repeated new rows are all inserted, while one stored match suppresses every copy.
     """
-    scraped = tracked(validate_snapshot(snapshot))
+    scraped = tracked(conform(snapshot, SNAPSHOT))
     scope = rows_in_scope(tracked(jobs), snapshot)
     key = ["url" if rules.by_url else "versionKey"]
     # The other fingerprints are left to the stamping, which sees only the new rows.
@@ -45,17 +48,41 @@ def plan_ingest(
         originLabel="row_label",
     ).drop("row_id", "row_label")
     vanished = drop_matching(scope, scraped, key)
-    if rules.min_site_share:
-        sizes = diff_by_key(snapshot.select("website"), scope.select("website"), ["website"])
-        cut_short = sizes.where(f"source_rows < {rules.min_site_share} * target_rows")
-        vanished = drop_matching(vanished, cut_short, ["website"])
     return IngestChanges(inserts, derive(vanished, expiredBy=F.lit(run.id), effect="'vanished'"))
 
 
 def apply_ingest(ledger: Ledger, snapshot: DataFrame, run: Run, rules: Rules = STANDARD) -> Applied:
-    """Write a snapshot's changes to `jobs`, leaving the commit to the caller."""
-    changes = plan_ingest(snapshot, ledger.unexpired(JOBS), run, rules)
-    return ledger.apply(JOBS, changes.inserts, changes.expiries)
+    """Write a validated snapshot's changes to `jobs`, leaving the commit to the caller."""
+    jobs = ledger.unexpired(JOBS, buckets=ledger.buckets_for(JOBS, snapshot))
+    changes = plan_ingest(snapshot, jobs, run, rules)
+    expiries = changes.expiries
+    if rules.min_site_share:
+        judged = _judge_site_sizes(ledger, snapshot, jobs, run, rules)
+        expiries = drop_matching(expiries, judged.where("spared"), ["website"])
+    return ledger.apply(JOBS, changes.inserts, expiries)
+
+
+def _judge_site_sizes(
+    ledger: Ledger, snapshot: DataFrame, jobs: DataFrame, run: Run, rules: Rules
+) -> DataFrame:
+    """Note for each covered site its `short_runs` in a row, and whether this run `spared` it."""
+    sites = snapshot.select("website")
+    sizes = diff_by_key(sites, rows_in_scope(jobs, sites).select("website"), ["website"])
+    before = "0"
+    if ledger.has(SITE_GUARD):
+        sizes = lookup(sizes, ledger.read(SITE_GUARD).select("website", "short_runs"), ["website"])
+        before = "coalesce(short_runs, 0)"
+    short_runs = f"if(source_rows < {rules.min_site_share} * target_rows, {before} + 1, 0)"
+    judged = derive(sizes, run_id=F.lit(run.id), short_runs=short_runs).selectExpr(
+        "website", "run_id", "source_rows AS snapshot_rows", "target_rows AS active_rows",
+        "short_runs", f"short_runs BETWEEN 1 AND {rules.max_spared_runs} AS spared",
+    )
+    return ledger.upsert(SITE_GUARD, judged, ["website"]).rows
+
+
+def spared_sites(ledger: Ledger) -> DataFrame:
+    """The sites whose last guarded run expired nothing because their scrape looked cut short."""
+    return ledger.read(SITE_GUARD).where("spared").drop("spared")
 
 
 def ingest(snapshot: DataFrame, location: str, run: Run, rules: Rules = STANDARD) -> Ledger:
@@ -63,7 +90,7 @@ def ingest(snapshot: DataFrame, location: str, run: Run, rules: Rules = STANDARD
 
     The counts of inserted and modified rows are in `recorded(run.id)` of the returned ledger.
     """
-    ledger = Ledger(snapshot.sparkSession, location)
+    snapshot, ledger = validate_snapshot(snapshot), Ledger(snapshot.sparkSession, location)
     if not ledger.recorded(run.id):
         record_run(ledger, run, snapshot, ingested=apply_ingest(ledger, snapshot, run, rules))
         ledger.commit()

@@ -18,15 +18,17 @@ from jobledger.functions.keys import fingerprint, stable_id
 from jobledger.functions.listing_ids import respelt_listing_id
 from jobledger.matching.enrich import MATCH_COLUMNS, Answers, attach_listings
 from jobledger.operators.adverts import first_url_per_posting, latest_per_posting, tracked
-from jobledger.operators.columns import derive, require_columns, summarise
+from jobledger.operators.columns import conform, derive, require_columns, summarise
 from jobledger.operators.dedup import all_with_minimum
-from jobledger.operators.joins import drop_matching, mark_matching
+from jobledger.operators.joins import drop_matching, keep_matching, mark_matching
 from jobledger.operators.ordering import with_dense_rank
+from jobledger.operators.small import stacked
 from jobledger.plans.runs import STANDARD, Rules, Run, describe_run, record_run
-from jobledger.schemas import ACTIVE, IS_ACTIVE, JOBS, LISTING_KEY, POSTEDJOBS
+from jobledger.schemas import ACTIVE, IS_ACTIVE, JOB, JOBS, LISTING_KEY, POSTEDJOBS
 from jobledger.session import in_parallel
-from jobledger.sources.ledger import UNSETTLED, Applied, Ledger
-from jobledger.sources.scratch import Scratch
+from jobledger.sources.files import Written
+from jobledger.sources.ledger import DECIDING_COLUMNS, UNSETTLED, Applied, Ledger
+from jobledger.sources.scratch import BatchScratch, Scratch
 
 PUBLISHABLE = "jobTitle IS NOT NULL AND issuer IS NOT NULL"
 EFFECT = f"if({IS_ACTIVE}, if(vanished, 'vanished', 'collateral'), 'inactive')"
@@ -37,14 +39,12 @@ class PublishChanges:
     """What a publish has decided.
 
     publications: the rows to add, as made by `as_publications`.
-    at_most: an upper bound on their number.
     expiries: the rows to flag, as `Ledger.apply` wants them.
-    unsettled: the `postingKey` of at least every winner that was held back, or None if the next
-        publish must look at all postings.
+    unsettled: the `postingKey` of at least every winner that was held back or taken down, or None
+        if the next publish must look at all postings.
     """
 
     publications: DataFrame
-    at_most: int
     expiries: DataFrame
     unsettled: DataFrame | None
 
@@ -61,7 +61,7 @@ def compare(jobs: DataFrame, postedjobs: DataFrame, rules: Rules = STANDARD) ->
     """
     winners = first_url_per_posting(jobs) if rules.by_url else latest_per_posting(jobs)
     offered = _comparable(winners, rules).select(
-        "matchKey", "postingKey", "jobTitle", "timestamp", *MATCH_COLUMNS
+        "matchKey", "postingKey", "jobTitle", "timestamp", "website", *MATCH_COLUMNS
     )
     published = _comparable(postedjobs.where(IS_ACTIVE), rules)
     shown = summarise(published, ["matchKey"], url="first(url)", shown="true")
@@ -119,7 +119,9 @@ def find_candidates(
 
 def _as_candidates(rows: DataFrame, answers: Answers) -> DataFrame:
     enriched = attach_listings(rows.where(PUBLISHABLE), answers)
-    return enriched.selectExpr("_id AS jobId", *LISTING_KEY, "timestamp", "matchingResults")
+    return enriched.selectExpr(
+        "_id AS jobId", *LISTING_KEY, "timestamp", "website", "matchingResults"
+    )
 
 
 def earliest_copies(candidates: DataFrame) -> DataFrame:
@@ -143,59 +145,76 @@ def published_rows(raw_rows: DataFrame, publications: DataFrame) -> DataFrame:
     return derive(rows, isExpired=F.lit(ACTIVE))
 
 
-def plan_publish(
-    ledger: Ledger,
-    differences: DataFrame,
-    answers: Answers,
-    run_id: str,
-    scratch: Scratch,
-    rules: Rules = STANDARD,
-) -> PublishChanges:
-    """Decide one publish from the result of `compare`, which is computed only once."""
-    differences = scratch.keep(differences)
-    postedjobs = ledger.unexpired(POSTEDJOBS)
-    candidates = scratch.write(find_candidates(postedjobs, differences, answers, rules))
-    at_risk = ledger.unexpired(POSTEDJOBS, vanished_urls(differences))
-    return PublishChanges(
-        publications=as_publications(earliest_copies(candidates.rows), F.lit(run_id), rules),
-        at_most=candidates.count,
-        expiries=derive(rows_to_expire(at_risk, differences, rules), expiredBy=F.lit(run_id)),
-        unsettled=None if rules.by_url else differences.where("NOT vanished"),
-    )
-
-
-def _fetch(ledger: Ledger, publications: DataFrame, at_most: int) -> DataFrame:
+def _fetch(ledger: Ledger, publications: DataFrame) -> DataFrame:
     """`published_rows` from a ledger. The raw row may have expired later in the same batch."""
-    raw_rows = ledger.read_files_with(JOBS, publications.selectExpr("jobId AS _id"), at_most)
+    raw_rows = ledger.read(JOBS, buckets=ledger.buckets_for(JOBS, publications))
     return published_rows(raw_rows.where(IS_ACTIVE), publications)
 
 
 def write_publish(ledger: Ledger, changes: PublishChanges) -> Applied:
     """Write decided changes to `postedjobs`, leaving the commit to the caller."""
-    rows = _fetch(ledger, changes.publications, changes.at_most)
-    writes = [partial(ledger.apply, POSTEDJOBS, rows, changes.expiries)]
-    if changes.unsettled is None or not ledger.active_count(JOBS):
-        ledger.forget(UNSETTLED)
-    else:
-        ledger.mark_settled()
-        writes.append(partial(ledger.append, UNSETTLED, changes.unsettled.select("postingKey")))
-    return in_parallel(ledger.spark, *writes)[0]
+    ledger.forget(UNSETTLED)
+    applied = ledger.apply(POSTEDJOBS, _fetch(ledger, changes.publications), changes.expiries)
+    if changes.unsettled is not None and ledger.active_count(JOBS):
+        ledger.append(UNSETTLED, changes.unsettled.select("postingKey"))
+    return applied
 
 
-def _differences(ledger: Ledger, rules: Rules = STANDARD) -> DataFrame:
-    """`compare` and `unless_idle` on a ledger, which knows enough to skip most of their work."""
+def rows_around(
+    ledger: Ledger, postings: DataFrame | None, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """`Ledger.raw_rows_of` some postings, and the unexpired published rows on any of their URLs.
+
+    Those include all active published rows of the postings: after a publish each has a raw twin.
+    Both are read once and kept, unless `postings` is None and they are the whole tables.
+    """
+    if postings is None:
+        return ledger.raw_rows_of(None), ledger.unexpired(POSTEDJOBS).select(*DECIDING_COLUMNS)
+    raw = scratch.keep(ledger.raw_rows_of(postings))
+    published = ledger.unexpired(POSTEDJOBS, raw.select("url"))
+    return raw, scratch.keep(published.select(*DECIDING_COLUMNS))
+
+
+def _differences(
+    ledger: Ledger, scratch: Scratch, rules: Rules = STANDARD
+) -> tuple[DataFrame, DataFrame]:
+    """`compare` and `unless_idle` on the unsettled postings, and the `rows_to_expire`."""
     # A URL can match across postings, so URL-keyed rules always look at everything.
     postings = None if rules.by_url else ledger.unsettled_postings()
-    jobs, postedjobs = ledger.unexpired(JOBS, postings), ledger.unexpired(POSTEDJOBS, postings)
-    return compare(jobs, postedjobs, rules).where(F.lit(ledger.active_count(JOBS) > 0))
+    raw, published = rows_around(ledger, postings, scratch)
+    own = published if postings is None else keep_matching(published, raw, ["postingKey"])
+    differences = compare(raw.where("expiredBy IS NULL"), own, rules)
+    differences = scratch.keep(differences.where(F.lit(ledger.active_count(JOBS) > 0)))
+    at_risk = keep_matching(published, vanished_urls(differences), ["url"])
+    return differences, rows_to_expire(at_risk, differences, rules)
+
+
+def apply_expiry(ledger: Ledger, run_id: str) -> Written:
+    """Write only the expiring half of a publish, leaving the commit to the caller."""
+    with BatchScratch(ledger.spark) as scratch:
+        _, expiries = _differences(ledger, scratch)
+        return ledger.expire(POSTEDJOBS, derive(expiries, expiredBy=F.lit(run_id)))
 
 
 def apply_publish(
     ledger: Ledger, answers: Answers, run_id: str, rules: Rules = STANDARD
 ) -> Applied:
     """Decide and write one publish, leaving the commit to the caller."""
-    with Scratch(ledger.spark) as scratch:
-        changes = plan_publish(ledger, _differences(ledger, rules), answers, run_id, scratch, rules)
+    with BatchScratch(ledger.spark) as scratch:
+        differences, expiries = _differences(ledger, scratch, rules)
+        postedjobs = ledger.unexpired(POSTEDJOBS)
+        candidates, expiries = in_parallel(
+            ledger.spark,
+            partial(scratch.keep, find_candidates(postedjobs, differences, answers, rules)),
+            partial(scratch.keep, expiries),
+        )
+        taken_down = expiries.where("effect = 'collateral'")
+        waiting = stacked(differences.where("NOT vanished"), taken_down)
+        changes = PublishChanges(
+            publications=as_publications(earliest_copies(candidates), F.lit(run_id), rules),
+            expiries=derive(expiries, expiredBy=F.lit(run_id)),
+            unsettled=None if rules.by_url else waiting,
+        )
         return write_publish(ledger, changes)
 
 
@@ -206,9 +225,7 @@ def publish(
 
     The counts of inserted and modified rows are in `recorded(run.id)` of the returned ledger.
     """
-    ledger = Ledger(spark, location)
-    if not ledger.version:
-        raise FileNotFoundError(f"{location} holds no ledger to publish from")
+    ledger = Ledger.existing(spark, location)
     if not ledger.recorded(run.id):
         record_run(ledger, run, published=apply_publish(ledger, answers, run.id, rules))
         ledger.commit()
@@ -226,12 +243,13 @@ def settle(spark: SparkSession, location: str, answers: Answers, run: Run) -> Le
     if ledger.recorded(run.id):
         return ledger
     first = apply_publish(ledger, answers, run.id)
-    with Scratch(spark) as scratch:
-        held_back = scratch.keep(_as_candidates(_differences(ledger), answers))
+    with BatchScratch(spark) as scratch:
+        differences, _ = _differences(ledger, scratch)
+        held_back = scratch.keep(_as_candidates(differences, answers))
         ranked = with_dense_rank(held_back, LISTING_KEY, "timestamp", scratch)
         run_id = F.concat_ws("/", F.lit(run.id), F.expr("string(seq)"))
         later = scratch.write(as_publications(derive(ranked, seq="rank + 1"), run_id))
-        ledger.insert(POSTEDJOBS, _fetch(ledger, later.rows, later.count))
+        ledger.insert(POSTEDJOBS, _fetch(ledger, later.rows))
         counts = summarise(
             later.rows.withColumnRenamed("addedBy", "run_id"),
             ["run_id", "seq"],
@@ -252,6 +270,7 @@ def load_published(rows: DataFrame, location: str, answers: Answers, run: Run) -
     The number of rows appended is `posted_inserted` in `recorded(run.id)` of the returned ledger.
     """
     require_columns(rows, MATCH_COLUMNS, "the input")
+    rows = conform(rows, JOB)
     ledger = Ledger(rows.sparkSession, location)
     if ledger.recorded(run.id):
         return ledger

@@ -1,16 +1,19 @@
 """Running snapshots that arrive as files through both stages."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.keys import fingerprint
 from jobledger.matching.enrich import Answers
-from jobledger.operators.columns import require_columns
+from jobledger.operators.columns import SchemaError, derive, require_columns
 from jobledger.plans.ingest import apply_ingest
 from jobledger.plans.publish import apply_publish
 from jobledger.plans.runs import STANDARD, Rules, Run, record_run
+from jobledger.schemas import VERSION_KEY
+from jobledger.sources.files import write_parquet
 from jobledger.sources.ledger import Ledger
+from jobledger.sources.scratch import Scratch
+from jobledger.sources.tables import validate_snapshot
 
 CRAWL_ORIGIN = "daily_crawls"
 
@@ -24,29 +27,39 @@ def reconcile(
     recorded already is skipped, so a retry never publishes twice. A new location starts empty.
     """
     ledger = Ledger(snapshot.sparkSession, location)
+    snapshot = validate_snapshot(snapshot)
     if not ledger.recorded(run.id):
-        ingested = apply_ingest(ledger, snapshot, run, rules)
-        published = apply_publish(ledger, answers, run.id, rules)
-        record_run(ledger, run, snapshot, ingested, published)
-        ledger.commit()
+        _run_both_stages(ledger, snapshot, answers, run, rules)
     return ledger
 
 
-def reconcile_crawl(
-    crawls: DataFrame, day: date, location: str, answers: Answers, rules: Rules = STANDARD
-) -> Ledger:
-    """Reconcile the crawl of one day: all rows of `crawls` with that `crawl_date`."""
-    snapshot = crawls.where(F.col("crawl_date") == day).drop("crawl_date")
-    return reconcile(snapshot, location, answers, Run(f"crawl-{day}", day, CRAWL_ORIGIN), rules)
+def _run_both_stages(
+    ledger: Ledger, snapshot: DataFrame, answers: Answers, run: Run, rules: Rules
+) -> None:
+    ingested = apply_ingest(ledger, snapshot, run, rules)
+    published = apply_publish(ledger, answers, run.id, rules)
+    record_run(ledger, run, snapshot, ingested, published)
+    ledger.commit()
 
 
 def replay(crawls: DataFrame, location: str, answers: Answers, rules: Rules = STANDARD) -> Ledger:
-    """Reconcile a backlog of crawls in date order, with one commit for each.
+    """Reconcile a backlog of crawls in order of `crawl_date`, with one commit for each.
 
-    After a stop, calling it again goes on with the first crawl that is not recorded.
+    The backlog is fingerprinted once and landed in a folder per day, so a day's run reads no other
+    day. After a stop, calling it again goes on with the crawls that are not recorded.
     """
     require_columns(crawls, ["crawl_date"], "the backlog")
-    days = sorted(row.crawl_date for row in crawls.select("crawl_date").distinct().collect())
-    for day in days:
-        reconcile_crawl(crawls, day, location, answers, rules)
-    return Ledger(crawls.sparkSession, location)
+    crawls, ledger = validate_snapshot(crawls), Ledger(crawls.sparkSession, location)
+    days = [row.crawl_date for row in crawls.select("crawl_date").distinct().collect()]
+    if None in days:
+        raise SchemaError("the backlog has rows without a crawl_date")
+    runs = [Run(f"crawl-{day}", day, CRAWL_ORIGIN) for day in sorted(days)]
+    runs = [run for run in runs if not ledger.recorded(run.id)]
+    with Scratch(ledger.spark) as scratch:
+        due = crawls.where(F.col("crawl_date").isin([run.date for run in runs]))
+        keyed = derive(due, versionKey=fingerprint(*VERSION_KEY))
+        landed = write_parquet(ledger.spark, keyed, scratch.new_path("crawls"), ("crawl_date",))
+        for run in runs:
+            snapshot = landed.rows.where(F.col("crawl_date") == run.date).drop("crawl_date")
+            _run_both_stages(ledger, snapshot, answers, run, rules)
+    return ledger

@@ -1,8 +1,8 @@
 """What a run is called, and the rules it follows."""
 
+import datetime
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ class Run:
     """One run. Its `id` makes a retry recognisable, and `origin` names the feed it reads."""
 
     id: str
-    date: date
+    date: datetime.date | None
     origin: str = "snapshot"
 
 
@@ -46,12 +46,15 @@ class Rules:
         an active published row. Without it, a copy that lost to an earlier one gets in next time.
     min_site_share: expire nothing on a site whose snapshot has fewer rows than this share of its
         active rows. Such a scrape was probably cut short. Its new rows are still appended.
+    max_spared_runs: after so many short scrapes in a row the site has really shrunk, and the next
+        one expires what it lacks.
     """
 
     by_url: bool = False
     expire_shared_urls: bool = True
     skip_listed_copies: bool = False
     min_site_share: float = 0.0
+    max_spared_runs: int = 4
 
 
 STANDARD = Rules()
@@ -65,14 +68,14 @@ def record_run(
     snapshot: DataFrame | None = None,
     ingested: Applied | None = None,
     published: Applied | None = None,
+    **counts: int,
 ) -> None:
-    """Add the `runs` row of an applied run. The counts of a stage that did not run stay null."""
+    """Add the `runs` row of an applied run. Counts not given, directly or by a stage, are null."""
     if snapshot is None:
         row = ledger.spark.range(1, numPartitions=1)
     else:
         sites = snapshot.groupBy("website").count()
         row = summarise(sites, [], snapshot_rows="coalesce(sum(count), 0)", sites="count(1)")
-    counts = {}
     for prefix, stage in (("jobs", ingested), ("posted", published)):
         if stage:
             counts |= {f"{prefix}_inserted": stage.inserted, f"{prefix}_modified": stage.modified}
@@ -83,4 +86,5 @@ def record_run(
 
 def describe_run(rows: DataFrame, run: Run) -> DataFrame:
     """Complete rows for the `runs` table with the origin, date and status of an applied run."""
-    return derive(rows, origin=F.lit(run.origin), run_date=F.lit(run.date), status="'applied'")
+    day = F.lit(run.date).cast("date")
+    return derive(rows, origin=F.lit(run.origin), run_date=day, status="'applied'")

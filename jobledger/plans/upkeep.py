@@ -1,7 +1,8 @@
 """Occasional jobs that correct, convert or rearrange a whole table.
 
 Each takes the table as a DataFrame and commits its new form to a `TableStore` at `location`. The
-corrections also commit a table `changes`, which lists the rows they touched.
+corrections also commit a table `changes`, which lists the rows they touched. They refuse to write
+to a ledger; `maintenance` makes the same corrections there.
 """
 
 from pyspark.sql import DataFrame
@@ -68,10 +69,10 @@ def expire_stale_versions(jobs: DataFrame, location: str) -> TableStore:
     return _correct(location, JOBS, jobs, stale_versions(jobs), isExpired=f"'{EXPIRED}'")
 
 
-def outdated_listings(postedjobs: DataFrame, answers: Answers) -> DataFrame:
+def outdated_listings(postedjobs: DataFrame, answers: Answers, *carried: str) -> DataFrame:
     """Active published rows whose request now has another answer, beyond mere spelling."""
     active = postedjobs.where(IS_ACTIVE).select(
-        "_id", *ADDRESS_COLUMNS, respelt_listing_id("listingId").alias("old_listing_id")
+        "_id", *carried, *ADDRESS_COLUMNS, respelt_listing_id("listingId").alias("old_listing_id")
     )
     answered = attach_listings(active, answers).where("matchingResults IS NOT NULL")
     changed = answered.where(respelt_listing_id("listingId") != answered["old_listing_id"])

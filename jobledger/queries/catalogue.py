@@ -12,6 +12,7 @@ from jobledger.queries import (
     history,
     ingest,
     listings,
+    maintenance,
     messages,
     publish,
     reconcile,
@@ -21,7 +22,7 @@ from jobledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_JOBS = (ingest, publish, reconcile, messages, streams, upkeep, documents)
+_JOBS = (ingest, publish, reconcile, messages, streams, upkeep, maintenance, documents)
 _REPORTS = (duplicates, history, listings, estimates)
 
 

@@ -32,7 +32,7 @@ documents AS (
 def import_job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the dump with its status and, if it is usable, its typed columns."""
     space = Workspace(spark, data_dir)
-    store = import_dump(spark, space.table("job_documents"), space.location)
+    store = import_dump(spark, space.checked("job_documents"), space.location)
     usable = store.read("documents").selectExpr("line_id", "'ok' AS status", *JOB.names)
     set_aside = store.read("quarantine").selectExpr("line_id", "reason AS status")
     blank = store.read("blank_lines").selectExpr("line_id", "'blank' AS status")
@@ -54,7 +54,7 @@ SELECT line_id, status, {", ".join(JOB.names)} FROM lines LEFT JOIN typed USING
 def merge_job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """`jobs` with the older dump merged in by id, duplicating and reactivating nothing."""
     space = Workspace(spark, data_dir)
-    store = merge_dump(space.table(JOBS), space.table("job_documents"), space.location)
+    store = merge_dump(space.checked(JOBS), space.checked("job_documents"), space.location)
     return store.read(JOBS).select(
         "_id", "action", "url", "website", "jobTitle", "scrapeDate", "isExpired"
     )
@@ -76,7 +76,7 @@ def export_published_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table written as JSON lines, and read back from those files."""
     space = Workspace(spark, data_dir)
     folder = f"{space.folder}/documents"
-    export_documents(space.table(POSTEDJOBS), folder)
+    export_documents(space.checked(POSTEDJOBS), folder)
     members = "map_values(from_json(doc, 'MAP<STRING, STRING>'))"
     return read_documents(spark, folder, POSTED_JOB).selectExpr(
         "_id", "doc", "url", "description", "timestamp", "isExpired",
@@ -93,7 +93,7 @@ def sync_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     names = (JOBS, POSTEDJOBS)
     store = {name: JsonLinesCollection(spark, f"{space.folder}/{name}") for name in names}
-    in_parallel(spark, *(partial(store[name].insert, space.table(name)) for name in names))
+    in_parallel(spark, *(partial(store[name].insert, space.checked(name)) for name in names))
     snapshot, answers, journal = space.snapshot(), space.answers(), space.location
     sync_collections(snapshot, store[JOBS], store[POSTEDJOBS], answers, SNAPSHOT_RUN, journal)
     fields = struct_of(_id=TEXT, website=TEXT, isExpired=TEXT, addedBy=TEXT)

@@ -16,7 +16,7 @@ from jobledger.sources.tables import read_table
 def triage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered message is applied, ignored, rejected or a redelivery."""
     space = Workspace(spark, data_dir)
-    verdicts = triage(space.table("bus_messages"), space.location).read("verdicts")
+    verdicts = triage(space.checked("bus_messages"), space.location).read("verdicts")
     return verdicts.select("arrival_seq", "status", "message_id", "source", "request")
 
 
@@ -37,7 +37,7 @@ def backfill_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archived message appends to and expires in `jobs`, worked out in one batch."""
     space = Workspace(spark, data_dir)
     space.create_ledger(JOBS)
-    runs = backfill(space.table("bus_messages"), space.location).read(RUNS)
+    runs = backfill(space.checked("bus_messages"), space.location).read(RUNS)
     return runs.where(IS_APPLIED).selectExpr(
         "seq AS arrival_seq", "snapshot_rows", "sites", "jobs_inserted", "jobs_modified"
     )

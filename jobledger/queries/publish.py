@@ -124,7 +124,7 @@ WINDOW turns AS (PARTITION BY jobTitle, found, issuer ORDER BY timestamp NULLS L
 def enrich_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new published table loaded with the active raw rows, less their later copies."""
     space = Workspace(spark, data_dir)
-    active = space.table(JOBS).where(IS_ACTIVE)
+    active = space.checked(JOBS).where(IS_ACTIVE)
     ledger = load_published(active, space.location, space.answers(), _RUN)
     return derive(ledger.table(POSTEDJOBS), job_id="jobId").select(
         "job_id", "_id", "url", *POSTING_KEY, "timestamp", "employmentType", "scrapeDate",

@@ -40,14 +40,15 @@ def reconcile_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each direct request: its status, four counts and a summary."""
-    space = Workspace(spark, data_dir)
-    return serve_requests(space.table("direct_requests"), space.location, space.prepare_pipeline())
+    space = Workspace(spark, data_dir, small_batches=True)
+    requests = space.checked("direct_requests")
+    return serve_requests(requests, space.location, space.prepare_pipeline())
 
 
 def replay_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of running the daily crawls through both stages, day by day."""
     space = Workspace(spark, data_dir)
-    ledger = replay(space.table("daily_crawls"), space.location, space.prepare_pipeline())
+    ledger = replay(space.checked("daily_crawls"), space.location, space.prepare_pipeline())
     return ledger.read(RUNS).selectExpr(
         "run_date AS crawl_date", "snapshot_rows", *COUNTS, "jobs_active", "posted_active"
     )
@@ -56,7 +57,8 @@ def replay_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily crawl under URL-keyed rules, whether each table gained or lost rows."""
     space = Workspace(spark, data_dir)
-    ledger = replay(space.table("daily_crawls"), space.location, space.prepare_pipeline(), BY_URL)
+    crawls = space.checked("daily_crawls")
+    ledger = replay(crawls, space.location, space.prepare_pipeline(), BY_URL)
     return ledger.read(RUNS).selectExpr(
         "run_date AS crawl_date",
         *(f"{count} > 0 AS {count}" for count in COUNTS),

@@ -12,8 +12,8 @@ from jobledger.schemas import JOB, JOBS, POSTEDJOBS
 def expire_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows flagged because their URL vanished, valid postings among them."""
     space = Workspace(spark, data_dir)
-    store = upkeep.expire_vanished_urls(space.table(JOBS), space.table(POSTEDJOBS), space.location)
-    return store.read(upkeep.CHANGES)
+    jobs, postedjobs = space.checked(JOBS), space.checked(POSTEDJOBS)
+    return upkeep.expire_vanished_urls(jobs, postedjobs, space.location).read(upkeep.CHANGES)
 
 
 EXPIRE_BY_URL_SQL = f"""
@@ -27,7 +27,7 @@ FROM postedjobs p SEMI JOIN vanished v ON {sql.same("p", "v", ["url"])}"""
 def repair_stale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old advert versions that earlier runs left active, now expired."""
     space = Workspace(spark, data_dir)
-    return upkeep.expire_stale_versions(space.table(JOBS), space.location).read(upkeep.CHANGES)
+    return upkeep.expire_stale_versions(space.checked(JOBS), space.location).read(upkeep.CHANGES)
 
 
 REPAIR_STALE_VERSIONS_SQL = """
@@ -40,7 +40,7 @@ QUALIFY isExpired = 'False' AND scrapeDate < newest_scrape_date"""
 def refresh_published_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active published rows that get a new listing because the matcher changed its answer."""
     space = Workspace(spark, data_dir)
-    store = upkeep.refresh_listings(space.table(POSTEDJOBS), space.answers(), space.location)
+    store = upkeep.refresh_listings(space.checked(POSTEDJOBS), space.answers(), space.location)
     changes = store.read(upkeep.CHANGES)
     return changes.select("_id", "old_listing_id", "listingId", "matchingResults.*")
 
@@ -56,7 +56,7 @@ WHERE kind IS NOT NULL AND {sql.respelt("found")} <> old_listing_id"""
 def migrate_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table converted from its legacy text spellings to proper types."""
     space = Workspace(spark, data_dir)
-    store = upkeep.migrate_published(space.table(POSTEDJOBS), space.location)
+    store = upkeep.migrate_published(space.checked(POSTEDJOBS), space.location)
     return store.read(POSTEDJOBS).select(*JOB.names, "listingId", "matchingResults.*")
 
 
@@ -71,7 +71,7 @@ def archive_expired_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lies in each folder after the history is split into live, archive and quarantine."""
     space = Workspace(spark, data_dir)
     return summarise(
-        upkeep.archive_by_month(space.table(JOBS), space.location).read(JOBS),
+        upkeep.archive_by_month(space.checked(JOBS), space.location).read(JOBS),
         ["area", "month", "website"],
         row_count="count(1)",
         min_id="min(_id)",

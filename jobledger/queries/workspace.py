@@ -12,7 +12,13 @@ from jobledger.session import in_parallel
 from jobledger.sources.files import fresh_path
 from jobledger.sources.ledger import Ledger
 from jobledger.sources.scratch import Scratch, shared_folder
-from jobledger.sources.tables import read_snapshot, read_table, stream_files, table_path
+from jobledger.sources.tables import (
+    read_checked_table,
+    read_snapshot,
+    read_table,
+    stream_files,
+    table_path,
+)
 from jobledger.streaming.runner import StreamJob
 
 # The run that applies `scrape_snapshot`, dated on the day that snapshot was taken.
@@ -20,9 +26,13 @@ SNAPSHOT_RUN = Run("snapshot-2024-06-08", date(2024, 6, 8), "scrape_snapshot")
 
 
 class Workspace:
-    """The tables of a data folder, and a new folder for whatever one query writes."""
+    """The tables of a data folder, and a new folder for whatever one query writes.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Its ledger is bucketed only if it is meant for `small_batches`, which touch few sites each.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, small_batches: bool = False):
+        self.buckets = None if small_batches else 1
         self.spark = spark
         self.data_dir = data_dir
         self.folder = fresh_path(shared_folder(spark), "jobledger-query")
@@ -33,6 +43,10 @@ class Workspace:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
+    def checked(self, name: str) -> DataFrame:
+        """An input table for a job that writes: every file is checked, and extra columns kept."""
+        return read_checked_table(self.spark, table_path(self.data_dir, name), name)
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
         return stream_files(self.spark, table_path(self.data_dir, name), TABLES[name])
@@ -48,14 +62,14 @@ class Workspace:
     def create_ledger(self, *names: str) -> Ledger:
         """Start a ledger at `location` from the stored tables of these names."""
         paths = {name: table_path(self.data_dir, name) for name in names}
-        return Ledger.create(self.spark, self.location, **paths)
+        return Ledger.create(self.spark, self.location, self.buckets, **paths)
 
     def prepare_pipeline(self) -> DataFrame:
         """Start a ledger from both stored tables, and return the answers, computed once."""
         _, answers = in_parallel(
             self.spark,
             lambda: self.create_ledger(JOBS, POSTEDJOBS),
-            lambda: Scratch(self.spark).keep(self.answers()),
+            lambda: Scratch(self.spark).keep(latest_answers(self.checked("match_responses"))),
         )
         return answers
 
@@ -69,7 +83,7 @@ def traced(ledger: Ledger, name: str) -> DataFrame:
         rows,
         target=f"'{name}'",
         active=IS_ACTIVE,
-        origin_id="""if(origin IS NULL, coalesce(jobId, _id),
+        origin_id="""if(originSeq IS NULL, coalesce(jobId, _id),
                         concat_ws(':', string(originSeq), originLabel))""",
         origin=f"coalesce(origin, if(jobId IS NULL, '{POSTEDJOBS}', '{JOBS}'))",
     )

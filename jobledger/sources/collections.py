@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobledger.operators.columns import derive
-from jobledger.operators.joins import mark_matching
+from jobledger.operators.joins import drop_matching, mark_matching
 from jobledger.schemas import EXPIRED
 from jobledger.sources.files import Folder
 
@@ -18,6 +18,9 @@ from jobledger.sources.files import Folder
 class Collection(Protocol):
     """What the pipeline needs from a document store."""
 
+    def fields(self) -> StructType:
+        """The fields that the stored documents are found to have."""
+
     def find(self, schema: StructType, where: str = "true") -> DataFrame:
         """The documents that satisfy the SQL condition `where`, with the fields of `schema`."""
 
@@ -41,11 +44,16 @@ class MongoCollection:
     database: str
     name: str
 
+    def fields(self) -> StructType:
+        return self._read(None).schema
+
     def find(self, schema: StructType, where: str = "true") -> DataFrame:
-        documents = self.spark.read.load(
+        return self._read(schema).where(where)
+
+    def _read(self, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(
             format="mongodb", schema=schema, database=self.database, collection=self.name
         )
-        return documents.where(where)
 
     def insert(self, documents: DataFrame) -> None:
         self._write(documents, operationType="replace", upsertDocument="true")
@@ -70,14 +78,19 @@ class JsonLinesCollection:
     spark: SparkSession
     folder: str
 
+    def fields(self) -> StructType:
+        return self.spark.read.json(f"{self.folder}/documents", dropFieldIfAllNull=True).schema
+
     def find(self, schema: StructType, where: str = "true") -> DataFrame:
-        documents = self._read("documents", schema).distinct()
+        documents = self._read("documents", schema)
         if Folder(self.spark, self.folder).has("expired"):
             marked = mark_matching(documents, self._read("expired", "_id STRING"), ["_id"], "gone")
             documents = derive(marked, isExpired=f"if(gone, '{EXPIRED}', isExpired)").drop("gone")
         return documents.where(where)
 
     def insert(self, documents: DataFrame) -> None:
+        if Folder(self.spark, self.folder).has("documents"):
+            documents = drop_matching(documents, self._read("documents", "_id STRING"), ["_id"])
         documents.write.json(f"{self.folder}/documents", mode="append", ignoreNullFields=False)
 
     def expire(self, ids: DataFrame) -> None:

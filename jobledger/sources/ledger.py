@@ -6,10 +6,13 @@ folds the expiries in and moves expired rows to `<table>_archive`, which runs ne
 
 After its first publish, a ledger also tracks the postings that are `unsettled`: those with a row
 added or expired since, and those whose winner was held back. The next publish looks at no others.
+
+So that a small run reads little, raw rows are bucketed by website, published rows by URL and runs
+by id. `jobs_by_posting` repeats the few columns that decide a publish, bucketed by posting.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +20,10 @@ from pyspark.sql.types import BinaryType
 
 from jobledger.functions.summary import run_summary
 from jobledger.operators.adverts import FINGERPRINTS, tracked
-from jobledger.operators.columns import conform, derive, require_columns
+from jobledger.operators.columns import conform, derive, require_columns, summarise
 from jobledger.operators.joins import lookup
 from jobledger.schemas import (
+    ADDRESS_COLUMNS,
     DATE,
     EXPIRED,
     IS_ACTIVE,
@@ -36,9 +40,10 @@ from jobledger.schemas import (
 from jobledger.session import in_parallel
 from jobledger.sources.files import Written
 from jobledger.sources.store import TableStore
-from jobledger.sources.tables import STORED_KEY_COLUMNS, read_stored_table
+from jobledger.sources.tables import STORED_KEY_COLUMNS, read_checked_table
 
 RUNS, REJECTS, UNSETTLED = "runs", "rejects", "unsettled"
+BY_POSTING, RELISTINGS = "jobs_by_posting", "postedjobs_relistings"
 COUNTS = ("jobs_inserted", "jobs_modified", "posted_inserted", "posted_modified")
 
 _TRACKING = struct_of(LINEAGE, **dict.fromkeys(FINGERPRINTS, BinaryType()))
@@ -70,6 +75,22 @@ _SCHEMAS = {
 # What tells stored rows apart. URL-keyed publishing can store one `_id` again in a later run.
 ROW_KEY = ("_id", "addedBy")
 
+# All that a publish needs to know of a raw or published row.
+DECIDING_COLUMNS = (
+    "_id", *LINEAGE.names, *FINGERPRINTS, *ADDRESS_COLUMNS,
+    "isExpired", "jobTitle", "postedDate", "timestamp", "url", "website",
+)
+
+_BUCKET_KEYS = {
+    JOBS: "website",
+    f"{JOBS}_expiries": "website",
+    BY_POSTING: "postingKey",
+    POSTEDJOBS: "url",
+    f"{POSTEDJOBS}_expiries": "url",
+    RELISTINGS: "url",
+    RUNS: "run_id",
+}
+
 # A table is compacted once its expiries reach both this number and this share of its rows, so the
 # cost of rewriting it is spread over many runs.
 COMPACT_ROWS, COMPACT_SHARE = 10_000_000, 0.25
@@ -99,15 +120,44 @@ class Applied:
 class Ledger(TableStore):
     """`jobs`, `postedjobs` and `runs`. They read as empty only if nothing was ever committed."""
 
-    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
+    KIND = "ledger"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        version: int | None = None,
+        buckets: int | None = None,
+    ):
         super().__init__(spark, location, version)
+        if not self.version:
+            for name, column in _BUCKET_KEYS.items():
+                self.bucket_by(name, column, buckets)
         for name, schema in _SCHEMAS.items():
             self.declare(name, schema)
 
     @classmethod
-    def create(cls, spark: SparkSession, location: str, **tables: DataFrame | str) -> "Ledger":
-        """Copy existing tables to a new ledger: `jobs=` and `postedjobs=`, as rows or paths."""
+    def existing(cls, spark: SparkSession, location: str) -> "Ledger":
+        """The ledger at `location`, for jobs that would make no sense on a new one."""
         ledger = cls(spark, location)
+        if not ledger.version:
+            raise FileNotFoundError(f"{location} holds no ledger")
+        return ledger
+
+    @classmethod
+    def create(
+        cls,
+        spark: SparkSession,
+        location: str,
+        buckets: int | None = None,
+        **tables: DataFrame | str,
+    ) -> "Ledger":
+        """Copy existing tables to a new ledger: `jobs=` and `postedjobs=`, as rows or paths.
+
+        `buckets` is fixed for good, and should be well above the postings that a batch changes. If
+        every run covers most sites anyway, 1 saves the shuffle that bucketing costs each write.
+        """
+        ledger = cls(spark, location, buckets=buckets)
         if ledger.version:
             raise FileExistsError(f"{location} already holds a ledger")
         if unknown := tables.keys() - {JOBS, POSTEDJOBS}:
@@ -117,11 +167,23 @@ class Ledger(TableStore):
         return ledger
 
     def _take_over(self, name: str, source: DataFrame | str) -> None:
-        rows = read_stored_table(self.spark, source, name) if isinstance(source, str) else source
+        rows = read_checked_table(self.spark, source, name) if isinstance(source, str) else source
         require_columns(rows, STORED_KEY_COLUMNS, name)
-        keyed = tracked(rows.drop(*FINGERPRINTS, "expiredBy"))
-        written = self.append(name, keyed, active=f"count_if({IS_ACTIVE})")
-        self.properties[f"{name}_active"] = written.metrics["active"]
+        self.adopt(name, rows)
+
+    def adopt(self, name: str, rows: DataFrame) -> int:
+        """Add rows from elsewhere with the flags they have. Returns how many there were.
+
+        Expired ones go straight to the archive.
+        """
+        rows = conform(rows.drop(*FINGERPRINTS, "expiredBy"), LINEAGE)
+        live, archived = in_parallel(
+            self.spark,
+            partial(self.insert, name, tracked(rows.where(f"NOT {IS_EXPIRED}"))),
+            partial(self.append, f"{name}_archive", rows.where(IS_EXPIRED)),
+        )
+        self._note_changes(name, inserted=live)
+        return live.count + archived.count
 
     def table(self, name: str) -> DataFrame:
         """All of `jobs` or `postedjobs` with current flags, and `expiredBy` where a run set one."""
@@ -130,20 +192,46 @@ class Ledger(TableStore):
             rows = rows.unionByName(self.read(f"{name}_archive"), allowMissingColumns=True)
         return rows.drop(*FINGERPRINTS)
 
-    def unexpired(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def unexpired(
+        self, name: str, matching: DataFrame | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
         """The rows that a run can still affect, with their stored fingerprints.
 
-        `matching` narrows them as in `read`, before the expiries are joined.
+        `matching` and `buckets` narrow them as in `read`, before the expiries are joined.
         """
-        rows = self.with_expiries(name, matching)
+        rows = self.with_expiries(name, matching, buckets)
         return rows.where(f"expiredBy IS NULL AND NOT {IS_EXPIRED}").drop("expiredBy")
 
-    def with_expiries(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def with_expiries(
+        self, name: str, matching: DataFrame | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
         """The rows outside the archive, with their original flags and `expiredBy`."""
-        rows = self.read(name, matching)
+        buckets = self.buckets_for(name, matching) if buckets is None else buckets
+        rows = self.read(name, matching, buckets)
+        if name == POSTEDJOBS and self.stored_rows(RELISTINGS):
+            newer = self.read(RELISTINGS, buckets=buckets).select(*ROW_KEY, "_listing")
+            merged = {
+                column: f"if(_listing IS NULL, {column}, _listing.{column})"
+                for column in ("listingId", "matchingResults")
+            }
+            rows = derive(lookup(rows, newer, ROW_KEY), **merged).drop("_listing")
         if not self.stored_rows(f"{name}_expiries"):
             return derive(rows, expiredBy="string(NULL)")
-        return lookup(rows, self.read(f"{name}_expiries").select(*ROW_KEY, "expiredBy"), ROW_KEY)
+        expiries = self.read(f"{name}_expiries", buckets=buckets)
+        return lookup(rows, expiries.select(*ROW_KEY, "expiredBy"), ROW_KEY)
+
+    def raw_rows_of(self, postings: DataFrame | None) -> DataFrame:
+        """`DECIDING_COLUMNS` and `expiredBy` of the unarchived raw rows that were ever active.
+
+        `postings` has the `postingKey`s to read, or is None for all.
+        """
+        if postings is None or not self.has(BY_POSTING):
+            rows = self.with_expiries(JOBS, postings)
+        else:
+            entries = self.read(BY_POSTING, postings)
+            merged = {name: f"max({name})" for name in entries.columns if name not in ROW_KEY}
+            rows = summarise(entries, ROW_KEY, **merged)
+        return rows.where(IS_ACTIVE).select(*DECIDING_COLUMNS, "expiredBy")
 
     def _flagged(self, name: str) -> DataFrame:
         flag = f"if(expiredBy IS NULL, isExpired, '{EXPIRED}')"
@@ -158,7 +246,7 @@ class Ledger(TableStore):
         return F.broadcast(keys) if self.stored_rows(UNSETTLED) <= _BROADCAST_KEYS else keys
 
     def mark_settled(self) -> None:
-        """Start `unsettled` afresh. Whoever calls this appends the postings that it holds back."""
+        """Note that no posting is unsettled."""
         self.forget(UNSETTLED)
         self.declare(UNSETTLED, struct_of(postingKey=BinaryType()))
 
@@ -175,33 +263,62 @@ class Ledger(TableStore):
         return sizes
 
     def insert(self, name: str, rows: DataFrame) -> Written:
-        """Append active rows to `jobs` or `postedjobs`."""
-        written = self.append(name, rows)
-        self.properties[f"{name}_active"] = self.active_count(name) + written.count
+        """Append rows that are not expired. New raw rows must go through `apply` or `adopt`."""
+        written = self.append(name, rows, active=f"count_if({IS_ACTIVE})")
+        self.properties[f"{name}_active"] = self.active_count(name) + written.metrics["active"]
         return written
 
-    def apply(self, name: str, inserts: DataFrame, expiries: DataFrame) -> Applied:
-        """Append `inserts` and flag the rows that `expiries` names.
+    def expire(self, name: str, expiries: DataFrame) -> Written:
+        """Flag the rows that `expiries` names.
 
-        `expiries` has one row per row not yet expired: its `ROW_KEY`, the run in `expiredBy`, and
-        an `effect` of 'vanished', 'collateral' or, if it was not active, 'inactive'.
+        It has one row per row not yet expired: its `ROW_KEY`, `postingKey` and bucket key, the run
+        in `expiredBy`, and an `effect` of 'vanished', 'collateral' or, if not active, 'inactive'.
         """
+        expired = self._log_expiries(name, expiries)
+        self._note_changes(name, expired=expired)
+        return expired
+
+    def apply(self, name: str, inserts: DataFrame, expiries: DataFrame) -> Applied:
+        """Append active rows and `expire` others, side by side."""
         inserted, expired = in_parallel(
             self.spark,
             partial(self.insert, name, inserts),
-            partial(
-                self.append,
-                f"{name}_expiries",
-                expiries.select(*ROW_KEY, "expiredBy", "effect", "postingKey"),
-                vanished="count_if(effect = 'vanished')",
-                were_active="count_if(effect <> 'inactive')",
-            ),
+            partial(self._log_expiries, name, expiries),
+        )
+        self._note_changes(name, inserted, expired)
+        return Applied(inserted, expired)
+
+    def relist(self, rows: DataFrame) -> Written:
+        """Give published rows, named by `ROW_KEY` and `url`, a new listing and its evidence."""
+        listing = "struct(listingId, matchingResults) AS _listing"
+        return self.upsert(RELISTINGS, rows.selectExpr(*ROW_KEY, "url", listing), ROW_KEY)
+
+    def _log_expiries(self, name: str, expiries: DataFrame) -> Written:
+        return self.append(
+            f"{name}_expiries",
+            expiries.select(*ROW_KEY, "expiredBy", "effect", "postingKey", _BUCKET_KEYS[name]),
+            vanished="count_if(effect = 'vanished')",
+            were_active="count_if(effect <> 'inactive')",
         )
-        self.properties[f"{name}_active"] -= expired.metrics["were_active"]
+
+    def _note_changes(
+        self, name: str, inserted: Written | None = None, expired: Written | None = None
+    ) -> None:
+        """Bring the active count, `unsettled` and `jobs_by_posting` in line with written rows."""
+        if expired and expired.count:
+            self.properties[f"{name}_active"] -= expired.metrics["were_active"]
+        changes = (inserted, expired) if name == JOBS else (expired,)
+        changes = [written for written in changes if written and written.count]
         if self.has(UNSETTLED):
-            for written in (inserted, expired) if name == JOBS else (expired,):
+            for written in changes:
                 self.share(UNSETTLED, written)
-        return Applied(inserted, expired)
+        if changes and name == JOBS and self.is_bucketed(BY_POSTING):
+            schema = struct_of(_SCHEMAS[JOBS], expiredBy=TEXT)
+            entries = (
+                conform(written.rows, schema).select(*DECIDING_COLUMNS, "expiredBy")
+                for written in changes
+            )
+            self.append(BY_POSTING, reduce(DataFrame.union, entries))
 
     def record(self, runs: DataFrame) -> Written:
         """Append rows to `runs`, adding their summary and the present size of both tables."""
@@ -214,17 +331,24 @@ class Ledger(TableStore):
         """The `runs` row of an applied run, if there is one with this id."""
         if not self.stored_rows(RUNS):
             return None
-        return self.read(RUNS).where("status = 'applied'").where(F.col("run_id") == run_id).first()
+        buckets = [self.bucket_of(RUNS, F.lit(run_id))] if self.is_bucketed(RUNS) else None
+        runs = self.read(RUNS, buckets=buckets)
+        return runs.where("status = 'applied'").where(F.col("run_id") == run_id).first()
 
     def compact(self, name: str) -> None:
         """Move a table's expired rows out of the way of later runs. No visible row changes."""
         expired = self._flagged(name).where(IS_EXPIRED).drop(*FINGERPRINTS)
-        in_parallel(
+        _, live = in_parallel(
             self.spark,
             partial(self.append, f"{name}_archive", expired),
             partial(self.replace, name, self.unexpired(name)),
         )
         self.forget(f"{name}_expiries")
+        self.forget(BY_POSTING if name == JOBS else RELISTINGS)
+        if name == JOBS:
+            # A publish finds a posting's published rows by the URLs of its unarchived raw rows.
+            self.forget(UNSETTLED)
+            self._note_changes(JOBS, inserted=live)
 
     def commit(self) -> None:
         """Make all changes current, first compacting a table whose expiries have piled up."""

@@ -4,11 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.operators.small import small_session
 from jobledger.sources.files import NewFolder, Written, fresh_path, write_parquet
 
+# So many rows are quicker to handle in one task than to shuffle.
+FEW_ROWS = 50_000
+
 _OPENED: ContextVar[list["Scratch"] | None] = ContextVar("opened_scratch", default=None)
 
 
@@ -60,6 +65,28 @@ class Scratch:
         return self.write(rows).rows
 
 
+class BatchScratch(Scratch):
+    """Scratch for the many dependent steps of a run, which cost little where they handle little.
+
+    A result measured to have at most `FEW_ROWS` rows is read back as `operators.small` describes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._small = small_session(spark)
+
+    def write(self, rows: DataFrame, **metrics: str) -> Written:
+        return self.adopt(super().write(rows, **metrics))
+
+    def adopt(self, written: Written) -> Written:
+        """Treat rows that were written elsewhere like a result of this scratch."""
+        if written.count > FEW_ROWS:
+            return written
+        reader = self._small.read.schema(written.rows.schema)
+        rows = reader.parquet(written.path, recursiveFileLookup=True)
+        return replace(written, rows=rows.coalesce(1))
+
+
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
     """On exit, release every `Scratch` that the block opened. Write lazy results out before."""

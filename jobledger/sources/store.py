@@ -3,27 +3,35 @@
     <location>/<table>/part-<random>/   plain Parquet, written once and never changed
     <location>/_commits/<number>.json   the parts that make up each table
 
+A table that is looked up by a key can be bucketed: each part is then partitioned by a hash of the
+key, and a lookup hands Spark the buckets it needs as a partition filter.
+
 Rows are written first and the commit file last, so a run that stops halfway is invisible. Nothing
 is overwritten or deleted, so a reader keeps a consistent view for as long as it needs one.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobledger.functions.keys import quoted
 from jobledger.operators.columns import require_types
 from jobledger.operators.dedup import first_per_key
 from jobledger.operators.joins import keep_matching
+from jobledger.schemas import LONG, struct_of
 from jobledger.sources.files import Folder, Written, fresh_path, write_parquet
 
 # A table with more parts than this has its small ones merged, so that reads list few folders.
 MAX_PARTS = 32
-# About how many adverts one Parquet file holds.
-ROWS_PER_FILE = 200_000
+
+# The session setting that says how many buckets a new table gets.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.jobledger.buckets", 32
+_BUCKET = "_bucket"
 
 # In a table that takes upserts, the commit that wrote a row.
 _VERSION = "_version"
@@ -33,12 +41,18 @@ class ConcurrentCommit(RuntimeError):
     """Another writer committed first. Nothing of this run is visible, and it can be repeated."""
 
 
+class WrongKindOfStore(RuntimeError):
+    """A job tried to write to tables whose rules it does not keep, such as a ledger's."""
+
+
 class TableStore:
     """The tables at `location` as of one commit, plus the changes made through this object.
 
     Others see those changes only after `commit`. There should be one writer at a time.
     """
 
+    KIND = "plain table store"
+
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -46,6 +60,8 @@ class TableStore:
         self.version = self._newest_version() if version is None else version
         state = json.loads(self._commits.read_text(f"{self.version}.json")) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = state.get("tables", {})
+        self._layouts: dict[str, dict[str, Any]] = state.get("layouts", {})
+        self._kind: str = state.get("kind", self.KIND)
         self.properties: dict[str, Any] = state.get("properties", {})
 
     def _newest_version(self) -> int:
@@ -74,9 +90,46 @@ class TableStore:
             raise FileNotFoundError(f"{self.location} has no table {name}")
         return [f"{self.location}/{part}" for part in self._tables[name]["parts"]]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, optionally only those equal to a row of `matching` on all its columns."""
-        rows = self._scan(name, self.folders(name))
+    def bucket_by(self, name: str, column: str, buckets: int | None = None) -> None:
+        """Lay out a new table for lookups by `column`. A table that exists keeps its layout."""
+        buckets = buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        if buckets > 1 and not self.has(name):
+            self._layouts.setdefault(name, {"column": column, "buckets": buckets})
+
+    def is_bucketed(self, name: str) -> bool:
+        """Whether lookups in the table can skip files."""
+        return name in self._layouts
+
+    def bucket_of(self, name: str, key: Column | None = None) -> Column:
+        """The bucket of `key` in a bucketed table; by default that of each row's own key."""
+        layout = self._layouts[name]
+        return F.pmod(F.xxhash64(layout["column"] if key is None else key), layout["buckets"])
+
+    def buckets_for(self, name: str, rows: DataFrame | None) -> list[int] | None:
+        """The buckets that the keys of `rows` fall in, or None if the table must be read whole."""
+        if rows is None or self._layouts.get(name, {}).get("column") not in rows.columns:
+            return None
+        if not self.stored_rows(name):
+            return []
+        return rows.agg(F.collect_set(self.bucket_of(name))).first()[0]
+
+    def schema(self, name: str) -> StructType:
+        """All columns that the table has been given so far."""
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def read(
+        self,
+        name: str,
+        matching: DataFrame | None = None,
+        buckets: Sequence[int | Column] | None = None,
+    ) -> DataFrame:
+        """A table's rows, optionally only those equal to a row of `matching` on all its columns.
+
+        Only `buckets` are read, which default to `buckets_for(name, matching)`.
+        """
+        folders = self.folders(name)
+        buckets = self.buckets_for(name, matching) if buckets is None else buckets
+        rows = self._scan(name, folders, buckets)
         if matching is not None:
             rows = keep_matching(rows, matching, matching.columns)
         if len(self.folders(name)) > 1:
@@ -87,26 +140,26 @@ class TableStore:
         keys = self._tables[name]["keys"]
         return first_per_key(rows, keys, F.desc(_VERSION)) if keys else rows
 
-    def read_files_with(self, name: str, matching: DataFrame, key_count: int) -> DataFrame:
-        """At least the rows that `read(name, matching)` gives, for a table without upserts.
-
-        `matching` has at most `key_count` rows. If those are fewer than the table's files, the key
-        columns are scanned first, so that the other columns are read only from files with a match.
-        """
-        rows = self._scan(name, self.folders(name))
-        if key_count * ROWS_PER_FILE >= self.stored_rows(name):
-            return rows
-        located = rows.select(*matching.columns, "_metadata.file_name")
-        files = keep_matching(located, matching, matching.columns).select("file_name").distinct()
-        names = "".join(f", '{file.file_name}'" for file in files.collect())
-        return rows.where(f"_metadata.file_name IN (''{names})")
-
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _scan(
+        self, name: str, folders: Sequence[str], buckets: Sequence[int | Column] | None = None
+    ) -> DataFrame:
+        schema = self.schema(name)
+        if self.is_bucketed(name):
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = reader.schema(struct_of(schema, **{_BUCKET: LONG})).parquet(*folders)
+            rows = rows if buckets is None else rows.where(F.col(_BUCKET).isin(*buckets))
+        else:
+            reader = self.spark.read.option("recursiveFileLookup", len(folders) > 1)
+            rows = reader.schema(schema).parquet(*folders)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _require_own_kind(self) -> None:
+        if self._kind != self.KIND:
+            raise WrongKindOfStore(f"{self.location} holds a {self._kind}, not a {self.KIND}")
 
     def declare(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> None:
         """Create a table without rows, or add the columns it lacks. Types never change."""
+        self._require_own_kind()
         empty = {"schema": StructType().jsonValue(), "keys": list(keys), "parts": {}}
         table = self._tables.setdefault(name, empty)
         known = StructType.fromJson(table["schema"])
@@ -149,9 +202,13 @@ class TableStore:
     ) -> Written:
         self.declare(name, rows.schema)
         path = fresh_path(f"{self.location}/{name}", "part")
+        if self.is_bucketed(name):
+            # Rebalancing gives a small bucket one file, and a hot one as many as it needs.
+            rows = rows.withColumn(_BUCKET, self.bucket_of(name)).hint("rebalance", _BUCKET)
+            partition_by = (_BUCKET,)
         written = write_parquet(self.spark, rows, path, partition_by, **metrics)
         self.share(name, written)
-        return written
+        return replace(written, rows=written.rows.drop(_BUCKET))
 
     def _merge_small_parts(self, name: str) -> None:
         """Merge as many of the smallest parts as outweigh their largest member.
@@ -169,10 +226,12 @@ class TableStore:
 
     def commit(self) -> None:
         """Make all changes, and `properties`, current at once."""
+        self._require_own_kind()
         for name, table in self._tables.items():
             if len(table["parts"]) > MAX_PARTS:
                 self._merge_small_parts(name)
-        state = json.dumps({"tables": self._tables, "properties": self.properties})
+        tables = {"kind": self.KIND, "tables": self._tables, "layouts": self._layouts}
+        state = json.dumps({**tables, "properties": self.properties})
         try:
             self._commits.create_text(f"{self.version + 1}.json", state)
         except FileExistsError as error:

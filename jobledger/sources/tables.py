@@ -6,12 +6,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobledger.operators.adverts import FINGERPRINTS
-from jobledger.operators.columns import conform, derive, require_columns
-from jobledger.schemas import ADVERT, LINEAGE, LONG, TABLES, TEXT, VERSION_KEY, struct_of
+from jobledger.operators.columns import SchemaError, conform, derive, require_columns, require_types
+from jobledger.schemas import (
+    ADDRESS_COLUMNS,
+    ADVERT,
+    DATE,
+    JOBS,
+    LINEAGE,
+    LONG,
+    POSTEDJOBS,
+    TABLES,
+    TEXT,
+    TIME,
+    VERSION_KEY,
+    struct_of,
+)
 from jobledger.sources.files import Folder
 
 SNAPSHOT = struct_of(ADVERT, row_id=LONG, row_label=TEXT)
-STORED_KEY_COLUMNS = ("_id", "isExpired", "website", "issuer", *VERSION_KEY)
+SNAPSHOT_KEY_COLUMNS = ("website", *VERSION_KEY)
+STORED_KEY_COLUMNS = ("_id", "isExpired", "issuer", *SNAPSHOT_KEY_COLUMNS)
+
+# What a job that writes needs in every file of a table. Other tables need all declared columns.
+_REQUIRED = {
+    JOBS: (*STORED_KEY_COLUMNS, *ADDRESS_COLUMNS),
+    POSTEDJOBS: STORED_KEY_COLUMNS,
+    "scrape_snapshot": ("row_id", *SNAPSHOT_KEY_COLUMNS),
+    "daily_crawls": ("row_id", "crawl_date", *SNAPSHOT_KEY_COLUMNS),
+}
+
+# For each type, a SQL value beyond any real one, which stands for a column that a file lacks.
+_ABSENT = {
+    TEXT: "'\U0010ffff absent'",
+    LONG: f"{2**63 - 1}L",
+    DATE: "DATE '9999-12-30'",
+    TIME: "TIMESTAMP '9999-12-30 00:00:00Z'",
+}
+# The key of a field's metadata that tells Spark what to read where a file lacks the column.
+_DEFAULT = "EXISTS_DEFAULT"
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -29,7 +61,8 @@ def read_table(
 ) -> DataFrame:
     """Read a known table by name. The filter and the column list reach the file scan.
 
-    A table that cannot be read is an error, never an empty result.
+    A table that cannot be read is an error, never an empty result. A column that a file lacks is
+    read as null, so jobs that write use `read_checked_table`.
     """
     path = table_path(folder, name, file_format)
     rows = spark.read.load(path, file_format, TABLES[name], mode="FAILFAST")
@@ -44,29 +77,78 @@ def validate_snapshot(snapshot: DataFrame) -> DataFrame:
     `row_id`, together with `row_label` if there is one, must be unique. A missing key column is an
     error: read as null, it would expire and re-insert every advert of the snapshot's sites.
     """
-    require_columns(snapshot, ["row_id", "website", *VERSION_KEY], "the snapshot")
+    require_columns(snapshot, ["row_id", *SNAPSHOT_KEY_COLUMNS], "the snapshot")
     return conform(snapshot.drop(*FINGERPRINTS, *LINEAGE.names), SNAPSHOT, "the snapshot")
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet snapshot files, checking their columns against the declared schema.
+def read_checked(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    required: Sequence[str],
+    what: str,
+    **options: str,
+) -> DataFrame:
+    """Read Parquet files with the declared columns that they have, and any further ones.
+
+    Fails if a type differs from `schema`, or if even one file lacks a `required` column, or a
+    `row_id` that others have. Spark would read that as null, and a run would take live adverts for
+    gone. To tell the two apart, tasks scan with a default for absent columns. Parquet's statistics
+    rule that value out wherever the column exists, so sound files cost little beyond their footers.
+    """
+    rows = spark.read.load(list(paths), "parquet", mergeSchema=True, **options)
+    require_columns(rows, dict.fromkeys(required), what)
+    require_types(rows.schema, schema, what)
+    if len(rows.inputFiles()) > 1:
+        names = [name for name in rows.columns if name in (*required, "row_id")]
+        fields = [field for field in schema if field.name in names]
+        defaults = StructType()
+        for field in fields:
+            defaults.add(field.name, field.dataType, True, {_DEFAULT: _ABSENT[field.dataType]})
+        tests = [f"{field.name} = {_ABSENT[field.dataType]}" for field in fields]
+        probe = spark.read.load(list(paths), "parquet", defaults, **options)
+        gaps = probe.where(" OR ".join(tests)).selectExpr("_metadata.file_path", *tests)
+        if gap := gaps.orderBy("file_path").first():
+            absent = ", ".join(field.name for field, lacks in zip(fields, gap[1:]) if lacks)
+            raise SchemaError(f"{what} lacks required columns in {gap.file_path}: {absent}")
+    return rows
+
+
+def read_snapshot(spark: SparkSession, *paths: str, **options: str) -> DataFrame:
+    """Read Parquet snapshot files, checking the columns of each against the declared schema.
 
     If the files have no `row_id`, each row is known by its position in its file.
     """
-    rows = spark.read.parquet(path)
+    rows = read_checked(spark, paths, SNAPSHOT, SNAPSHOT_KEY_COLUMNS, "the snapshot", **options)
     if "row_id" not in rows.columns:
         rows = derive(rows, row_id="_metadata.row_index", row_label="_metadata.file_path")
     return validate_snapshot(rows)
 
 
-def read_stored_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an existing `jobs` or `postedjobs` with its declared columns and any further ones.
+def read_checked_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """`read_checked` for a known table. Declared columns that are optional and absent are null."""
+    required = _REQUIRED.get(name, TABLES[name].names)
+    return conform(read_checked(spark, [path], TABLES[name], required, name), TABLES[name], name)
+
+
+def stream_messages(
+    spark: SparkSession, path: str | None, source_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Subscribe to messages, as a stream of `arrival_seq`, `received_at` and `body`.
 
-    The files' own schema is checked first, since Spark would read a missing key column as null.
+    'parquet' and 'json' follow a folder of files with those three fields; a JSON line that cannot
+    be read becomes a body of its own, to be rejected with its text. Any other Spark source must
+    have those columns or, like a topic with one partition, `offset`, `timestamp` and `value`.
     """
-    rows = spark.read.parquet(path)
-    require_columns(rows, STORED_KEY_COLUMNS, name)
-    return conform(rows, TABLES[name], name)
+    declared, reader = TABLES["bus_messages"], spark.readStream.options(**options)
+    if source_format == "json":
+        lines = reader.load(path, "json", struct_of(declared, _corrupt_record=TEXT))
+        return derive(lines, body="coalesce(_corrupt_record, body)").drop("_corrupt_record")
+    rows = reader.load(path, source_format, declared if source_format == "parquet" else None)
+    if "offset" in rows.columns:
+        rows = derive(rows, arrival_seq="offset", received_at="timestamp", body="string(value)")
+    require_columns(rows, declared.names, f"the {source_format} source")
+    return rows.select(*declared.names)
 
 
 def stream_files(

@@ -10,7 +10,7 @@ from jobledger.matching.responses import usable_answers
 from jobledger.operators.adverts import newest_first, tracked
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.dedup import first_per_key
-from jobledger.operators.joins import drop_matching, keep_matching
+from jobledger.operators.joins import drop_matching
 from jobledger.schemas import ADDRESS_COLUMNS, MATCH_EVIDENCE, POSTING_KEY, REQUEST_KEY
 from jobledger.sources.scratch import Scratch
 from jobledger.sources.store import TableStore
@@ -56,10 +56,9 @@ def start_announcing(
 
     def announce(store: TableStore, batch: DataFrame) -> None:
         if not store.has(KNOWN_VERSIONS):
+            for name in (KNOWN_VERSIONS, ANNOUNCEMENTS):
+                store.bucket_by(name, "versionKey")
             store.append(KNOWN_VERSIONS, tracked(jobs).select("versionKey"))
-        known = store.read(KNOWN_VERSIONS)
-        if store.has(ANNOUNCEMENTS):
-            known = known.union(store.read(ANNOUNCEMENTS).select("versionKey"))
         narrow = tracked(batch).select(
             "versionKey", "row_id", "crawl_date", "website", "url",
             "jobTitle", "location", "postedDate", *ADDRESS_COLUMNS,
@@ -67,8 +66,9 @@ def start_announcing(
         with Scratch(store.spark) as scratch:
             firsts = scratch.keep(first_per_key(narrow, ["versionKey"], "row_id"))
             # Narrowed to this batch first, so that a small batch does not shuffle the history.
-            seen_before = keep_matching(known, firsts, ["versionKey"])
-            fresh = drop_matching(firsts, seen_before, ["versionKey"])
+            fresh, keys = firsts, firsts.select("versionKey")
+            for name in filter(store.has, (KNOWN_VERSIONS, ANNOUNCEMENTS)):
+                fresh = drop_matching(fresh, store.read(name, keys), ["versionKey"])
             identified = derive(fresh, _id="lower(hex(versionKey))")
             store.append(ANNOUNCEMENTS, attach_listings(identified, answers))
 

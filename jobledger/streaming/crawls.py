@@ -2,22 +2,26 @@
 
 A crawl is many files, and nothing in them says that the last has come. So its producer also writes
 a manifest with the crawl's date and number of rows. The job tallies the rows it has seen, and
-applies a crawl when the tally meets the manifest and every earlier crawl has been applied.
+applies a crawl when the tally meets the manifest and every earlier crawl has been applied. It then
+reads just the files that held the crawl, checks their columns, and keeps any further ones.
 """
 
+import re
 from dataclasses import replace
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobledger.matching.enrich import Answers
-from jobledger.operators.columns import summarise
-from jobledger.plans.reconcile import reconcile_crawl
+from jobledger.operators.columns import SchemaError, summarise
+from jobledger.plans.reconcile import replay
 from jobledger.schemas import DATE, LONG, TABLES, struct_of
+from jobledger.sources.files import Folder
 from jobledger.sources.store import TableStore
-from jobledger.sources.tables import stream_files
+from jobledger.sources.tables import read_snapshot, stream_files
 from jobledger.streaming.runner import StreamJob
 
 CRAWL = TABLES["daily_crawls"]
@@ -41,15 +45,16 @@ def start_reconciling_crawls(
     """Run each whole crawl through both stages, in date order, with one commit for each."""
     rows = stream_files(spark, crawl_folder, CRAWL, files_per_batch)
     manifests = stream_files(spark, manifest_folder, MANIFEST, file_format="json")
-    events = rows.selectExpr("crawl_date", "1L AS seen").unionByName(
+    events = rows.selectExpr("crawl_date", "1L AS seen", "_metadata.file_path AS file").unionByName(
         manifests, allowMissingColumns=True
     )
+    options = {} if Folder(spark, crawl_folder).is_file() else {"basePath": crawl_folder}
 
     def apply(tracker: TableStore, batch: DataFrame) -> None:
         _tally(tracker.properties, batch)
-        for day in _take_whole_crawls(tracker.properties):
-            delivered = spark.read.schema(CRAWL).parquet(crawl_folder)
-            reconcile_crawl(delivered, day, job.location, answers)
+        for day, files in _take_whole_crawls(tracker.properties):
+            delivered = read_snapshot(spark, *map(_literal_path, files), **options)
+            replay(delivered.where(delivered.crawl_date == day), job.location, answers)
 
     # The tallies are committed after the crawls. If the job stops in between, it takes the same
     # crawls again and finds them recorded.
@@ -57,27 +62,35 @@ def start_reconciling_crawls(
     return tracking.commit_batches(events, apply)
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark's readers see no pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def _tally(state: dict[str, Any], batch: DataFrame) -> None:
-    """Add a batch to the rows `seen` and `announced` of each crawl that is still `pending`."""
+    """Add a batch to the `files` and the rows `seen` and `announced` of each `pending` crawl."""
     pending = state.setdefault("pending", {})
-    tallies = summarise(batch, ["crawl_date"], seen="count(seen)", announced="max(row_count)")
-    for day, seen, announced in tallies.collect():
+    totals = {"seen": "count(seen)", "announced": "max(row_count)", "files": "collect_set(file)"}
+    for day, seen, announced, files in summarise(batch, ["crawl_date"], **totals).collect():
+        if day is None:
+            raise SchemaError(f"rows without a crawl_date in {', '.join(files) or 'a manifest'}")
         if day.isoformat() > state.get("applied_through", ""):
-            crawl = pending.setdefault(day.isoformat(), {"seen": 0, "announced": None})
+            crawl = pending.setdefault(day.isoformat(), {"seen": 0, "announced": None, "files": []})
+            crawl["files"] += files
             crawl.update(seen=crawl["seen"] + seen, announced=announced or crawl["announced"])
         elif seen:
             raise ValueError(f"rows of {day} arrived after that day had been applied")
 
 
-def _take_whole_crawls(state: dict[str, Any]) -> list[date]:
-    """Remove and return the pending crawls, up to the first that is not whole yet."""
+def _take_whole_crawls(state: dict[str, Any]) -> list[tuple[date, list[str]]]:
+    """Remove and return the pending crawls and their files, up to the first that is not whole."""
     whole = []
     for day, crawl in sorted(state["pending"].items()):
         if crawl["announced"] is None or crawl["seen"] < crawl["announced"]:
             break
         if crawl["seen"] > crawl["announced"]:
             raise ValueError(f"the crawl of {day} has more rows than were announced: {crawl}")
-        whole.append(date.fromisoformat(day))
+        whole.append((date.fromisoformat(day), crawl["files"]))
         state["applied_through"] = day
         del state["pending"][day]
     return whole

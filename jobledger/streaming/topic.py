@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jobledger.functions.json_text import json_object, json_type
+from jobledger.functions.json_text import json_object, json_type, json_value
 from jobledger.functions.times import utc_hour
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import drop_matching, keep_matching
+from jobledger.schemas import TEXT, struct_of
 from jobledger.session import in_parallel
 from jobledger.sources.ledger import REJECTS
 from jobledger.sources.messages import (
@@ -37,8 +38,9 @@ def start_inbox(messages: DataFrame, job: StreamJob) -> StreamingQuery:
 
 
 def _land_messages(store: TableStore, batch: DataFrame) -> None:
-    parsed = derive(batch, envelope=json_object("body", "STRUCT<id: VARIANT>"))
-    message_id = f"if({json_type('envelope.id')} = 'string', string(envelope.id), NULL)"
+    store.bucket_by(DELIVERIES, "message_id")
+    parsed = derive(batch, envelope=json_object("body", struct_of(id=TEXT), typed=True))
+    message_id = f"if({json_type('envelope.id')} = 'string', {json_value('envelope.id')}, NULL)"
     described = derive(parsed, message_id=message_id, body_bytes="bigint(octet_length(body))")
     with Scratch(store.spark) as scratch:
         rows = scratch.keep(described.drop("envelope"))
@@ -90,12 +92,15 @@ def start_site_freshness(messages: DataFrame, job: StreamJob) -> StreamingQuery:
 
 
 def _update_freshness(store: TableStore, batch: DataFrame) -> None:
+    store.bucket_by(APPLIED_IDS, "message_id")
+    store.bucket_by(SITE_FRESHNESS, "website")
     opened = derive(open_envelopes(batch).where(IS_APPLIED), adverts=payload_rows(["website"]))
     with Scratch(store.spark) as scratch:
         acceptable = scratch.keep(
             opened.select("arrival_seq", "received_at", "message_id", "status", "adverts")
         )
-        earlier = store.read(APPLIED_IDS) if store.has(APPLIED_IDS) else None
+        ids = acceptable.select("message_id")
+        earlier = store.read(APPLIED_IDS, ids) if store.has(APPLIED_IDS) else None
         applied = mark_duplicates(acceptable, earlier).where(IS_APPLIED)
         rows = applied.selectExpr(
             "arrival_seq AS last_arrival_seq", "received_at AS last_received_at", "inline(adverts)"

@@ -15,9 +15,10 @@ def spark():
         {
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*, 2]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.jobledger.buckets": "4",
             # Far from UTC, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -13,7 +13,9 @@ from decimal import Decimal
 from jobledger.schemas import (
     ADDRESS_COLUMNS,
     ADVERT_COLUMNS,
+    JOB,
     LISTING_KEY,
+    POSTED_JOB,
     POSTING_KEY,
     PUBLISH_KEY,
     REQUEST_KEY,
@@ -110,6 +112,9 @@ def decode(payload):
     for label in {label for cells in payload.values() for label in cells}:
         row = {name: as_text(payload.get(name, {}).get(label)) for name in ADVERT_COLUMNS}
         row["unit"], row["timestamp"] = read_clock(row["timestamp"])
+        cells = {name: as_text(column.get(label)) for name, column in payload.items()}
+        extra = cells.keys() - POSTED_JOB.names | {"employmentType"}
+        row["extras"] = {name: cells[name] for name in extra if cells.get(name) is not None}
         rows.append({**row, "row_label": label})
     return rows
 
@@ -147,6 +152,11 @@ def active(rows):
     return [row for row in rows if row["isExpired"] == "False"]
 
 
+def expire(rows):
+    for row in rows:
+        row["isExpired"] = "True"
+
+
 def first_by_url(rows):
     def order(row):
         arrival = (1, row["seq"], row["label"] or "") if "seq" in row else (0, 0, row["_id"])
@@ -193,7 +203,38 @@ class Tables:
             self.jobs.append({**row, **place, **stamp, "origin": origin, "origin_id": origin_id})
         return len(new), len(vanished)
 
-    def publish(self, by_url=False, idempotent=False):
+    def merge(self, lines):
+        parsed = (json_object(line["doc"]) for line in sorted(lines, key=lambda r: r["line_id"]))
+        usable = {as_text(doc["_id"]): doc for doc in parsed if doc and doc.get("_id") is not None}
+        stored = {row["_id"]: row for row in self.jobs if "_id" in row}
+        for key, doc in usable.items():
+            if key not in stored:
+                row = {name: as_text(doc.get(name)) for name in JOB.names}
+                clock = doc.get("timestamp")
+                row["timestamp"] = clock if type(clock) is int and abs(clock) < 2**63 else None
+                if row["scrapeDate"] is None:
+                    row["scrapeDate"] = as_text(doc.get("scrape_date"))
+                self.jobs.append({**row, "origin": "job_documents", "origin_id": key})
+            elif doc.get("isExpired") == "True":
+                expire(active([stored[key]]))
+
+    def repair(self):
+        dated = [row for row in self.jobs if None not in pick(row, ["url", "scrapeDate"])]
+        for rows in grouped(dated, ["website", "url", "location"]).values():
+            newest = max(row["scrapeDate"] for row in rows)
+            expire(row for row in active(rows) if row["scrapeDate"] < newest)
+
+    def refresh(self):
+        for row in active(self.posted):
+            answer = self.answers.get(request_of(row))
+            if answer and respelt(answer["listingId"]) != respelt(row.get("listingId")):
+                row.update(listingId=answer["listingId"], score=answer["score"])
+
+    def retire(self, sites):
+        expire(row for row in active(self.jobs + self.posted) if row["website"] in sites)
+        return self.publish()
+
+    def publish(self, by_url=False, idempotent=False, only_expire=False):
         self.publishes += 1
         postings = grouped(active(self.jobs), POSTING_KEY)
         if not postings:
@@ -209,6 +250,8 @@ class Tables:
         urls = set() if by_url or idempotent else {row["url"] for row in vanished}
         for row in vanished + [row for row in self.posted if row["url"] in urls]:
             row["isExpired"] = "True"
+        if only_expire:
+            return 0, len(vanished)
 
         candidates = [
             self.enriched(row)

@@ -3,8 +3,21 @@ import json
 import pytest
 
 from jobledger.cli import main
-from jobledger.sources.ledger import Ledger
-from tests.builders import advert, deliver, envelope, message, payload, rows_of, serial_tables
+from jobledger.models import listing_matcher
+from jobledger.plans import extra_columns
+from jobledger.sources.files import Folder
+from jobledger.sources.ledger import COUNTS, REJECTS, Ledger
+from jobledger.sources.scratch import shared_folder
+from tests.builders import (
+    advert,
+    deliver,
+    envelope,
+    job,
+    message,
+    payload,
+    rows_of,
+    serial_tables,
+)
 
 
 @pytest.fixture
@@ -40,7 +53,7 @@ def test_taking_over_reconciling_and_compacting(run, odd_dir, location):
 def test_streaming_with_an_extra_column_and_settling(spark, run, odd_dir, tmp_path, location):
     copies = [advert(location=f"town {n}", timestamp=10**12 + n, status="open") for n in range(3)]
     folder = deliver(tmp_path, "bus_messages", [message(1, envelope("m", payload(copies)))])
-    options = ["--checkpoint", str(tmp_path / "checkpoint"), "--extra-columns", "status"]
+    options = ["--checkpoint", str(tmp_path / "checkpoint")]
     streamed = run("stream", location, folder, *options)
     assert (streamed["jobs_active"], streamed["posted_active"]) == (3, 0)
 
@@ -57,3 +70,73 @@ def test_a_query_is_written_as_parquet(run, odd_dir, tmp_path):
 def test_publishing_needs_a_source_of_answers(location):
     with pytest.raises(SystemExit):
         main(["publish", location, "--run-id", "r"])
+
+
+def test_a_command_leaves_no_scratch_behind(spark, run, odd_dir, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    assert run("query", "sort_by_posted_date", odd_dir, str(tmp_path / "sorted"))["rows"]
+    assert shared.names() == before
+
+
+def test_json_lines_messages_bring_new_columns_across_restarts(
+    spark, run, odd_dir, tmp_path, location, monkeypatch
+):
+    monkeypatch.setattr(extra_columns, "MAX_EXTRA_COLUMNS", 5)
+    folder = tmp_path / "messages"
+    folder.mkdir()
+    command = ["stream", location, str(folder), "--format", "json", "--option", "encoding=UTF-8"]
+    command += ["--checkpoint", str(tmp_path / "checkpoint")]
+    command += ["--listings", f"{odd_dir}/listings.parquet"]
+    late = {"salary": 1.5, "Salary": "x", "URL": "y", "a.b`": [1], "step": "z", "_id": "forged"}
+    for seq, cells in enumerate([{"salary": "low", "remote": None}, {}, late]):
+        row = advert(website=f"s{seq}", url=f"u{seq}", jobTitle=f"t{seq}", **cells)
+        line = json.dumps(message(seq, envelope(f"m{seq}", payload([row]))), default=str)
+        # The cut line is made up for this test.
+        (folder / f"{seq}.jsonl").write_text(f"{line}\n" + '{"arrival_seq": 9, "bo\n' * (seq == 0))
+        if seq:
+            run(*command)
+
+    ledger = Ledger(spark, location)
+    usual = {"employmentType": "Casual"}
+    kept = {"salary": "1.5", "Salary": "x", "URL": "y", "a.b`": "[1]", "step": "z"}
+    expected = [("low", usual | {"salary": "low"}), (None, usual), ("1.5", usual | kept)]
+    for name in ("jobs", "postedjobs"):
+        cells = extra_columns.extra_cells(ledger)
+        rows = ledger.table(name).where("_id <> 'forged'").orderBy("url").select("salary", cells)
+        assert rows.collect() == expected
+    rejects = ledger.read(REJECTS).select("reason", "body").collect()
+    assert rejects == [("bad_envelope", '{"arrival_seq": 9, "bo')]
+
+
+def test_maintenance_commands_record_what_they_change(run, odd_dir, tmp_path, location):
+    old, other = job("old"), job("other", website="s2", url="u2", jobTitle="Nurse")
+    tables = [deliver(tmp_path, name, [old, other]) for name in ("jobs", "postedjobs")]
+    run("create", location, "--jobs", tables[0], "--postedjobs", tables[1], "--buckets", "1")
+    (tmp_path / "dump").mkdir()
+    newer = job("new", description="edited", scrapeDate="2024-02-02")
+    (tmp_path / "dump" / "jobs.jsonl").write_text(json.dumps(newer))
+    answers = ["--listings", f"{odd_dir}/listings.parquet"]
+    commands = {
+        "merge": ([str(tmp_path / "dump")], [1, 0, 0, 0, 3, 2]),
+        "repair": ([], [0, 1, 0, 0, 2, 2]),
+        "expire": ([], [0, 0, 0, 1, 2, 1]),
+        "refresh": (answers, [0, 0, 0, 1, 2, 1]),
+        "retire": (["s2", *answers], [0, 1, 1, 1, 1, 1]),
+    }
+    for name, (arguments, expected) in commands.items():
+        report = run(name, location, *arguments, "--run-id", name)
+        assert [report[key] for key in (*COUNTS, "jobs_active", "posted_active")] == expected
+        assert run(name, location, *arguments, "--run-id", name) == report
+
+
+def test_a_saved_model_predicts_without_training(run, odd_dir, tmp_path, location, monkeypatch):
+    run("create", location, "--jobs", deliver(tmp_path, "jobs", [job("j", issuer="Unheard Of")]))
+    model = str(tmp_path / "model")
+    inputs = ["--call-log", f"{odd_dir}/match_responses.parquet"]
+    inputs += ["--directory", f"{odd_dir}/listings.parquet"]
+    run("train-matcher", model, *inputs)
+    monkeypatch.delattr(listing_matcher, "train")
+    run("predict-listings", location, model, str(tmp_path / "guesses.parquet"), *inputs)
+    (guess,) = rows_of(tmp_path, "guesses")
+    assert guess["name"] == "Unheard Of" and 0 < guess["confidence"] < 1

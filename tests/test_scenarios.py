@@ -8,11 +8,11 @@ from pyspark import TaskContext
 
 from jobledger.matching.resolver import LiveMatcher
 from jobledger.operators.columns import SchemaError
-from jobledger.plans.ingest import ingest
+from jobledger.plans.ingest import ingest, spared_sites
 from jobledger.plans.messages import serve_request
 from jobledger.plans.publish import load_published, publish, settle
 from jobledger.plans.reconcile import reconcile, replay
-from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Run
+from jobledger.plans.runs import BY_URL, IDEMPOTENT, STANDARD, Rules, Run
 from jobledger.sources.ledger import COUNTS, RUNS, Ledger
 from jobledger.sources.tables import read_snapshot
 from tests.builders import (
@@ -249,3 +249,13 @@ def test_a_table_that_cannot_be_read_is_an_error_and_not_empty(spark, first_load
     shutil.copytree(first_load, location, ignore=shutil.ignore_patterns("postedjobs"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         publish(spark, location, no_answers(spark), Run("r", DAY))
+
+
+def test_a_site_that_stays_short_is_spared_and_reported_only_for_a_while(spark, location):
+    Ledger.create(spark, location, jobs=frame(spark, "jobs", [job(u, url=u) for u in "abcde"]))
+    rules, outcomes = Rules(min_site_share=0.5, max_spared_runs=1), []
+    for number, urls in enumerate(["a", "abcde", "a", "a"]):
+        rows, run = snapshot(spark, *(advert(url=url) for url in urls)), Run(str(number), DAY)
+        ledger = ingest(rows, location, run, rules)
+        outcomes.append((ledger.active_count("jobs"), spared_sites(ledger).collect()))
+    assert outcomes == [(5, [("s1", "0", 1, 5, 1)]), (5, []), (5, [("s1", "2", 1, 5, 1)]), (1, [])]

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from jobledger.matching.resolver import LOOKUP
 from jobledger.matching.responses import latest_answers
 from jobledger.queries import streams
+from jobledger.queries.workspace import Workspace, traced
 from jobledger.schemas import PUBLISH_KEY, TABLES
 from jobledger.sources.ledger import COUNTS, REJECTS, RUNS, Ledger
 from jobledger.sources.store import TableStore
@@ -18,7 +19,16 @@ from jobledger.streaming.crawls import announce_crawls, start_reconciling_crawls
 from jobledger.streaming.messages import reconcile_in_groups, start_reconciling
 from jobledger.streaming.runner import StreamJob
 from tests import serial_model as model
-from tests.builders import advert, assert_same_rows, deliver, frame, no_answers, rows_of, run_sql
+from tests.builders import (
+    advert,
+    assert_same_rows,
+    deliver,
+    frame,
+    no_answers,
+    rows_of,
+    run_sql,
+    serial_tables,
+)
 
 
 @pytest.fixture
@@ -79,9 +89,13 @@ def test_no_version_is_announced_twice(spark, run_with_crash, odd_dir, tmp_path)
     assert_same_rows(store.read(adverts.ANNOUNCEMENTS), expected, ["row_id", "listingId"])
 
 
-def test_no_message_is_lost_or_applied_twice(run_with_crash, odd_dir):
-    store = run_with_crash("bus_messages", lambda rows, job: start_reconciling(rows, job, None))
-    log = model.Tables().consume(rows_of(odd_dir, "bus_messages"), publish=False)
+@pytest.mark.parametrize("publishing", [False, True])
+def test_no_message_is_lost_or_applied_twice(spark, run_with_crash, odd_dir, location, publishing):
+    answers, serial = no_answers(spark) if publishing else None, model.Tables()
+    store = run_with_crash("bus_messages", lambda rows, job: start_reconciling(rows, job, answers))
+    log = serial.consume(rows_of(odd_dir, "bus_messages"), publish=publishing)
+    published = Ledger(spark, location).table("postedjobs")
+    assert_same_rows(published, serial.posted, [*PUBLISH_KEY, "isExpired"])
     assert_same_rows(store.read(RUNS).selectExpr("seq AS arrival_seq", "status", *COUNTS), log)
     rejected = [{**row, "reason": row["status"]} for row in log if row["status"].startswith("bad")]
     assert_same_rows(store.read(REJECTS), rejected, ["arrival_seq", "reason", "body"])
@@ -99,7 +113,8 @@ def test_publishing_in_groups_ends_settled(spark, odd_dir, tmp_path, location):
     serial.consume(messages)
     serial.settle()
     assert_same_rows(ledger.unexpired("postedjobs"), model.active(serial.posted), PUBLISH_KEY)
-    assert ledger.read(RUNS).where("origin = 'publish'").count() == 2
+    days = sorted(run.run_date for run in ledger.read(RUNS).where("origin = 'publish'").collect())
+    assert days == [messages[last]["received_at"].date() for last in (7, 15)]
 
 
 def test_a_crawl_is_applied_only_when_it_is_whole(spark, tmp_path, location):
@@ -128,3 +143,34 @@ def test_a_crawl_is_applied_only_when_it_is_whole(spark, tmp_path, location):
     deliver(tmp_path, "daily_crawls", crawl(4, "straggler"))
     with pytest.raises(StreamingQueryException, match="after that day had been applied"):
         applied()
+
+
+def test_streamed_crawls_equal_the_serial_model_and_bring_their_columns(spark, odd_dir, tmp_path):
+    space, serial = Workspace(spark, odd_dir, small_batches=True), serial_tables(odd_dir)
+    answers, manifests = space.prepare_pipeline(), str(tmp_path / "manifests")
+    folder, crawls = str(tmp_path / "crawl files"), space.table("daily_crawls")
+    by_day, job = model.grouped(rows_of(odd_dir, "daily_crawls"), ["crawl_date"]), space.stream_job
+    *whole, ((last,), _) = sorted(by_day.items())
+
+    def follow():
+        start_reconciling_crawls(spark, folder, manifests, job, answers).awaitTermination()
+
+    announce_crawls(crawls, manifests)
+    for number, ((day,), rows) in enumerate(whole):
+        files = crawls.where(crawls.crawl_date == day).repartition(2)
+        if number:
+            files = files.withColumn("salary", files.row_id)
+            rows = [{**row, "salary": row["row_id"]} for row in rows]
+        files.write.parquet(folder, mode="append")
+        serial.ingest(rows, day, "daily_crawls")
+        serial.publish()
+    follow()
+    ledger = Ledger(spark, space.location)
+    for name, rows in (("jobs", serial.jobs), ("postedjobs", serial.posted)):
+        assert any(row.get("salary") for row in rows)
+        assert_same_rows(traced(ledger, name), rows, ["origin", "origin_id", "isExpired", "salary"])
+
+    crawls.where(crawls.crawl_date == last).drop("description").write.parquet(folder, mode="append")
+    with pytest.raises(StreamingQueryException, match="lacks required columns: description"):
+        follow()
+    assert Ledger(spark, space.location).version == ledger.version
