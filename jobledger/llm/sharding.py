@@ -1,9 +1,9 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
-Linked documents start in even, random shards. In each pass they ask for the shard where most of
-their neighbours are, and quotas decide how many may go, greatest gain first. Documents without
-links come last and fill every shard to its exact size. Everything runs in Spark's own functions.
+Linked documents start in even shards. In each pass they ask for the shard where most of their
+neighbours are, and quotas decide how many may go, greatest gain first. Documents without links come
+last and fill every shard to its exact size. Everything runs in Spark's own functions.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,16 @@ from jobledger.llm.frames import Steps, id_and_text, one_row_per_id
 from jobledger.llm.prefix_sums import with_prefix_sum
 from jobledger.operators.columns import derive, summarise
 from jobledger.operators.joins import lookup
+from jobledger.operators.ordering import with_position
+
+# Passes without quotas, which find the communities that the first assignment follows.
+_FREE_PASSES = 3
 
 # Free places are looked up in runs of this many, so that filling them is an equi-join.
 _RUN = 1024
 
+_CUT = "coalesce(sum(cut), 0)"
+
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """Link each document to the smallest id with the same text. Null texts link with nothing."""
@@ -39,8 +45,8 @@ def assign_shards(
 
     Shard sizes are at most one row apart, always: a group that no shard can hold is split. `links`
     has two columns of ids, in either order; repeats, loops, nulls and unknown ids are ignored.
-    Propagation ends when no link is cut, after `max_passes`, or when two passes together mend less
-    than the share `min_gain` of all links. The assignment with the fewest cut links is used.
+    Propagation ends when no link is cut, after `max_passes`, or when a pass mends no more than
+    the share `min_gain` of all links. A pass that makes things worse is undone.
 
     Only `doc_id` is read from `docs`. Rows without one are left out and repeats count once. Ties go
     by a hash of `seed` and the id, so reruns agree.
@@ -53,21 +59,21 @@ def assign_shards(
             "int(id) AS shard", f"{ids.count // shards}L + int(id < {ids.count % shards}) AS room"
         )
         edges = steps.write(_both_ways(links, ids.rows))
-        linked = steps.keep(edges.rows.select("doc_id").distinct())
-        dealt = with_prefix_sum(linked, [], F.lit(1), "turn", seed)
-        labels = dealt.selectExpr("doc_id", f"int(turn % {shards}) AS shard")
-
-        history = []
-        for step in range(max_passes + 1):
-            wishes = steps.write(_wishes(edges.rows, steps.keep(labels), step), cut="sum(cut)")
-            history.append((wishes.metrics["cut"] or 0, wishes.rows))
-            cuts = [cut for cut, _ in history]
-            if not cuts[-1] or step >= 2 and min(cuts[:-2]) - min(cuts) < min_gain * edges.count:
+        labels = _first_labels(edges.rows, shards, seed, steps)
+
+        best = steps.write(_wishes(edges.rows, labels, 0), cut=_CUT)
+        for step in range(1, max_passes + 1):
+            if not best.metrics["cut"]:
+                break
+            labels = _move(best.rows, capacities, seed + step, steps)
+            wishes = steps.write(_wishes(edges.rows, labels, step), cut=_CUT)
+            mended = best.metrics["cut"] - wishes.metrics["cut"]
+            best = wishes if mended > 0 else best
+            if mended <= min_gain * edges.count:
                 break
-            labels = _move(wishes.rows, capacities, seed + step)
 
-        labels = min(history, key=lambda entry: entry[0])[1].select("doc_id", "shard")
-        loose = steps.keep(ids.rows.join(linked, "doc_id", "anti"))
+        labels = best.rows.select("doc_id", "shard")
+        loose = steps.keep(ids.rows.join(labels, "doc_id", "anti"))
         placed = steps.keep(labels.union(_fill(loose, _free_room(labels, capacities), seed)))
         slots = with_prefix_sum(placed, ["shard"], F.lit(1), "slot", seed - 1)
         return Steps(docs.sparkSession).keep(slots)
@@ -83,8 +89,27 @@ def _both_ways(links: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def _first_labels(edges: DataFrame, shards: int, seed: int, steps: Steps) -> DataFrame:
+    """Line the linked documents up by community, and cut the line into even shards.
+
+    From a random start, a community often ends up as two halves that each hold on to their shard.
+    """
+    voters = edges.union(edges.selectExpr("doc_id", "doc_id AS neighbour").distinct())
+    votes = derive(voters, community="neighbour")
+    favourite = f"max(struct(count, xxhash64(community, {seed}), community)).community"
+    for _ in range(_FREE_PASSES):
+        tallies = votes.groupBy("doc_id", "community").count()
+        members = steps.write(summarise(tallies, ["doc_id"], community=favourite))
+        votes = voters.join(members.rows.withColumnRenamed("doc_id", "neighbour"), "neighbour")
+    order = [F.xxhash64("community", F.lit(seed - 1)), "community", "doc_id"]
+    line, count = with_position(members.rows, order, steps)
+    size, larger = divmod(count, shards)
+    shard = f"greatest((position - 1) div {size + 1}, (position - {larger + 1}) div {max(size, 1)})"
+    return line.selectExpr("doc_id", f"int({shard}) AS shard")
+
+
 def _wishes(edges: DataFrame, labels: DataFrame, step: int) -> DataFrame:
-    """Each document's `shard`, its `cut` links, and the shard it has `wanted` for a `gain`.
+    """Each document's `shard`, its `cut` links, and the `gain` of its most `wanted` other shard.
 
     Two neighbours that both moved would only swap places. So on even passes a document follows
     only shards that hold a neighbour with a smaller id, and on odd passes one with a larger id.
@@ -105,10 +130,9 @@ def _wishes(edges: DataFrame, labels: DataFrame, step: int) -> DataFrame:
         shard="max(if(own, shard, NULL))",
         kept="sum(if(own, votes, 0))",
         cut="sum(if(own, 0, votes))",
-        best="max(if(leads, struct(votes, hash(doc_id, shard), shard), NULL))",
+        best="max(if(leads AND NOT own, struct(votes, hash(doc_id, shard), shard), NULL))",
     )
-    wanted = "if(best.votes > kept, best.shard, NULL) AS wanted"
-    return choices.selectExpr("doc_id", "shard", "cut", wanted, "best.votes - kept AS gain")
+    return derive(choices, wanted="best.shard", gain="best.votes - kept").drop("best", "kept")
 
 
 def _free_room(labels: DataFrame, capacities: DataFrame) -> DataFrame:
@@ -116,25 +140,28 @@ def _free_room(labels: DataFrame, capacities: DataFrame) -> DataFrame:
     return summarise(capacities.union(taken), ["shard"], room="sum(room)")
 
 
-def _move(wishes: DataFrame, capacities: DataFrame, seed: int) -> DataFrame:
+def _move(wishes: DataFrame, capacities: DataFrame, seed: int, steps: Steps) -> DataFrame:
     """The labels after granting as many wishes as leave every shard within its capacity.
 
-    Between two shards, equal numbers can always trade places. Beyond that, a shard's free room
-    goes to the flows that ask for it, smallest first, so that a huge group cannot crowd out others.
+    Two full shards can still trade: their offers pair off, best first, while a pair gains in sum.
+    Beyond that, a shard's free room goes to the flows that ask for it, smallest first, so that a
+    huge group cannot crowd out the others.
     """
-    movers = derive(wishes.where("wanted IS NOT NULL"), loss="-gain")
-    pair = "PARTITION BY least(shard, wanted), greatest(shard, wanted)"
-    flows = derive(
-        summarise(movers, ["shard", "wanted"], asking="count(1)"),
-        traded=f"least(asking, sum(asking) OVER ({pair}) - asking)",
+    offers = derive(wishes.where("wanted IS NOT NULL"), loss="-gain")
+    pair = "OVER (PARTITION BY least(shard, wanted), greatest(shard, wanted), turn)"
+    ranked = with_prefix_sum(offers, ["shard", "wanted"], F.lit(1), "turn", seed, ["loss"])
+    ranked = steps.keep(derive(ranked, trades=f"count(1) {pair} = 2 AND sum(gain) {pair} > 0"))
+    flows = summarise(
+        ranked,
+        ["shard", "wanted"],
+        traded="count_if(trades)",
+        asking="count_if(gain > 0 AND NOT trades)",
     )
-    queue = "PARTITION BY wanted ORDER BY asking - traded, shard"
-    served = f"sum(asking - traded) OVER ({queue}) - (asking - traded)"
+    served = "sum(asking) OVER (PARTITION BY wanted ORDER BY asking, shard) - asking"
     room = _free_room(wishes, capacities).withColumnRenamed("shard", "wanted")
     quotas = flows.join(room, "wanted").selectExpr(
-        "shard", "wanted", f"traded + greatest(0, room - ({served})) AS quota"
+        "shard", "wanted", f"traded + least(asking, greatest(0, room - ({served}))) AS quota"
     )
-    ranked = with_prefix_sum(movers, ["shard", "wanted"], F.lit(1), "turn", seed, ["loss"])
     moved = lookup(ranked, quotas, ["shard", "wanted"]).selectExpr(
         "doc_id", "if(turn < quota, wanted, shard) AS shard"
     )
