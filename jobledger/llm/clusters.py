@@ -41,9 +41,8 @@ def with_clusters(members: DataFrame, stars: DataFrame, key: str, scratch: Scrat
     """Add `n_links` and `component_id` to every row, given the stars of the representatives.
 
     `members` has the id `key`, the number of equal `copies` of each row, itself included, and their
-    `representative`: the smallest id among them.
+    `representative`: the smallest id among them. `stars` is read twice, so it should be stored.
     """
-    stars = scratch.keep(stars)
     totals = summarise(stars, ["node"], links="sum(links)")
     nodes = with_component(totals, "node", stars.select("node", "root"), scratch, "root")
     return derive(

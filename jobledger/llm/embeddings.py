@@ -62,7 +62,7 @@ def cosine_clusters(
         routed = steps.keep(_route(distinct.rows, centres))
         layout = F.broadcast(_cell_layout(routed, centres, distance, block_vectors))
         trees = steps.keep(_grow_trees(routed.join(layout, "cell"), width, distance))
-        stars = _traverse_tiles(trees.join(layout, "cell"), width, threshold)
+        stars = steps.keep(_traverse_tiles(trees.join(layout, "cell"), width, threshold))
         result = with_clusters(members, stars, "vec_id", steps).selectExpr(
             "vec_id", "n_links", "component_id", "vec_id = component_id AS kept"
         )

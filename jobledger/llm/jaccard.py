@@ -6,6 +6,8 @@
 3. A neighbourhood is cut into size bands, and a large band into tiles of bounded size.
 4. Within a tile, the bits in which two hashed bitmaps differ bound the overlap from above (Sandes
    et al., "Bitmap Filter", 2017). Pairs that pass are intersected as sorted arrays.
+5. Unless links are to be counted, a large band is first compared with one of its blocks only. Sets
+   that this connects need not meet each other, so a huge group of near copies costs linear work.
 
 Shingles are compared by 64-bit hash. Thresholds are compared in integers, without rounding.
 """
@@ -24,6 +26,7 @@ from jobledger.llm.clusters import STARS, tile_stars, with_clusters
 from jobledger.llm.frames import Steps, id_and_text, one_row_per_id, packed, unpacked
 from jobledger.llm.words import shingles, spaced_words
 from jobledger.operators.columns import derive, summarise
+from jobledger.operators.components import with_component
 from jobledger.operators.joins import lookup
 
 # The largest and the smallest set of a size band differ by less than this factor.
@@ -35,15 +38,22 @@ BLOCK_SHINGLES = 500_000
 
 
 def jaccard_clusters(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity >= `threshold`.
 
-    Returns one row per document: `doc_id`, `n_shingles`, `component_id` (the smallest id that links
-    lead to) and `n_links` (other documents linked directly). Words are split at ASCII white space
-    and A-Z is lower-cased. A text of fewer than `width` words is one shingle. A null, empty or
-    blank text has none and links with nothing. Rows without an id are left out, rows that share one
-    count once, and other columns are ignored. `block_sets` changes task sizes, never the result.
+    Returns one row per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that
+    links lead to. `count_links` adds `n_links`, the other documents linked directly, at the price
+    of verifying every link among near copies.
+
+    Words are split at ASCII white space and A-Z is lower-cased. A text of fewer than `width` words
+    is one shingle. A null, empty or blank text has none and links with nothing. Rows without an id
+    are left out, rows that share one count once, and other columns are ignored. `block_sets`
+    changes task sizes, never the result.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be in (0, 1] and width at least 1")
@@ -54,11 +64,22 @@ def jaccard_clusters(
         members = steps.keep(_group_equal_sets(sets))
         repeats = steps.keep_for_join(members.where("doc_id <> representative").select("doc_id"))
         leaders = _neighbourhoods(sets.join(repeats, "doc_id", "anti"), members, least, steps)
-        places = steps.keep(_assign_tiles(leaders, least, block_sets))
-        needed = texts.join(steps.keep_for_join(places.select("doc_id")), "doc_id", "semi")
-        stars = _compare_tiles(needed.join(places.hint("merge"), "doc_id"), width, least)
-        clusters = with_clusters(members, stars, "doc_id", steps)
-        result = clusters.select("doc_id", "n_shingles", "component_id", "n_links")
+        places = steps.write(
+            _deal_into_blocks(_band_visits(leaders, least), block_sets), split="any(block > 0)"
+        )
+
+        def compare(chosen: DataFrame) -> DataFrame:
+            return steps.keep(_compare_tiles(texts, chosen, width, least, steps))
+
+        if count_links or not places.metrics["split"]:
+            stars = compare(places.rows)
+        else:
+            stars = compare(derive(places.rows, meets="if(block = 0, meets, 1)"))
+            rest = _mark_stragglers(places.rows.where("block > 0"), stars, steps)
+            rest = steps.write(_deal_into_blocks(rest, block_sets))
+            stars = stars.union(compare(rest.rows)) if rest.count else stars
+        columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+        result = with_clusters(members, stars, "doc_id", steps).select(*columns)
         return Steps(docs.sparkSession).keep(result)
 
 
@@ -142,37 +163,71 @@ def _neighbourhoods(
     return steps.keep(candidates.selectExpr("doc_id", "n_shingles", "copies", leaders))
 
 
-def _assign_tiles(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
-    """List the `tiles` of each set. A pair meets in the band of its smaller set, its `home`."""
+def _band_visits(sets: DataFrame, least: Fraction) -> DataFrame:
+    """A row per set, leader and size band. A pair meets in the `home` band of its smaller set."""
     band_of = f"int(log({BAND_RATIO}D, {{}}))".format
     own, lowest = band_of("n_shingles"), band_of(_smallest_partner("n_shingles", least))
     visits = derive(sets, leader="explode(leaders)")
     visits = derive(visits, band=f"explode(sequence({lowest}, {own}))")
-    visits = derive(visits, home=f"band = {own}")
+    return derive(visits, home=f"band = {own}", open="true")
+
+
+def _deal_into_blocks(visits: DataFrame, block_sets: int) -> DataFrame:
+    """Give each visit its `block`, which `meets` the band's first so many blocks.
+
+    Sets that are `open` get the first blocks and meet everyone. The others meet only those.
+    """
+
+    def blocks_for(condition: str) -> str:
+        sets, volume = f"count_if({condition})", f"sum(if({condition}, n_shingles, 0))"
+        return f"int(ceil(greatest({sets} / {block_sets}, {volume} / {BLOCK_SHINGLES})))"
+
     bands = summarise(
         visits,
         ["leader", "band"],
-        useful="count(1) > 1 AND any(home)",
-        blocks=f"int(ceil(greatest(count(1) / {block_sets}, sum(n_shingles) / {BLOCK_SHINGLES})))",
+        useful="count(1) > 1 AND any(home) AND any(open)",
+        firsts=blocks_for("open"),
+        others=blocks_for("NOT open"),
     )
-    visits = derive(
+    draw = "xxhash64(doc_id, firsts, others)"
+    return derive(
         lookup(visits, bands.where("useful"), ["leader", "band"], "inner"),
-        block="int(pmod(xxhash64(doc_id), blocks))",
-        other="explode(sequence(0, blocks - 1))",
-    )
-    tile = "leader, band, least(block, other) AS low, greatest(block, other) AS high, block, home"
-    return summarise(visits, ["doc_id", "copies", "leaders"], tiles=f"collect_list(struct({tile}))")
+        block=f"int(if(open, pmod({draw}, firsts), firsts + pmod({draw}, others)))",
+        meets="if(open, firsts + others, firsts)",
+    ).drop("useful", "firsts", "others")
+
+
+def _mark_stragglers(visits: DataFrame, stars: DataFrame, steps: Steps) -> DataFrame:
+    """Leave `open` only the sets that are not yet connected to their band's largest component."""
+    known = steps.keep(with_component(visits, "doc_id", stars.select("node", "root"), steps))
+    sizes = summarise(known, ["leader", "band", "component"], size="count(1)")
+    largest = summarise(sizes, ["leader", "band"], main="max(struct(size, component)).component")
+    return derive(lookup(known, largest, ["leader", "band"]), open="component <> main")
 
 
-def _compare_tiles(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+def _compare_tiles(
+    texts: DataFrame, places: DataFrame, width: int, least: Fraction, steps: Steps
+) -> DataFrame:
+    """Shingle the texts that have `places`, send each set to its tiles, and find the links."""
+
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             sets = _shingle_sets(batch["text"], width)
             yield batch.drop_columns("text").append_column("shingles", sets.to_arrow())
 
+    needed = steps.keep_for_join(places.select("doc_id").distinct())
+    listed = "collect_list(struct(leader, band, home, block, meets))"
+    routes = summarise(places, ["doc_id", "copies", "leaders"], places=listed)
+    texts = texts.join(needed, "doc_id", "semi").join(routes.hint("merge"), "doc_id")
     schema = texts.drop("text").selectExpr("*", "CAST(NULL AS ARRAY<LONG>) AS shingles").schema
-    rows = texts.mapInArrow(with_sets, schema).selectExpr("* EXCEPT (tiles)", "inline(tiles)")
-    rows = derive(rows, leaders="filter(leaders, other -> other < leader)", size="size(shingles)")
+    rows = texts.mapInArrow(with_sets, schema).selectExpr("* EXCEPT (places)", "inline(places)")
+    rows = derive(
+        derive(rows, partner="explode(sequence(0, meets - 1))"),
+        low="least(block, partner)",
+        high="greatest(block, partner)",
+        leaders="filter(leaders, other -> other < leader)",
+        size="size(shingles)",
+    )
     tiles = rows.groupBy("leader", "band", "low", "high")
     return tiles.applyInArrow(lambda tile: _compare_tile(tile, least), STARS)
 

@@ -100,8 +100,7 @@ WITH RECURSIVE words AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, any_value(n) AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, any_value(n) AS n_shingles, min(other) AS component_id
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 

@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from jobledger.llm import jaccard
 from jobledger.llm.arrays import Ragged, bounds_of
 from jobledger.llm.jaccard import bitmaps, drop_near_duplicates, jaccard_clusters, overlaps
 from tests.llm.corpora import (
@@ -22,9 +23,12 @@ def assert_equals_brute_force(spark, texts, width, threshold, **options):
     expected = brute_clusters(
         len(sets), lambda a, b: sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])
     )
-    found = by_id(jaccard_clusters(documents(spark, texts), width, threshold, **options))
+    docs = documents(spark, texts)
+    found = by_id(jaccard_clusters(docs, width, threshold, count_links=True, **options))
     assert {key: (row["n_links"], row["component_id"]) for key, row in found.items()} == expected
     assert [found[key]["n_shingles"] for key in range(len(sets))] == list(map(len, sets))
+    uncounted = by_id(jaccard_clusters(docs, width, threshold, **options))
+    assert {key: {**row, "n_links": expected[key][0]} for key, row in uncounted.items()} == found
     return expected
 
 
@@ -46,6 +50,21 @@ def test_hot_groups_boilerplate_and_a_very_long_text(spark):
     assert_equals_brute_force(spark, [" ".join(words) for words in texts], 4, 0.85, block_sets=16)
 
 
+def test_a_large_group_of_near_copies_meets_in_linearly_many_tiles(spark, monkeypatch):
+    rng, trips, compare_tiles = random.Random(5), [], jaccard._compare_tiles
+
+    def counting(texts, places, *arguments):
+        trips.append(places.selectExpr("sum(meets)").first()[0])
+        return compare_tiles(texts, places, *arguments)
+
+    monkeypatch.setattr(jaccard, "_compare_tiles", counting)
+    page = prose(rng, 120)
+    docs = documents(spark, [" ".join([*page, str(number)]) for number in range(2000)])
+    found = by_id(jaccard_clusters(docs, block_sets=20))
+    assert {row["component_id"] for row in found.values()} == {0}
+    assert sum(trips) < 5 * 2000
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     sizes = [("a", 17), ("a", 20), ("b", 84), ("b", 100)]
     texts = [" ".join(f"{kind}{n}" for n in range(size)) for kind, size in sizes]

@@ -70,7 +70,7 @@ CASES = {
     "toxicity": (classify, "clean", zip(PER_ROW, [True] * 7)),
     "sharding": (shard, "slot", [(1, 0), (2, 0), (3, 0)]),
     "embeddings": (cosine_clusters, "component_id", [(1, 1), (2, 1), (3, 3)]),
-    "jaccard": (jaccard_clusters, "n_links", [(1, 1), (2, 1), (3, 0)]),
+    "jaccard": (jaccard_clusters, "component_id", [(1, 1), (2, 1), (3, 3)]),
     "search": (lambda rows: top_k(rows, rows), "score", [(1, 2), (2, 2)]),
     "mixing": (mix, "taken", [(1, 3), (2, 3), (3, 0)]),
     "substrings": (lambda rows: repeat_report(rows, 3), "n_removed", [(1, 0), (2, 3), (3, 0)]),
