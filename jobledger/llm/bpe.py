@@ -6,10 +6,8 @@ little-endian unsigned 32-bit integers, which is the form that training loaders
 """
 
 import base64
-import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,15 +17,10 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.arrays import Ragged, bounds_of, chunks, from_strings, to_binary
 from jobledger.llm.frames import id_and_text
+from jobledger.llm.merging import PACKED, Merger, pair_ranks
 from jobledger.llm.pretokenize import piece_starts
 
-PACKED = np.dtype("<u4")
-
-# A task remembers this many pieces of at most this many bytes: well under 100 MB.
-CACHED_PIECES = 1 << 18
-CACHED_PIECE_BYTES = 32
-
-# Larger than the usual chunk, because a piece is looked up once per chunk.
+# Larger than the usual chunk, because the cache is indexed once per chunk.
 _CHUNK_BYTES = 1 << 21
 
 
@@ -44,35 +37,6 @@ def load_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: keep joining the adjacent parts of lowest rank, leftmost first.
-
-    Candidates wait in a heap, so a very long piece costs n log n.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # The part that starts at i ends at ends[i], or has been swallowed if that is 0.
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(heap)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heapq.heappush(heap, (rank, previous[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
@@ -85,24 +49,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     each token starts. The last two are packed; see `unpack`. A null or empty text has no tokens.
     Every row gets a result, repeats and null ids included, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, pair_ranks(ranks)))
     token_sizes = from_strings(_tokens_by_id(ranks)).sizes().astype(np.int32)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merge(piece: bytes) -> bytes:
-            return np.array(merge_pairs(piece, shared.value), PACKED).tobytes()
-
-        cached = lru_cache(CACHED_PIECES)(merge)
+        merger = Merger(*shared.value)
         for batch in chunks(batches, size=_CHUNK_BYTES):
             texts = from_strings(batch["text"])
             starts = piece_starts(texts)
             pieces = to_binary(Ragged(texts.values, np.append(starts, len(texts.values))))
-            pieces = pieces.dictionary_encode()
-            merged = [
-                cached(piece) if len(piece) <= CACHED_PIECE_BYTES else merge(piece)
-                for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-            ]
-            by_piece = from_strings(pa.array(merged, pa.large_binary()).take(pieces.indices))
+            by_piece = from_strings(merger.packed_ids(pieces))
             bounds = by_piece.bounds[np.searchsorted(starts, texts.bounds)] // PACKED.itemsize
             ids = Ragged(by_piece.values.view(PACKED), bounds)
             offsets = bounds_of(token_sizes[ids.values])[:-1]

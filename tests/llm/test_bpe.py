@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from jobledger.llm import bpe
+from jobledger.llm import bpe, merging
 from jobledger.llm.arrays import from_strings
 from jobledger.llm.characters import LETTER, NUMBER, SPACE, byte_classes
 from jobledger.llm.pretokenize import piece_starts
@@ -51,6 +51,17 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it(pattern, kind):
     assert data[byte_classes(data) == kind].tobytes() == bytes(matcher.encode_ordinary(text))
 
 
+def test_pieces_merge_alike_side_by_side_alone_and_after_the_cache_is_cleared(
+    ranks, library, monkeypatch
+):
+    monkeypatch.setattr(merging, "CACHE_BYTES", 600_000)
+    rng, merger = random.Random(1), merging.Merger(ranks, merging.pair_ranks(ranks))
+    for letters in ("ab", "etaoin", "aé中", "etaoin"):
+        words = list({"".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(2000)})
+        expected = [np.array(library.encode_ordinary(word), "<u4").tobytes() for word in words]
+        assert merger.packed_ids(pa.array(words, pa.binary())).to_pylist() == expected
+
+
 def test_ids_offsets_and_decoded_bytes(spark, ranks, library):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, "<|endoftext|>", "a" * 30_001, " " * 5_000 + "x", "We'll see. " * 250_000]
