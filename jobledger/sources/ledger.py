@@ -78,7 +78,7 @@ ROW_KEY = ("_id", "addedBy")
 # All that a publish needs to know of a raw or published row.
 DECIDING_COLUMNS = (
     "_id", *LINEAGE.names, *FINGERPRINTS, *ADDRESS_COLUMNS,
-    "isExpired", "jobTitle", "postedDate", "timestamp", "url", "website",
+    "isExpired", "jobTitle", "location", "postedDate", "timestamp", "url", "website",
 )
 
 _BUCKET_KEYS = {
