@@ -11,6 +11,7 @@ bounded sample. Weights are never negative, so padding a toxic passage cannot lo
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -140,10 +141,9 @@ def _present(texts: pa.Array, index: pd.Index) -> Ragged:
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The documents with the `size` smallest hashes of their ids. Texts are not shuffled."""
-    draw = F.xxhash64("doc_id")
-    smallest = docs.select(draw.alias("draw")).orderBy("draw").limit(size)
-    return docs.where(draw <= F.lit(smallest.agg(F.max("draw")).first()[0]))
+    """About `size` documents, or all if there are no more, drawn by a hash of their ids."""
+    share = min(1, Fraction(size, max(docs.count(), 1)))
+    return docs.where(F.xxhash64("doc_id") <= int(share * (2**64 - 1)) - 2**63)
 
 
 def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
