@@ -7,32 +7,38 @@ meets a larger table is spread out as usual. No result depends on any of this.
 """
 
 from functools import reduce
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SESSIONS: WeakSet[SparkSession] = WeakSet()
+# One per parent session, because each session compiles its own code and starts its own workers.
+_SESSIONS: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
 
 
 def small_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of `spark`, for tables that are read as one partition."""
-    session, threshold = spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    """A session with the present settings of `spark`, for tables that are read as one partition."""
+    session = _SESSIONS.get(spark) or _SESSIONS.setdefault(spark, spark.newSession())
+    static, adaptive = (f"spark.sql{part}.autoBroadcastJoinThreshold" for part in ("", ".adaptive"))
     settings = {
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get(threshold),
-        **{key: value for key, value in changed if spark.conf.isModifiable(key)},
-        threshold: "-1",
+        adaptive: spark.conf.get(static),
+        **spark.conf.getAll,
+        static: "-1",
         "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
     }
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    _SESSIONS.add(session)
+    for key, value in settings.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
     return session
 
 
+def is_small(*tables: DataFrame) -> bool:
+    """Whether each of `tables` starts from rows that were measured to be few."""
+    return all(rows.sparkSession in _SESSIONS.values() for rows in tables)
+
+
 def as_small_as(result: DataFrame, *inputs: DataFrame) -> DataFrame:
     """`result` as one partition if all inputs are, which inner joins and unions would forget."""
-    return result.coalesce(1) if all(rows.sparkSession in _SESSIONS for rows in inputs) else result
+    return result.coalesce(1) if is_small(*inputs) else result
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from jobledger.operators.columns import conform, derive, require_columns, summar
 from jobledger.operators.dedup import all_with_minimum
 from jobledger.operators.joins import drop_matching, keep_matching, mark_matching
 from jobledger.operators.ordering import with_dense_rank
-from jobledger.operators.small import stacked
+from jobledger.operators.small import is_small, stacked
 from jobledger.plans.runs import STANDARD, Rules, Run, describe_run, record_run
 from jobledger.schemas import ACTIVE, IS_ACTIVE, JOB, JOBS, LISTING_KEY, POSTEDJOBS
 from jobledger.session import in_parallel
@@ -154,10 +154,11 @@ def _fetch(ledger: Ledger, publications: DataFrame) -> DataFrame:
 def write_publish(ledger: Ledger, changes: PublishChanges) -> Applied:
     """Write decided changes to `postedjobs`, leaving the commit to the caller."""
     ledger.forget(UNSETTLED)
-    applied = ledger.apply(POSTEDJOBS, _fetch(ledger, changes.publications), changes.expiries)
+    rows, few = _fetch(ledger, changes.publications), is_small(changes.publications)
+    writes = [partial(ledger.apply, POSTEDJOBS, rows, changes.expiries, few)]
     if changes.unsettled is not None and ledger.active_count(JOBS):
-        ledger.append(UNSETTLED, changes.unsettled.select("postingKey"))
-    return applied
+        writes.append(partial(ledger.append, UNSETTLED, changes.unsettled.select("postingKey")))
+    return in_parallel(ledger.spark, *writes)[0]
 
 
 def rows_around(

@@ -39,6 +39,7 @@ from jobledger.schemas import (
 )
 from jobledger.session import in_parallel
 from jobledger.sources.files import Written
+from jobledger.sources.scratch import FEW_ROWS
 from jobledger.sources.store import TableStore
 from jobledger.sources.tables import STORED_KEY_COLUMNS, read_checked_table
 
@@ -262,9 +263,9 @@ class Ledger(TableStore):
             sizes[f"{prefix}_active"] = self.active_count(name)
         return sizes
 
-    def insert(self, name: str, rows: DataFrame) -> Written:
+    def insert(self, name: str, rows: DataFrame, few: bool = False) -> Written:
         """Append rows that are not expired. New raw rows must go through `apply` or `adopt`."""
-        written = self.append(name, rows, active=f"count_if({IS_ACTIVE})")
+        written = self.append(name, rows, few, active=f"count_if({IS_ACTIVE})")
         self.properties[f"{name}_active"] = self.active_count(name) + written.metrics["active"]
         return written
 
@@ -276,13 +277,17 @@ class Ledger(TableStore):
         """
         expired = self._log_expiries(name, expiries)
         self._note_changes(name, expired=expired)
+        if name == POSTEDJOBS and self.has(UNSETTLED):
+            self.share(UNSETTLED, expired)
         return expired
 
-    def apply(self, name: str, inserts: DataFrame, expiries: DataFrame) -> Applied:
-        """Append active rows and `expire` others, side by side."""
+    def apply(
+        self, name: str, inserts: DataFrame, expiries: DataFrame, few: bool = False
+    ) -> Applied:
+        """Append active rows and `expire` others, side by side, as one of the two stages."""
         inserted, expired = in_parallel(
             self.spark,
-            partial(self.insert, name, inserts),
+            partial(self.insert, name, inserts, few),
             partial(self._log_expiries, name, expiries),
         )
         self._note_changes(name, inserted, expired)
@@ -307,18 +312,20 @@ class Ledger(TableStore):
         """Bring the active count, `unsettled` and `jobs_by_posting` in line with written rows."""
         if expired and expired.count:
             self.properties[f"{name}_active"] -= expired.metrics["were_active"]
-        changes = (inserted, expired) if name == JOBS else (expired,)
-        changes = [written for written in changes if written and written.count]
+        changes = [written for written in (inserted, expired) if written and written.count]
+        if name != JOBS or not changes:
+            return
         if self.has(UNSETTLED):
             for written in changes:
                 self.share(UNSETTLED, written)
-        if changes and name == JOBS and self.is_bucketed(BY_POSTING):
+        if self.is_bucketed(BY_POSTING):
             schema = struct_of(_SCHEMAS[JOBS], expiredBy=TEXT)
             entries = (
                 conform(written.rows, schema).select(*DECIDING_COLUMNS, "expiredBy")
                 for written in changes
             )
-            self.append(BY_POSTING, reduce(DataFrame.union, entries))
+            few = sum(written.count for written in changes) <= FEW_ROWS
+            self.append(BY_POSTING, reduce(DataFrame.union, entries), few)
 
     def record(self, runs: DataFrame) -> Written:
         """Append rows to `runs`, adding their summary and the present size of both tables."""

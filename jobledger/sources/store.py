@@ -23,6 +23,7 @@ from jobledger.functions.keys import quoted
 from jobledger.operators.columns import require_types
 from jobledger.operators.dedup import first_per_key
 from jobledger.operators.joins import keep_matching
+from jobledger.operators.small import is_small
 from jobledger.schemas import LONG, struct_of
 from jobledger.sources.files import Folder, Written, fresh_path, write_parquet
 
@@ -167,16 +168,31 @@ class TableStore:
         added = [field for field in schema if field.name not in known.names]
         table["schema"] = StructType(known.fields + added).jsonValue()
 
-    def append(self, name: str, rows: DataFrame, **metrics: str) -> Written:
-        """Add rows to a table, measuring the SQL aggregates `metrics` on the way."""
-        return self._add_part(name, rows, (), metrics)
+    def append(self, name: str, rows: DataFrame, few: bool = False, **metrics: str) -> Written:
+        """Add rows to a table, measuring the SQL aggregates `metrics` on the way.
+
+        A small bucket gets one file and a hot one as many as it needs. If the rows are known to be
+        `few`, none is hot, and the buckets are written side by side rather than by one task.
+        """
+        if not self.is_bucketed(name):
+            return self._add_part(name, rows, (), metrics)
+        placed = rows.withColumn(_BUCKET, self.bucket_of(name))
+        if few or is_small(rows):
+            tasks = min(self.spark.sparkContext.defaultParallelism, self._layouts[name]["buckets"])
+            placed = placed.repartition(tasks, _BUCKET)
+        else:
+            placed = placed.hint("rebalance", _BUCKET)
+        written = self._add_part(name, placed, (_BUCKET,), metrics)
+        return replace(written, rows=written.rows.drop(_BUCKET))
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = (), **metrics: str
     ) -> Written:
         """Make `rows` the whole table. A partitioned table can be replaced but not appended to."""
         self.forget(name)
-        return self._add_part(name, rows, partition_by, metrics)
+        if partition_by:
+            return self._add_part(name, rows, partition_by, metrics)
+        return self.append(name, rows, **metrics)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Written:
         """Add `rows`, which are unique on `keys`, in place of stored rows with the same key.
@@ -200,15 +216,11 @@ class TableStore:
     def _add_part(
         self, name: str, rows: DataFrame, partition_by: tuple[str, ...], metrics: dict[str, str]
     ) -> Written:
-        self.declare(name, rows.schema)
+        self.declare(name, StructType([field for field in rows.schema if field.name != _BUCKET]))
         path = fresh_path(f"{self.location}/{name}", "part")
-        if self.is_bucketed(name):
-            # Rebalancing gives a small bucket one file, and a hot one as many as it needs.
-            rows = rows.withColumn(_BUCKET, self.bucket_of(name)).hint("rebalance", _BUCKET)
-            partition_by = (_BUCKET,)
         written = write_parquet(self.spark, rows, path, partition_by, **metrics)
         self.share(name, written)
-        return replace(written, rows=written.rows.drop(_BUCKET))
+        return written
 
     def _merge_small_parts(self, name: str) -> None:
         """Merge as many of the smallest parts as outweigh their largest member.

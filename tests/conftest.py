@@ -19,6 +19,9 @@ def spark():
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.jobledger.buckets": "4",
+            # Without checksum files and markers, the many tiny writes start far fewer processes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             # Far from UTC, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
