@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.llm.arrays import Ragged, bounds_of, chunks, from_strings, to_binary
-from jobledger.llm.frames import id_and_text
+from jobledger.llm.frames import id_and_text, limit_batches
 from jobledger.llm.merging import PACKED, Merger, pair_ranks
 from jobledger.llm.pretokenize import piece_starts
 
@@ -49,6 +49,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     each token starts. The last two are packed; see `unpack`. A null or empty text has no tokens.
     Every row gets a result, repeats and null ids included, and other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pair_ranks(ranks)))
     token_sizes = from_strings(_tokens_by_id(ranks)).sizes().astype(np.int32)
 
@@ -82,6 +83,7 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     They are bytes because a run of tokens may end within a character. Null decodes to no bytes, and
     an id outside the vocabulary is an error. Other columns pass through, except an old `decoded`.
     """
+    limit_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions.keys import quoted
@@ -15,14 +15,26 @@ _STEP_SETTINGS = {
     # Once a step's result is in the shared folder, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks 8 MB at a time instead of 64, unless the session says otherwise.
+
+    A batch is held several times over, off the heap, on its way to Python. The setting stays,
+    because results are lazy.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 class Steps(Scratch):
     """A scratch folder for the steps of one operator. Each step frees its shuffle files."""
 
     def write(self, rows: DataFrame, **metrics: str) -> Written:
+        limit_batches(self.spark)
         conf = self.spark.conf
         before = {key: conf.get(key) for key in _STEP_SETTINGS}
         try:

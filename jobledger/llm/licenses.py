@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType
 
 from jobledger.llm.arrays import Ragged, chunks, sorted_sets, spans
 from jobledger.llm.characters import starts_character
-from jobledger.llm.frames import id_and_text
+from jobledger.llm.frames import id_and_text, limit_batches
 from jobledger.llm.license_templates import TERMS, Template, common_templates
 from jobledger.llm.words import Words, plain_words, scramble, shingles
 
@@ -192,6 +192,7 @@ def scan_licenses(
             matches = pa.array(described, matches_type)
             yield pa.record_batch({"doc_id": batch["doc_id"], "matches": matches})
 
+    limit_batches(docs.sparkSession)
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     scanned = texts.mapInArrow(scan, f"doc_id long, matches {MATCHES}")
     present = F.array_intersect(F.lit(list(TERMS)), "matches.terms")
