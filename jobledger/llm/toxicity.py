@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.arrays import Ragged, chunks, from_lists, sorted_sets
 from jobledger.llm.frames import Steps, id_and_text, packed, unpacked
-from jobledger.llm.words import hash_slices, plain_words
+from jobledger.llm.words import plain_words
 from jobledger.operators.columns import summarise
 
 # The most rows of either kind that weights are fitted on. Counts and scores cover all rows.
@@ -33,7 +33,7 @@ MAX_CANDIDATES = 250_000
 MAX_FEATURES = 4096
 
 # Besides each word, its first so many bytes are a feature, which covers inflected forms.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6)
 
 # A feature needs this many positives, and this many standard deviations more than chance gives.
 _MIN_POSITIVES = 2
@@ -44,10 +44,11 @@ _LEARNING_RATE = 0.2
 _LOWEST_BIAS = -4.0
 
 # The L1 penalty on a weight, in misclassified positives, for a feature with one unit of evidence.
-_SPARSITY = 0.6
+_SPARSITY = 1.2
 
 # The share of features that each step hides, so that a word learns to count without its fellows.
-_DROPOUT = 0.4
+# Of a word and its stems about one stays, so a stem learns to convict an unseen form by itself.
+_DROPOUT = 0.7
 
 
 class ToxicityModel(NamedTuple):
@@ -124,12 +125,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _features(texts: pa.Array) -> Ragged:
     """The hashes of each text's words and their beginnings, with repeats."""
-    words = plain_words(texts)
-    columns, sizes = [words.hashes().values], words.ends - words.starts
-    for size in STEM_BYTES:
-        stems = hash_slices(words.texts.values, words.starts, np.minimum(sizes, size)) + size
-        columns.append(np.where(sizes >= size, stems, columns[0]))
-    return Ragged(np.column_stack(columns).reshape(-1), words.bounds * len(columns))
+    return plain_words(texts).hashes_with_stems(STEM_BYTES)
 
 
 def _present(texts: pa.Array, index: pd.Index) -> Ragged:

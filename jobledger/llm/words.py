@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words, and hashing words and runs of words to 64 bits."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def _eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For every position in `data`, the eight bytes from there on as one integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each slice of the bytes `data`, taken eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    eight_bytes_at = _eight_bytes_from(data)
 
     def piece(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = eight_bytes_at[at] & _LOW_BYTES.take(remaining, mode="clip")
@@ -56,6 +62,19 @@ class Words(NamedTuple):
         hashes = hash_slices(self.texts.values, self.starts, self.ends - self.starts)
         return Ragged(hashes, self.bounds)
 
+    def hashes_with_stems(self, stem_bytes: Sequence[int]) -> Ragged:
+        """Each word's hash, followed by one for its first so many bytes, at most seven.
+
+        Where a word is too short for a stem, its own hash stands in.
+        """
+        whole, sizes = self.hashes().values, self.ends - self.starts
+        leading = _eight_bytes_from(self.texts.values)[self.starts]
+        stems = [
+            np.where(sizes >= size, scramble(leading & _LOW_BYTES[size] | size << 56), whole)
+            for size in stem_bytes
+        ]
+        return Ragged(np.column_stack([whole, *stems]).reshape(-1), self.bounds * (len(stems) + 1))
+
 
 def _runs(texts: Ragged, inside: np.ndarray) -> Words:
     joined = np.zeros(len(inside) + 1, bool)

@@ -38,6 +38,16 @@ def test_a_few_confirmed_examples_find_all_the_others(spark):
     assert set(by_id(drop_toxic(docs, model))) == set(range(len(texts) + len(ODD_TEXTS))) - toxic
 
 
+def test_an_unseen_form_of_a_known_insult_is_caught(spark):
+    rng = random.Random(1)
+    forms = [f"snarg{ending}" for ending in ("le", "ing", "ed", "ard")]
+    texts = [" ".join(prose(rng, 30) + rng.choices(forms, k=3 * (n % 5 == 0))) for n in range(600)]
+    docs = documents(spark, texts)
+    model = train(docs.where("doc_id % 10 = 0"), docs, prior=0.2)
+    unseen = documents(spark, ["w4 snargoid w8", "w4 snail w8"])
+    assert set(by_id(drop_toxic(unseen, model))) == {1}
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     found = by_id(toxicity_scores(spark, str(data_root / "sf0.1")))
     for key, row in found.items():
@@ -46,7 +56,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     labels = rows_of(data_root / "sf0.1", "labels")
     labels = [row for row in labels if found[row["doc_id"]]["held_out"]]
     truth, guess = np.array([(row["toxic"], found[row["doc_id"]]["predicted"]) for row in labels]).T
-    assert truth[guess == 1].mean() > 0.95 and guess[truth == 1].mean() > 0.85
+    assert truth[guess == 1].mean() > 0.95 and guess[truth == 1].mean() > 0.88
 
 
 def test_held_out_labels_never_affect_a_score(spark, data_root, tmp_path):
