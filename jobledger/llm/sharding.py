@@ -59,7 +59,8 @@ def assign_shards(
             "int(id) AS shard", f"{ids.count // shards}L + int(id < {ids.count % shards}) AS room"
         )
         edges = steps.write(_both_ways(links, ids.rows))
-        labels = _first_labels(edges.rows, shards, seed, steps)
+        members = _communities(edges.rows, seed, steps)
+        labels = _first_labels(members, shards, ids.count // shards, seed, steps)
 
         best = steps.write(_wishes(edges.rows, labels, 0), cut=_CUT)
         for step in range(1, max_passes + 1):
@@ -89,11 +90,8 @@ def _both_ways(links: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _first_labels(edges: DataFrame, shards: int, seed: int, steps: Steps) -> DataFrame:
-    """Line the linked documents up by community, and cut the line into even shards.
-
-    From a random start, a community often ends up as two halves that each hold on to their shard.
-    """
+def _communities(edges: DataFrame, seed: int, steps: Steps) -> DataFrame:
+    """Each linked document's `community`, by label propagation without quotas."""
     voters = edges.union(edges.selectExpr("doc_id", "doc_id AS neighbour").distinct())
     votes = derive(voters, community="neighbour")
     favourite = f"max(struct(count, xxhash64(community, {seed}), community)).community"
@@ -101,11 +99,34 @@ def _first_labels(edges: DataFrame, shards: int, seed: int, steps: Steps) -> Dat
         tallies = votes.groupBy("doc_id", "community").count()
         members = steps.write(summarise(tallies, ["doc_id"], community=favourite))
         votes = voters.join(members.rows.withColumnRenamed("doc_id", "neighbour"), "neighbour")
+    return members.rows
+
+
+def _first_labels(
+    members: DataFrame, shards: int, capacity: int, seed: int, steps: Steps
+) -> DataFrame:
+    """Line the linked documents up by community, and give each shard an even share of the line.
+
+    From a random start, a community often ends up as two halves that each hold on to their shard.
+    One that is larger than a share fills shard after shard to `capacity`, because the parts that
+    its own shard has no room for may lack any link that would draw them together later.
+    """
     order = [F.xxhash64("community", F.lit(seed - 1)), "community", "doc_id"]
-    line, count = with_position(members.rows, order, steps)
-    size, larger = divmod(count, shards)
-    shard = f"greatest((position - 1) div {size + 1}, (position - {larger + 1}) div {max(size, 1)})"
-    return line.selectExpr("doc_id", f"int({shard}) AS shard")
+    line, count = with_position(members, order, steps)
+    line = derive(line, place="position - 1")
+    share, larger = divmod(count, shards)
+
+    def shard_at(place: str) -> str:
+        return f"greatest({place} div {share + 1}, ({place} - {larger}) div {max(share, 1)})"
+
+    if share < capacity:
+        extents = summarise(line, ["community"], first="min(place)", size="count(1)")
+        large = derive(extents.where(f"size > {share}"), home=shard_at("first")).selectExpr(
+            "community", f"home * {share} + least(home, {larger}) AS start"
+        )
+        filled_from = f"place - coalesce((place - start) % {capacity}, 0)"
+        line = derive(lookup(line, large, ["community"]), place=filled_from)
+    return line.selectExpr("doc_id", f"int({shard_at('place')}) AS shard")
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, step: int) -> DataFrame:

@@ -1,6 +1,9 @@
+import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from jobledger.llm.sharding import assign_shards, equal_text_links
 from tests.llm.corpora import by_id, documents, table
 
@@ -34,6 +37,17 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark):
     assert max(Counter(shards[key] for key in range(0, 300, 3)).values()) == 50
 
 
+@pytest.mark.parametrize("groups", [[70, 2, 2, 3], [95, 61, 44, 30, 9, 5]])
+def test_large_groups_take_few_shards(spark, groups):
+    texts = [f"group {number}" for number, size in enumerate(groups) for _ in range(size)]
+    texts += map(str, range(485 - len(texts)))
+    docs = documents(spark, texts)
+    shards = even_shards(assign_shards(docs, equal_text_links(docs), 12), 12)
+    spread = Counter(text for text, _ in {(text, shards[key]) for key, text in enumerate(texts)})
+    for number, size in enumerate(groups):
+        assert spread[f"group {number}"] <= math.ceil(size / 40) + 1
+
+
 def test_full_shards_trade_documents_until_communities_emerge(spark):
     rng = random.Random(0)
     edges = [(a, b) for a in range(160) for b in range(a % 4, a, 4) if rng.random() < 0.4]
