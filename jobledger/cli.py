@@ -58,7 +58,9 @@ def _run(args: Arguments) -> Run:
 
 
 def _rules(args: Arguments) -> Rules:
-    return replace(RULES[args.rules], min_site_share=args.min_site_share)
+    return replace(
+        RULES[args.rules], min_site_share=args.min_site_share, max_spared_runs=args.max_spared_runs
+    )
 
 
 def _run_report(ledger: Ledger, args: Arguments) -> Report:
@@ -253,6 +255,12 @@ def _rule_options(parser: Parser) -> None:
         default=0.0,
         help="expire nothing on a site that shrinks below this share of its active rows",
     )
+    parser.add_argument(
+        "--max-spared-runs",
+        type=int,
+        default=STANDARD.max_spared_runs,
+        help="after so many short scrapes in a row, take the site to have shrunk",
+    )
 
 
 def _model_options(parser: Parser) -> None:

@@ -17,6 +17,9 @@ from jobledger.sources.tables import SNAPSHOT, validate_snapshot
 # Per website, the outcome of its last guarded run.
 SITE_GUARD = "site_guard"
 
+# Every scrape of a website that a guarded run found short, and whether the run spared the site.
+SHORT_SCRAPES = "short_scrapes"
+
 
 @dataclass(frozen=True)
 class IngestChanges:
@@ -77,7 +80,9 @@ def _judge_site_sizes(
         "website", "run_id", "source_rows AS snapshot_rows", "target_rows AS active_rows",
         "short_runs", f"short_runs BETWEEN 1 AND {rules.max_spared_runs} AS spared",
     )
-    return ledger.upsert(SITE_GUARD, judged, ["website"]).rows
+    judged = ledger.upsert(SITE_GUARD, judged, ["website"]).rows.select(*judged.columns)
+    ledger.append(SHORT_SCRAPES, judged.where("short_runs > 0"))
+    return judged
 
 
 def spared_sites(ledger: Ledger) -> DataFrame:

@@ -60,6 +60,7 @@ class Rules:
 STANDARD = Rules()
 BY_URL = Rules(by_url=True, expire_shared_urls=False)
 IDEMPOTENT = Rules(expire_shared_urls=False, skip_listed_copies=True)
+GUARDED = Rules(min_site_share=0.5)
 
 
 def record_run(

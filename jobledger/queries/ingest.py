@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators.diff import rows_in_scope
 from jobledger.plans.ingest import ingest
-from jobledger.plans.runs import BY_URL, STANDARD, Rules
+from jobledger.plans.runs import BY_URL, GUARDED, STANDARD, Rules
 from jobledger.queries import sql_parts as sql
 from jobledger.queries.workspace import SNAPSHOT_RUN, Workspace, traced
 from jobledger.reports import snapshots
@@ -52,7 +52,7 @@ INGEST_BY_URL_SQL = f"WITH {_ingested_sql(('url',))} SELECT * FROM ingested"
 
 def ingest_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """`jobs` after an ingest that expires nothing on sites scraped at under half their size."""
-    return _ingest(Workspace(spark, data_dir), Rules(min_site_share=0.5))
+    return _ingest(Workspace(spark, data_dir), GUARDED)
 
 
 INGEST_GUARDED_SQL = f"""

@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators.columns import summarise
+from jobledger.operators.joins import lookup
+from jobledger.plans.ingest import SHORT_SCRAPES
 from jobledger.plans.messages import serve_requests
 from jobledger.plans.reconcile import reconcile, replay
-from jobledger.plans.runs import BY_URL
+from jobledger.plans.runs import BY_URL, GUARDED
 from jobledger.queries.workspace import SNAPSHOT_RUN, Workspace, both_tables
 from jobledger.schemas import POSTING_KEY
 from jobledger.sources.ledger import COUNTS, RUNS, Ledger
@@ -54,6 +56,21 @@ def replay_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each short scrape met in running the later crawls, and whether its site was spared.
+
+    A site scraped at under half its active size expires nothing for four runs in a row, so a
+    broken scraper takes no adverts down. From the fifth on, the site is taken to have shrunk.
+    """
+    space = Workspace(spark, data_dir)
+    crawls = space.checked("later_crawls")
+    ledger = replay(crawls, space.location, space.prepare_pipeline(), GUARDED)
+    days = ledger.read(RUNS).selectExpr("run_id", "run_date AS crawl_date")
+    return lookup(ledger.read(SHORT_SCRAPES), days, ["run_id"]).select(
+        "crawl_date", "website", "snapshot_rows", "active_rows", "short_runs", "spared"
+    )
+
+
 def reconcile_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily crawl under URL-keyed rules, whether each table gained or lost rows."""
     space = Workspace(spark, data_dir)

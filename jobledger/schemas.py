@@ -65,6 +65,7 @@ MATCH_EVIDENCE = struct_of(score=DoubleType(), textMatch=TEXT, near=TEXT, notes=
 MATCH_REQUEST = struct_of(**dict.fromkeys(REQUEST_KEY, TEXT))
 MATCH_ANSWER = struct_of(MATCH_REQUEST, struct_of(listingId=TEXT), MATCH_EVIDENCE)
 
+CRAWL = struct_of(struct_of(row_id=LONG, crawl_date=DATE), SCRAPED_ADVERT)
 JOB = struct_of(struct_of(_id=TEXT), SCRAPED_ADVERT, scrapeDate=TEXT, isExpired=TEXT)
 POSTED_JOB = struct_of(JOB, listingId=TEXT, matchingResults=MATCH_EVIDENCE)
 
@@ -78,7 +79,8 @@ TABLES = {
     JOBS: JOB,
     POSTEDJOBS: POSTED_JOB,
     "scrape_snapshot": struct_of(struct_of(row_id=LONG), SCRAPED_ADVERT),
-    "daily_crawls": struct_of(struct_of(row_id=LONG, crawl_date=DATE), SCRAPED_ADVERT),
+    "daily_crawls": CRAWL,
+    "later_crawls": CRAWL,
     "bus_messages": struct_of(arrival_seq=LONG, received_at=TIME, body=TEXT),
     "direct_requests": struct_of(request_seq=LONG, received_at=TIME, request=TEXT, data=TEXT),
     "match_responses": struct_of(

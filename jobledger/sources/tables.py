@@ -33,6 +33,7 @@ _REQUIRED = {
     POSTEDJOBS: STORED_KEY_COLUMNS,
     "scrape_snapshot": ("row_id", *SNAPSHOT_KEY_COLUMNS),
     "daily_crawls": ("row_id", "crawl_date", *SNAPSHOT_KEY_COLUMNS),
+    "later_crawls": ("row_id", "crawl_date", *SNAPSHOT_KEY_COLUMNS),
 }
 
 # For each type, a SQL value beyond any real one, which stands for a column that a file lacks.

@@ -18,13 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from jobledger.matching.enrich import Answers
 from jobledger.operators.columns import SchemaError, summarise
 from jobledger.plans.reconcile import replay
-from jobledger.schemas import DATE, LONG, TABLES, struct_of
+from jobledger.schemas import CRAWL, DATE, LONG, struct_of
 from jobledger.sources.files import Folder
 from jobledger.sources.store import TableStore
 from jobledger.sources.tables import read_snapshot, stream_files
 from jobledger.streaming.runner import StreamJob
 
-CRAWL = TABLES["daily_crawls"]
 MANIFEST = struct_of(crawl_date=DATE, row_count=LONG)
 
 

@@ -120,6 +120,10 @@ class OddTables:
         ids = self.random.sample(range(5, 2000), len(rows))
         return [{**row, "row_id": row_id} for row, row_id in zip(rows, ids)]
 
+    def crawls(self, first):
+        days = [first + timedelta(number) for number in range(4)]
+        return self.numbered([{**row, "crawl_date": day} for day in days for row in self.scrape(4)])
+
     def write(self, folder, message_count=24):
         jobs = self.stored("j")
         evidence = [None, {"score": 1.5, "textMatch": "exact"}, {"score": float("inf")}]
@@ -135,13 +139,7 @@ class OddTables:
                 for row in self.stored("j")[::2]
             ],
             "scrape_snapshot": self.numbered(self.scrape(4)),
-            "daily_crawls": self.numbered(
-                [
-                    {**row, "crawl_date": date(2024, 6, 3) + timedelta(days)}
-                    for days in range(4)
-                    for row in self.scrape(4)
-                ]
-            ),
+            "daily_crawls": self.crawls(date(2024, 6, 3)),
             "bus_messages": self.messages(message_count),
             "direct_requests": [
                 {"request_seq": 10 * number, "received_at": START, "request": request, "data": data}
@@ -153,6 +151,7 @@ class OddTables:
                 for number, postcode in enumerate(["p 1"] * 6 + ["007"] * 3 + ["", None])
             ],
             "job_documents": self.documents(jobs),
+            "later_crawls": self.crawls(date(2024, 6, 9)),
         }
         for name, rows in tables.items():
             self.random.shuffle(rows)

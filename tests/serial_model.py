@@ -187,12 +187,13 @@ class Tables:
             for row in self.posted
         ]
 
-    def ingest(self, rows, day, origin, seq=None, by_url=False):
+    def ingest(self, rows, day, origin, seq=None, by_url=False, spared=()):
         key = ["url"] if by_url else VERSION_KEY
         sites = {row["website"] for row in rows}
         scope = [row for row in active(self.jobs) if row["website"] in sites]
         stored, scraped = grouped(scope, key), grouped(rows, key)
-        vanished = [row for row in scope if pick(row, key) not in scraped]
+        exposed = [row for row in scope if row["website"] not in spared]
+        vanished = [row for row in exposed if pick(row, key) not in scraped]
         new = [row for row in rows if pick(row, key) not in stored]
         for row in vanished:
             row["isExpired"] = "True"
