@@ -6,12 +6,13 @@ going below zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative R
 2017).
 
 The model is linear in the presence of words and word beginnings. Spark counts them over all
-documents and keeps those that positives hold markedly more often; numpy fits their weights on a
-bounded sample. Weights are never negative, so padding a toxic passage cannot lower its score.
+distinct texts and keeps every one that positives hold markedly more often; numpy fits their weights
+on a bounded sample. Weights are never negative, so padding a toxic passage cannot lower its score.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,11 @@ from jobledger.llm.frames import Steps, id_and_text, packed, unpacked
 from jobledger.llm.words import plain_words
 from jobledger.operators.columns import summarise
 
-# The most rows of either kind that weights are fitted on. Counts and scores cover all rows.
+# The most texts of either kind that weights are fitted on. Counts and scores cover all texts.
 MAX_EXAMPLES = 50_000
 
-# The model's size: features counted over the whole corpus, and features that get a weight.
+# Features counted over the whole corpus.
 MAX_CANDIDATES = 250_000
-MAX_FEATURES = 4096
 
 # Besides each word, its first so many bytes are a feature, which covers inflected forms.
 STEM_BYTES = (4, 5, 6)
@@ -43,6 +43,9 @@ _STEPS = 300
 _LEARNING_RATE = 0.2
 _LOWEST_BIAS = -4.0
 
+# Held features that the fit handles at once, which keeps its working arrays small.
+_BLOCK_VALUES = 1 << 15
+
 # The L1 penalty on a weight, in misclassified positives, for a feature with one unit of evidence.
 _SPARSITY = 1.2
 
@@ -78,23 +81,22 @@ def train(
 ) -> ToxicityModel:
     """Learn from toxic documents and from a corpus in which the share `prior` is toxic.
 
-    Only texts are inputs; ids just draw the sample of at most `max_examples` rows from each side.
-    Repeated rows count as often as they occur. If either side is empty or nothing tells them apart,
-    the model gives every text the same low score.
+    Only texts are inputs, and each counts once however often it is copied. Weights are fitted on
+    at most `max_examples` of each side. If either side is empty or nothing tells them apart, the
+    model gives every text the same low score.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
-    positives, unlabelled = (
-        id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-        for docs in (positives, unlabelled)
-    )
     with Steps(positives.sparkSession) as steps:
-        positives = steps.keep(_sample(positives, max_examples))
+        positives = steps.keep(_distinct_texts(positives, steps))
+        unlabelled = _distinct_texts(unlabelled, steps)
         features, evidence = _telling_features(positives, unlabelled)
         if not len(features):
             return ToxicityModel(features, np.empty(0), _LOWEST_BIAS)
-        toxic = _examples(positives, features, max_examples)
-    mixed = _examples(_sample(unlabelled, max_examples), features, max_examples)
+        toxic, mixed = (
+            _examples(_sample(texts, max_examples), features, max_examples)
+            for texts in (positives, unlabelled)
+        )
     return ToxicityModel(features, *minimise_risk(toxic, mixed, evidence, prior))
 
 
@@ -104,17 +106,17 @@ def train_on_labels(
     """`train` with the documents that `labels` (`doc_id`, `toxic`) marks with 1 as positives.
 
     All of `docs` is the unlabelled side. A 0 never makes a negative example: it only helps to
-    estimate the prior. Null labels are ignored, and of several labels of a document a 1 wins.
+    estimate the prior, which is the toxic share of the distinct labelled texts. Null labels are
+    ignored, and of several labels of a document or its copies a 1 wins.
     """
     known = summarise(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], toxic="max(toxic = 1)")
     with Steps(docs.sparkSession) as steps:
-        known = steps.write(
-            known.join(docs.select("doc_id"), "doc_id", "semi"),
-            prior="coalesce(avg(int(toxic)), 0)",
-        )
-        confirmed = steps.keep_for_join(known.rows.where("toxic").select("doc_id"))
+        known = steps.keep(known.join(_hashed(docs).drop("text"), "doc_id"))
+        by_text = summarise(known, ["text_hash"], toxic="max(toxic)")
+        prior = by_text.selectExpr("coalesce(avg(int(toxic)), 0)").first()[0]
+        confirmed = steps.keep_for_join(known.where("toxic").select("doc_id"))
         positives = id_and_text(docs).join(confirmed, "doc_id", "semi")
-        return train(positives, docs, known.metrics["prior"], max_examples)
+        return train(positives, docs, prior, max_examples)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -136,14 +138,29 @@ def _present(texts: pa.Array, index: pd.Index) -> Ragged:
     return sorted_sets(Ragged(positions[found], np.searchsorted(found, features.bounds)))
 
 
-def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """About `size` documents, or all if there are no more, drawn by a hash of their ids."""
-    share = min(1, Fraction(size, max(docs.count(), 1)))
-    return docs.where(F.xxhash64("doc_id") <= int(share * (2**64 - 1)) - 2**63)
+def _hashed(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` as valid UTF-8, and its `text_hash`."""
+    valid = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    return valid.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _distinct_texts(docs: DataFrame, steps: Steps) -> DataFrame:
+    """Each `text` once, with its `text_hash`. Only texts that share a hash need to be compared."""
+    texts = _hashed(docs).drop("doc_id")
+    counted = summarise(texts, ["text_hash"], copies="count(1)")
+    repeated = steps.keep_for_join(counted.where("copies > 1").select("text_hash"))
+    copied = steps.keep(texts.join(repeated, "text_hash", "semi").distinct())
+    return texts.join(repeated, "text_hash", "anti").unionByName(copied)
+
+
+def _sample(texts: DataFrame, size: int) -> DataFrame:
+    """About `size` texts, or all if there are no more, drawn by their hashes."""
+    share = min(1, Fraction(size, max(texts.count(), 1)))
+    return texts.where(F.col("text_hash") <= int(share * (2**64 - 1)) - 2**63)
 
 
 def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features that most exceed, among positives, their frequency in the whole corpus.
+    """All features that markedly exceed, among positives, their frequency in the whole corpus.
 
     Also returns the evidence for each: the log likelihood ratio of its count against chance.
     """
@@ -176,23 +193,23 @@ def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.n
     holders[totals["position"].to_numpy()] = totals["docs"].to_numpy()
     expected = holders / corpus_size * positives.count()
     excess = (observed - expected) / np.sqrt(expected)
-    best = np.argsort(-excess, kind="stable")[:MAX_FEATURES]
+    best = np.argsort(-excess, kind="stable")
     best = best[excess[best] >= _MIN_EXCESS]
     evidence = observed * np.log(observed / expected) - observed + expected
     return candidates[best], evidence[best]
 
 
-def _examples(docs: DataFrame, features: np.ndarray, limit: int) -> Ragged:
-    """Collect which of `features` each of at most `limit` documents has."""
+def _examples(texts: DataFrame, features: np.ndarray, limit: int) -> Ragged:
+    """Collect which of `features` each of at most `limit` texts has."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(features)
         for batch in chunks(batches):
             held = _present(batch["text"], index).to_arrow()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "held": held})
+            yield pa.record_batch({"text_hash": batch["text_hash"], "held": held})
 
-    described = docs.mapInArrow(describe, "doc_id long, held array<int>")
-    drawn = described.orderBy(F.xxhash64("doc_id"), "held").limit(limit)
+    described = texts.mapInArrow(describe, "text_hash long, held array<int>")
+    drawn = described.orderBy("text_hash", "held").limit(limit)
     return from_lists(drawn.toArrow()["held"])
 
 
@@ -201,15 +218,29 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _logits(examples: Ragged, weights: np.ndarray, bias: float) -> np.ndarray:
-    return bias + np.bincount(examples.owners(), weights[examples.values], len(examples.bounds) - 1)
+    logits, filled = np.full(len(examples.bounds) - 1, float(bias)), examples.sizes() > 0
+    logits[filled] += np.add.reduceat(weights.take(examples.values), examples.bounds[:-1][filled])
+    return logits
+
+
+def _blocks(examples: Ragged) -> Iterator[Ragged]:
+    """All of `examples`, as runs of whole rows that hold about `_BLOCK_VALUES` values."""
+    values, bounds = examples
+    cuts = np.flatnonzero(np.diff(bounds[1:] // _BLOCK_VALUES, prepend=-1))
+    for start, end in pairwise([*cuts.tolist(), len(bounds) - 1]):
+        yield Ragged(values[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start])
 
 
 def _mean_score(examples: Ragged, parameters: np.ndarray) -> tuple[float, np.ndarray]:
     """The sigmoid loss of calling all `examples` clean, and its gradient. The bias comes last."""
-    scores = _sigmoid(_logits(examples, parameters[:-1], parameters[-1]))
-    slopes = scores * (1 - scores) / len(scores)
-    by_weight = np.bincount(examples.values, slopes[examples.owners()], len(parameters) - 1)
-    return scores.mean(), np.append(by_weight, slopes.sum())
+    total, gradient, count = 0.0, np.zeros(len(parameters)), len(examples.bounds) - 1
+    for block in _blocks(examples):
+        scores = _sigmoid(_logits(block, parameters[:-1], parameters[-1]))
+        slopes = scores * (1 - scores)
+        np.add.at(gradient, block.values, np.repeat(slopes, block.sizes()))
+        gradient[-1] += slopes.sum()
+        total += scores.sum()
+    return total / count, gradient / count
 
 
 def minimise_risk(

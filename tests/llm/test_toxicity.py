@@ -1,5 +1,6 @@
 import random
 import shutil
+import string
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 
 from jobledger.llm.arrays import Ragged, bounds_of
 from jobledger.llm.queries import toxicity_scores
-from jobledger.llm.toxicity import drop_toxic, minimise_risk, train
+from jobledger.llm.toxicity import drop_toxic, minimise_risk, train, train_on_labels
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -21,6 +22,11 @@ def examples(*groups):
     return Ragged(np.array(sum(rows, []), np.int64), bounds_of([len(row) for row in rows]))
 
 
+def gibberish(rng, count):
+    # Made-up words that share almost no stems, so each brings about four features.
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(count))
+
+
 def test_the_prior_keeps_hidden_positives_from_counting_as_clean():
     positives = examples(([0], 60), ([0, 1], 40))
     unlabelled = examples(([0], 180), ([0, 1], 120), ([1], 200), ([], 500))
@@ -48,6 +54,33 @@ def test_an_unseen_form_of_a_known_insult_is_caught(spark):
     assert set(by_id(drop_toxic(unseen, model))) == {1}
 
 
+def test_every_telling_feature_is_in_the_model(spark):
+    rng = random.Random(2)
+    telling = gibberish(rng, 2000)
+    docs = documents(spark, [f"{telling if n < 5 else ''} {n}" for n in range(100)])
+    model = train(docs.where("doc_id < 5"), docs, prior=0.05)
+    forms = {word[:size] for word in telling.split() for size in (4, 5, 6, 8)}
+    assert len(model.features) == len(forms)
+
+
+def test_a_thousand_copies_of_a_long_toxic_text_count_as_one(spark):
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, 30) + rng.choices(INSULTS, k=n % 7 == 0)) for n in range(3500)]
+    docs = documents(spark, texts)
+    long_text = documents(spark, [f"{gibberish(rng, 1500)} {INSULTS[0]}"]).select("text")
+
+    def trained_with(copies):
+        copied = spark.range(3500, 3500 + copies).toDF("doc_id").crossJoin(long_text)
+        corpus = docs.where("doc_id >= 500").union(copied)
+        toxic = "int(doc_id % 7 = 0 OR doc_id >= 3500) AS toxic"
+        return train_on_labels(corpus, corpus.where("doc_id % 5 < 2").selectExpr("doc_id", toxic))
+
+    model = trained_with(1000)
+    kept = by_id(drop_toxic(docs.where("doc_id < 500"), model))
+    assert set(kept) == {n for n in range(500) if n % 7}
+    assert all(map(np.array_equal, model, trained_with(1)))
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     found = by_id(toxicity_scores(spark, str(data_root / "sf0.1")))
     for key, row in found.items():
