@@ -24,14 +24,11 @@ from pyspark.sql import functions as F
 from jobledger.llm.arrays import Ragged, chunks, from_lists, sorted_sets
 from jobledger.llm.frames import Steps, id_and_text, packed, unpacked
 from jobledger.llm.words import plain_words
-from jobledger.operators.columns import summarise
+from jobledger.operators.columns import derive, summarise
 
 # The most texts of either kind that weights are fitted on. Counts and scores cover all texts.
 MAX_EXAMPLES = 50_000
 
-# Features counted over the whole corpus.
-MAX_CANDIDATES = 250_000
-
 # Besides each word, its first so many bytes are a feature, which covers inflected forms.
 STEM_BYTES = (4, 5, 6)
 
@@ -159,44 +156,38 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
     return texts.where(F.col("text_hash") <= int(share * (2**64 - 1)) - 2**63)
 
 
-def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All features that markedly exceed, among positives, their frequency in the whole corpus.
-
-    Also returns the evidence for each: the log likelihood ratio of its count against chance.
-    """
+def _holders(texts: DataFrame, name: str) -> DataFrame:
+    """Every `feature` of `texts`, and in the column `name` how many of them hold it."""
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             held = sorted_sets(_features(batch["text"])).values
             yield pa.record_batch(list(np.unique(held, return_counts=True)), ["feature", "docs"])
 
-    listed = positives.mapInArrow(list_features, "feature long, docs long")
-    held = summarise(listed, ["feature"], docs="sum(docs)").where(f"docs >= {_MIN_POSITIVES}")
-    top = held.orderBy(F.desc("docs"), "feature").limit(MAX_CANDIDATES).toArrow()
-    candidates, observed = (column.to_numpy() for column in top.columns)
-    if not len(candidates):
-        return candidates, np.empty(0)
-    shared = positives.sparkSession.sparkContext.broadcast(pd.Index(candidates))
+    listed = texts.select("text").mapInArrow(list_features, "feature long, docs long")
+    return summarise(listed, ["feature"], **{name: "sum(docs)"})
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value), np.int64)
-        for batch in chunks(batches):
-            np.add.at(counts, _present(batch["text"], shared.value).values, 1)
-        yield pa.record_batch({"position": np.flatnonzero(counts), "docs": counts[counts > 0]})
-
-    partial = unlabelled.mapInArrow(count_holders, "position long, docs long")
-    totals = summarise(partial, ["position"], docs="sum(docs)").toArrow()
-    shared.unpersist()
-    if not (corpus_size := unlabelled.count()):
-        return candidates[:0], np.empty(0)
-    holders = np.full(len(candidates), 0.5)
-    holders[totals["position"].to_numpy()] = totals["docs"].to_numpy()
-    expected = holders / corpus_size * positives.count()
-    excess = (observed - expected) / np.sqrt(expected)
-    best = np.argsort(-excess, kind="stable")
-    best = best[excess[best] >= _MIN_EXCESS]
+
+def _telling_features(positives: DataFrame, unlabelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features that markedly exceed, among positives, their frequency in the whole corpus.
+
+    Also returns the evidence for each: the log likelihood ratio of its count against chance.
+    """
+    if not (confirmed := positives.count()) or not (corpus_size := unlabelled.count()):
+        return np.empty(0, np.int64), np.empty(0)
+    candidates = _holders(positives, "observed").where(f"observed >= {_MIN_POSITIVES}")
+    counted = derive(
+        candidates.join(_holders(unlabelled, "holders"), "feature", "left"),
+        expected=f"coalesce(double(holders), 0.5D) / {corpus_size} * {confirmed}",
+    )
+    tested = derive(counted, excess="(observed - expected) / sqrt(expected)")
+    telling = tested.where(F.col("excess") >= _MIN_EXCESS).toArrow()
+    features, observed, expected, excess = (
+        telling[name].to_numpy() for name in ("feature", "observed", "expected", "excess")
+    )
     evidence = observed * np.log(observed / expected) - observed + expected
-    return candidates[best], evidence[best]
+    order = np.lexsort((features, -observed, -excess))
+    return features[order], evidence[order]
 
 
 def _examples(texts: DataFrame, features: np.ndarray, limit: int) -> Ragged:

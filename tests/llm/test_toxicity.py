@@ -81,6 +81,14 @@ def test_a_thousand_copies_of_a_long_toxic_text_count_as_one(spark):
     assert all(map(np.array_equal, model, trained_with(1)))
 
 
+def test_an_insult_is_learned_among_any_number_of_commoner_words(spark):
+    neutral = gibberish(random.Random(4), 70_000)
+    texts = [f"{neutral if n < 30 else ''} {INSULTS[0] if n < 8 else ''} {n}" for n in range(60)]
+    docs = documents(spark, texts)
+    model = train(docs.where("doc_id < 9"), docs, prior=0.15)
+    assert set(by_id(drop_toxic(docs, model).select("doc_id"))) == set(range(8, 60))
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     found = by_id(toxicity_scores(spark, str(data_root / "sf0.1")))
     for key, row in found.items():
