@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from jobledger.operators.broadcasts import RUN_BROADCAST_BYTES, small_broadcasts
 from jobledger.plans.publish_timeline import PublishTimeline
 from jobledger.plans.runs import Steps
+from jobledger.schemas import JOBS
 from jobledger.sources.ledger import Ledger
-from tests.builders import no_answers
+from jobledger.sources.scratch import FEW_ROWS
+from tests.builders import frame, job, no_answers
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -54,3 +56,15 @@ def test_the_threshold_returns_when_the_last_of_overlapping_runs_ends(spark):
         first.__exit__(None, None, None)
         assert int(spark.conf.get(THRESHOLD)) == RUN_BROADCAST_BYTES
     assert spark.conf.get(THRESHOLD) == own
+
+
+@pytest.mark.parametrize("count", [FEW_ROWS, FEW_ROWS + 1])
+def test_readers_broadcast_only_a_short_log_of_expiries(spark, location, count):
+    ledger = Ledger.create(spark, location, 1, jobs=frame(spark, JOBS, [job("0"), job("kept")]))
+    expiries = spark.range(count).selectExpr(
+        "string(id) AS _id", "string(NULL) AS addedBy", "'run' AS expiredBy"
+    )
+    ledger.append(f"{JOBS}_expiries", expiries)
+    flags = ledger.table(JOBS).select("_id", "isExpired")
+    assert ("_id" in broadcast_keys(flags)) == (count == FEW_ROWS)
+    assert dict(flags.collect()) == {"0": "True", "kept": "False"}
