@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobledger.operators.broadcasts import RUN_BROADCAST_BYTES, small_broadcasts
+from jobledger.operators.columns import conform
 from jobledger.plans.publish_timeline import PublishTimeline
 from jobledger.plans.runs import Steps
-from jobledger.schemas import JOBS
+from jobledger.schemas import CRAWL, JOBS, POSTEDJOBS
 from jobledger.sources.ledger import Ledger
 from jobledger.sources.scratch import FEW_ROWS
+from jobledger.streaming.crawls import announce_crawls, start_reconciling_crawls
+from jobledger.streaming.runner import StreamJob
 from tests.builders import frame, job, no_answers
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -68,3 +71,36 @@ def test_readers_broadcast_only_a_short_log_of_expiries(spark, location, count):
     flags = ledger.table(JOBS).select("_id", "isExpired")
     assert ("_id" in broadcast_keys(flags)) == (count == FEW_ROWS)
     assert dict(flags.collect()) == {"0": "True", "kept": "False"}
+
+
+@pytest.fixture
+def broadcast_by_writes(spark, monkeypatch):
+    """The keys of the broadcast joins that Spark plans for all writes of a test."""
+    keys, rows_type = set(), type(spark.range(0))
+    observe = rows_type.observe
+
+    def noting_keys(rows, *metrics):
+        keys.update(broadcast_keys(rows))
+        return observe(rows, *metrics)
+
+    monkeypatch.setattr(rows_type, "observe", noting_keys)
+    return keys
+
+
+def crawl(spark, day, size):
+    adverts = spark.range(size).selectExpr(
+        "id AS row_id", f"DATE '{day}' AS crawl_date", "'s1' AS website", "'Acme' AS issuer",
+        *(f"sha2(string(id), 256) AS {name}" for name in ("jobTitle", "url", "description")),
+    )
+    return conform(adverts, CRAWL)
+
+
+def test_a_streamed_crawl_is_not_broadcast(spark, tmp_path, location, broadcast_by_writes):
+    adverts, files, manifests = crawl(spark, "2024-06-03", 40_000), tmp_path / "in", tmp_path / "m"
+    adverts.write.parquet(str(files))
+    announce_crawls(adverts, str(manifests))
+    stream = StreamJob(location, str(tmp_path / "checkpoint"))
+    query = start_reconciling_crawls(spark, str(files), str(manifests), stream, no_answers(spark))
+    query.awaitTermination()
+    assert Ledger(spark, location).active_count(POSTEDJOBS) == 40_000
+    assert broadcast_by_writes and "jobId" not in broadcast_by_writes
