@@ -96,9 +96,6 @@ _BUCKET_KEYS = {
 # cost of rewriting it is spread over many runs.
 COMPACT_ROWS, COMPACT_SHARE = 10_000_000, 0.25
 
-# So many fingerprints are 16 MB.
-_BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Applied:
@@ -252,7 +249,7 @@ class Ledger(TableStore):
             return None
         keys = self.read(UNSETTLED)
         # These keys share files with whole rows, so Spark would overestimate their size.
-        return F.broadcast(keys) if self.stored_rows(UNSETTLED) <= _BROADCAST_KEYS else keys
+        return F.broadcast(keys) if self.stored_rows(UNSETTLED) <= FEW_ROWS else keys
 
     def mark_settled(self) -> None:
         """Note that no posting is unsettled."""

@@ -10,7 +10,7 @@ from jobledger.operators.columns import conform
 from jobledger.plans.publish_timeline import PublishTimeline
 from jobledger.plans.runs import Steps
 from jobledger.schemas import CRAWL, JOBS, POSTEDJOBS
-from jobledger.sources.ledger import Ledger
+from jobledger.sources.ledger import UNSETTLED, Ledger
 from jobledger.sources.scratch import FEW_ROWS
 from jobledger.streaming.crawls import announce_crawls, start_reconciling_crawls
 from jobledger.streaming.runner import StreamJob
@@ -104,3 +104,13 @@ def test_a_streamed_crawl_is_not_broadcast(spark, tmp_path, location, broadcast_
     query.awaitTermination()
     assert Ledger(spark, location).active_count(POSTEDJOBS) == 40_000
     assert broadcast_by_writes and "jobId" not in broadcast_by_writes
+
+
+@pytest.mark.parametrize("count", [FEW_ROWS, FEW_ROWS + 1])
+def test_only_few_unsettled_postings_are_broadcast(spark, location, configured, count):
+    configured({THRESHOLD: "-1"})
+    ledger = Ledger.create(spark, location, 1, jobs=frame(spark, JOBS, [job("a")]))
+    keys = spark.range(count).selectExpr("unhex(md5(string(id))) AS postingKey")
+    ledger.append(UNSETTLED, keys)
+    rows = ledger.raw_rows_of(ledger.unsettled_postings())
+    assert ("postingKey" in broadcast_keys(rows)) == (count == FEW_ROWS)
