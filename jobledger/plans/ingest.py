@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.operators.adverts import FINGERPRINTS, stamp_new_rows, tracked
+from jobledger.operators.broadcasts import small_broadcasts
 from jobledger.operators.columns import conform, derive
 from jobledger.operators.diff import diff_by_key, rows_in_scope
 from jobledger.operators.joins import drop_matching, lookup
@@ -59,10 +60,11 @@ def apply_ingest(ledger: Ledger, snapshot: DataFrame, run: Run, rules: Rules = S
     jobs = ledger.unexpired(JOBS, buckets=ledger.buckets_for(JOBS, snapshot))
     changes = plan_ingest(snapshot, jobs, run, rules)
     expiries = changes.expiries
-    if rules.min_site_share:
-        judged = _judge_site_sizes(ledger, snapshot, jobs, run, rules)
-        expiries = drop_matching(expiries, judged.where("spared"), ["website"])
-    return ledger.apply(JOBS, changes.inserts, expiries)
+    with small_broadcasts(ledger.spark):
+        if rules.min_site_share:
+            judged = _judge_site_sizes(ledger, snapshot, jobs, run, rules)
+            expiries = drop_matching(expiries, judged.where("spared"), ["website"])
+        return ledger.apply(JOBS, changes.inserts, expiries)
 
 
 def _judge_site_sizes(

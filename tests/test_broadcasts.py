@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from jobledger.operators.broadcasts import RUN_BROADCAST_BYTES, small_broadcasts
 from jobledger.operators.columns import conform
+from jobledger.plans.ingest import SHORT_SCRAPES
 from jobledger.plans.publish_timeline import PublishTimeline
-from jobledger.plans.runs import Steps
+from jobledger.plans.reconcile import replay
+from jobledger.plans.runs import GUARDED, Steps
 from jobledger.schemas import CRAWL, JOBS, POSTEDJOBS
 from jobledger.sources.ledger import UNSETTLED, Ledger
 from jobledger.sources.scratch import FEW_ROWS
@@ -114,3 +116,12 @@ def test_only_few_unsettled_postings_are_broadcast(spark, location, configured,
     ledger.append(UNSETTLED, keys)
     rows = ledger.raw_rows_of(ledger.unsettled_postings())
     assert ("postingKey" in broadcast_keys(rows)) == (count == FEW_ROWS)
+
+
+def test_a_guarded_replay_broadcasts_no_crawl(spark, location, broadcast_by_writes):
+    cut_short = crawl(spark, "2024-06-04", 10).withColumn("row_id", F.expr("row_id + 40000"))
+    backlog = crawl(spark, "2024-06-03", 40_000).union(cut_short)
+    ledger = replay(backlog, location, no_answers(spark), GUARDED)
+    assert ledger.read(SHORT_SCRAPES).select("active_rows", "spared").collect() == [(40_000, True)]
+    assert ledger.active_count(POSTEDJOBS) == 40_000
+    assert broadcast_by_writes and "jobId" not in broadcast_by_writes
